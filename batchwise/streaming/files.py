@@ -19,7 +19,7 @@ from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches
-from batchwise.streaming.state import merge_posts
+from batchwise.streaming.state import append_partitions, merge_posts
 
 # Most batches written one folder at a time; batch ids span a fixed period.
 MAX_BATCHES = 100_000
@@ -96,9 +96,8 @@ def _merge_quarantine(spark: SparkSession, bad: DataFrame, table: str) -> None:
     ids = [r["batch_id"] for r in collect_bounded(bad.select("batch_id").distinct(), MAX_BATCHES)]
     if not ids:
         return
-    existing = read_output(spark, table, QUARANTINE_SCHEMA).filter(F.col("batch_id").isin(ids))
-    merged = existing.unionByName(bad).dropDuplicates(["source_task", "id"]).checkpoint()
-    overwrite_partitions(merged, table)
+    seen = read_output(spark, table, QUARANTINE_SCHEMA).filter(F.col("batch_id").isin(ids)).select("source_task", "id")
+    append_partitions(bad.join(seen, ["source_task", "id"], "left_anti"), table)
 
 
 def tap(

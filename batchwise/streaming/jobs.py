@@ -136,12 +136,16 @@ def run_batch_aggregate(
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        touched = merge_posts(spark, batch_df, state, columns)
-        if not touched:
-            return
-        with shuffle_width(spark, width):
-            result = aggregate(read_posts(spark, state, touched, columns), touched)
-            overwrite_partitions(result, output)
+        batch_df = batch_df.select(*(columns or batch_df.columns)).persist()
+        try:
+            touched = merge_posts(spark, batch_df, state, columns)
+            if not touched:
+                return
+            with shuffle_width(spark, width):
+                result = aggregate(read_posts(spark, state, touched, columns), touched)
+                overwrite_partitions(result, output)
+        finally:
+            batch_df.unpersist()
 
     query = start_batches(_source(spark, source, max_files_per_trigger), process, checkpoint, name, available_now)
     if available_now and wait:
@@ -273,9 +277,13 @@ def post_counts_job(
     columns = ["batch_id", "source_task", "id"]
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        raw = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        overwrite_partitions(raw.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), epoch_rows, ["epoch"])
-        merge_posts(spark, batch_df, state, columns)
+        batch_df = batch_df.select(*columns).persist()
+        try:
+            raw = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+            overwrite_partitions(raw.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), epoch_rows, ["epoch"])
+            merge_posts(spark, batch_df, state, columns)
+        finally:
+            batch_df.unpersist()
 
     query = start_batches(_source(spark, source, max_files_per_trigger), process, checkpoint, name)
     finish(query)

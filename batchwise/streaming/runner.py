@@ -76,10 +76,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     """Write ``df``, replacing only the partitions it contains.
 
     Dynamic partition overwrite makes a per-batch write idempotent: writing
-    the same batch twice leaves one copy.
+    the same batch twice leaves one copy. The rebalance hint packs small
+    partitions into few files and splits a large one over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

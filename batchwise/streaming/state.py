@@ -1,9 +1,10 @@
 """The deduplicated post table that streaming aggregates keep as state.
 
 Each micro-batch merges its posts into a table partitioned by ``batch_id``,
-keyed by ``(source_task, id)``. Only the partitions of the batches the
-micro-batch touched are read and rewritten, so the cost follows the new data,
-and replaying a chunk or rerunning a micro-batch leaves the table unchanged.
+keyed by ``(source_task, id)``: posts whose key is not yet in the touched
+batches' partitions are appended. Only those partitions are read, so the cost
+follows the new data. A rerun micro-batch or a replayed chunk finds its keys
+present and appends nothing; a failed write commits no files.
 """
 
 from __future__ import annotations
@@ -27,24 +28,28 @@ def touched_batches(batch_df: DataFrame) -> list[int]:
 
 
 def merge_posts(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None) -> list[int]:
-    """Merge a micro-batch's posts into ``table``; return the touched batch ids.
-
-    The merged partitions are checkpointed (to the shared checkpoint folder)
-    before being written back, since a path cannot be overwritten while it
-    is being read.
-    """
+    """Append a micro-batch's unseen posts to ``table``; return the touched batch ids."""
     batch_ids = touched_batches(batch_df)
     if not batch_ids:
         return []
     cols = columns or POSTS_SCHEMA.fieldNames()
     schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
     new = distinct_posts(batch_df.select(*cols))
-    existing = read_output(spark, table, schema).filter(F.col("batch_id").isin(batch_ids))
-    merged = existing.unionByName(new).dropDuplicates(["source_task", "id"]).checkpoint()
-    overwrite_partitions(merged, table)
+    seen = read_output(spark, table, schema).filter(F.col("batch_id").isin(batch_ids)).select("source_task", "id")
+    unseen = new.join(seen, ["source_task", "id"], "left_anti")
+    append_partitions(unseen, table)
     return batch_ids
 
 
+def append_partitions(df: DataFrame, table: str, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
+    """Append rows to a table partitioned by ``partition_by``.
+
+    The rebalance hint lets adaptive execution pack small batches into few
+    files and split a batch that holds a large share of the rows.
+    """
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(table)
+
+
 def read_posts(spark: SparkSession, table: str, batch_ids: list[int], columns: list[str] | None = None) -> DataFrame:
     """The merged posts of the given batches (partition-pruned read)."""
     cols = columns or POSTS_SCHEMA.fieldNames()
