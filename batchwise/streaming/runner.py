@@ -88,13 +88,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     )
 
 
-def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an output table with its schema; a table never written is empty."""
+def try_read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Read an output table with its schema, or None if it was never written."""
     try:
         df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolve now, so a missing path fails here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return None
     return df.select(*schema.fieldNames())
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an output table with its schema; a table never written is empty."""
+    df = try_read_output(spark, path, schema)
+    return spark.createDataFrame([], schema) if df is None else df

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchwise.operators.lookup import collect_bounded
 from batchwise.operators.posts import distinct_posts
 from batchwise.sources.tables import POSTS_SCHEMA
-from batchwise.streaming.runner import overwrite_partitions, read_output
+from batchwise.streaming.runner import read_output, try_read_output
 
 # Most batch ids one micro-batch may touch. Batch ids cover a fixed time span,
 # so this bounds the list the driver holds, not the data.
@@ -35,9 +35,11 @@ def merge_posts(spark: SparkSession, batch_df: DataFrame, table: str, columns: l
     cols = columns or POSTS_SCHEMA.fieldNames()
     schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
     new = distinct_posts(batch_df.select(*cols))
-    seen = read_output(spark, table, schema).filter(F.col("batch_id").isin(batch_ids)).select("source_task", "id")
-    unseen = new.join(seen, ["source_task", "id"], "left_anti")
-    append_partitions(unseen, table)
+    existing = try_read_output(spark, table, schema)
+    if existing is not None:
+        seen = existing.filter(F.col("batch_id").isin(batch_ids)).select("source_task", "id")
+        new = new.join(seen, ["source_task", "id"], "left_anti")
+    append_partitions(new, table)
     return batch_ids
 
 
