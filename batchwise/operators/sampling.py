@@ -68,22 +68,13 @@ def weighted_pick_per_group(facts: DataFrame, fact_group: Column, vectors: DataF
     return joined.withColumn(col, pick_from_vector(F.col("_cdf"), u)).drop("_cdf", "_group")
 
 
-def weighted_pick_global(
-    facts: DataFrame,
-    u: Column,
-    items: DataFrame,
-    order: str,
-    weight: str,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Pick one ``items`` row per fact, by cumulative ``weight`` in ``order``.
+def weight_intervals(items: DataFrame, order: str, weight: str, buckets: int | None = None) -> tuple[DataFrame, int]:
+    """Intervals ``(lo, hi]`` of [0, 1] per item, exploded over the buckets they touch.
 
-    The item taken is the first whose normalised cumulative weight is at
-    least ``u``. Items cover intervals ``(lo, hi]`` of [0, 1]; the join is an
-    equi-join on a bucket of ``u`` followed by the interval test, so each fact
-    meets only the few items whose interval touches its bucket. The interval
-    table has about ``items + buckets`` rows and is broadcast when small.
-    The item columns other than ``weight`` are appended to the facts.
+    Returns the interval table (about ``items + buckets`` rows) and the
+    bucket count. An item covers the draws for which it is the first whose
+    normalised cumulative ``weight``, in ``order``, is at least the draw; the
+    last item also takes anything above its end.
     """
     n_items = items.count()
     if buckets is None:
@@ -115,8 +106,36 @@ def weighted_pick_global(
         )
         .drop("_hi_raw", "_lo_raw", weight)
     )
-    keyed = facts.withColumn("_u", u).withColumn("_bucket", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("bigint"))
+    return intervals, buckets
+
+
+def pick_in_intervals(facts: DataFrame, u: Column, intervals: DataFrame, buckets: int) -> DataFrame:
+    """Join each fact to the one interval holding its draw ``u``."""
+    keyed = facts.withColumn("_u", u).withColumn(
+        "_bucket", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("bigint")
+    )
     joined = keyed.join(broadcast_if_small(intervals), "_bucket").filter(
         (F.col("_lo") < F.col("_u")) & (F.col("_u") <= F.col("_hi"))
     )
     return joined.drop("_bucket", "_lo", "_hi", "_u")
+
+
+def weighted_pick_global(
+    facts: DataFrame,
+    u: Column,
+    items: DataFrame,
+    order: str,
+    weight: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Pick one ``items`` row per fact, by cumulative ``weight`` in ``order``.
+
+    The item taken is the first whose normalised cumulative weight is at
+    least ``u``. Items cover intervals ``(lo, hi]`` of [0, 1]; the join is an
+    equi-join on a bucket of ``u`` followed by the interval test, so each fact
+    meets only the few items whose interval touches its bucket. The interval
+    table has about ``items + buckets`` rows and is broadcast when small.
+    The item columns other than ``weight`` are appended to the facts.
+    """
+    intervals, buckets = weight_intervals(items, order, weight, buckets)
+    return pick_in_intervals(facts, u, intervals, buckets)

@@ -22,7 +22,8 @@ from batchwise.operators.sampling import (
     bernoulli_sample,
     cumulative_vectors,
     flat_dirichlet,
-    weighted_pick_global,
+    pick_in_intervals,
+    weight_intervals,
     weighted_pick_per_group,
 )
 from batchwise.operators.sequence import positions, value_blocks
@@ -116,6 +117,32 @@ def generate_posts(
     return generate_from_keys(ks, actors, interests, subjects, sentences, batch_size, seed)
 
 
+class GeneratorTables:
+    """The small tables a generator run picks from, built once and reused.
+
+    ``persist`` keeps them across micro-batches of a stream; they are bounded
+    by the actor, interest and sentence tables, not by the generated rows.
+    """
+
+    def __init__(self, actors: DataFrame, interests: DataFrame, subjects: DataFrame, sentences: DataFrame, persist: bool = False):
+        active = actors.filter(F.col("activity") > 0).select("actor_id", "handle", "location", "activity")
+        self.intervals, self.buckets = weight_intervals(active, "actor_id", "activity")
+        self.vectors = interest_vectors(interests)
+        self.tags = subjects.select(F.col("subject_id").alias("_sid"), "tag")
+        self.pool = sentence_pool(sentences).select("sentence_index", "sentence_trimmed")
+        if persist:
+            self.intervals, self.vectors, self.tags, self.pool = (
+                df.persist() for df in (self.intervals, self.vectors, self.tags, self.pool)
+            )
+        self.pool_size = self.pool.count()
+        if self.pool_size == 0:
+            raise ValueError("the sentence pool is empty")
+
+    def release(self) -> None:
+        for df in (self.intervals, self.vectors, self.tags, self.pool):
+            df.unpersist()
+
+
 def generate_from_keys(
     ks: DataFrame,
     actors: DataFrame,
@@ -124,27 +151,20 @@ def generate_from_keys(
     sentences: DataFrame,
     batch_size: int = 5,
     seed: int = DEFAULT_SEED,
+    tables: GeneratorTables | None = None,
 ) -> DataFrame:
     """Generated posts for the row numbers in column ``k`` of ``ks``."""
+    t = tables or GeneratorTables(actors, interests, subjects, sentences)
     k = F.col("k").cast("string")
-    active = actors.filter(F.col("activity") > 0).select("actor_id", "handle", "location", "activity")
-    with_actor = weighted_pick_global(ks, seeded_uniform(seed, "actor", k), active, "actor_id", "activity")
-
-    vectors = interest_vectors(interests)
+    with_actor = pick_in_intervals(ks, seeded_uniform(seed, "actor", k), t.intervals, t.buckets)
     with_subject = weighted_pick_per_group(
-        with_actor, F.col("actor_id"), vectors, "actor_id", seeded_uniform(seed, "subject", k), "subject_id"
+        with_actor, F.col("actor_id"), t.vectors, "actor_id", seeded_uniform(seed, "subject", k), "subject_id"
     )
-    tags = subjects.select(F.col("subject_id").alias("_sid"), "tag")
-    with_tag = with_subject.join(broadcast_if_small(tags), F.col("subject_id") == F.col("_sid"), "left")
-
-    pool = sentence_pool(sentences).select("sentence_index", "sentence_trimmed")
-    size = pool.count()
-    if size == 0:
-        raise ValueError("the sentence pool is empty")
+    with_tag = with_subject.join(broadcast_if_small(t.tags), F.col("subject_id") == F.col("_sid"), "left")
     with_index = with_tag.withColumn(
-        "sentence_index", F.floor(seeded_uniform(seed, "sentence", k) * F.lit(size)).cast("bigint")
+        "sentence_index", F.floor(seeded_uniform(seed, "sentence", k) * F.lit(t.pool_size)).cast("bigint")
     )
-    with_line = with_index.join(broadcast_if_small(pool), "sentence_index", "left")
+    with_line = with_index.join(broadcast_if_small(t.pool), "sentence_index", "left")
 
     emitted = F.timestamp_seconds(F.unix_timestamp(F.lit(GENERATION_START)) + F.col("k"))
     text = F.when(F.col("tag").isNotNull(), F.concat(F.col("sentence_trimmed"), F.lit(" #"), F.col("tag")))

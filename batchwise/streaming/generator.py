@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchwise.operators.sampling import DEFAULT_SEED
-from batchwise.plans.generation import generate_from_keys
+from batchwise.plans.generation import GeneratorTables, generate_from_keys
 from batchwise.session import fresh_path
 from batchwise.sources.tables import read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output
@@ -62,8 +62,10 @@ def generated_posts_stream(
     the same checkpoint continues with the next row numbers.
     """
 
+    tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
+
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        posts = generate_from_keys(batch_df, actors, interests, subjects, sentences, rows_per_batch, seed)
+        posts = generate_from_keys(batch_df, actors, interests, subjects, sentences, rows_per_batch, seed, tables)
         overwrite_partitions(posts, output)
 
     # Under availableNow this source runs one micro-batch per start; each
@@ -79,7 +81,9 @@ def generated_posts_stream(
         )
         finish(query)
         if time.time() > deadline:
+            tables.release()
             raise TimeoutError("generator stream did not finish in time")
+    tables.release()
     return read_output(spark, output, GENERATED_SCHEMA)
 
 
