@@ -8,7 +8,7 @@ shuffle in which adaptive execution splits the hot actor's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.operators.lookup import broadcast_if_small, with_home_location
@@ -50,17 +50,18 @@ def activity_share(posts: DataFrame, actors: DataFrame) -> DataFrame:
     """
     counts = distinct_posts(posts, ["actor"]).groupBy("actor").agg(F.count(F.lit(1)).alias("n"))
     dim = actors.select("actor_id", "handle", "activity")
-    everything = Window.partitionBy()
-    # Both windows run over one row per actor, after aggregation.
     joined = dim.join(counts, dim["handle"] == counts["actor"], "left").select(
         "actor_id", "handle", F.coalesce("n", F.lit(0)).cast("bigint").alias("posts"), "activity"
     )
+    # The two totals are scalars from distributed aggregates; a window over
+    # every actor would run in a single task.
+    matched, activity = joined.agg(F.sum("posts"), F.sum("activity")).first()
     return joined.select(
         "actor_id",
         "handle",
         "posts",
-        (F.col("posts") / F.sum("posts").over(everything)).alias("observed_share"),
-        (F.col("activity") / F.sum("activity").over(everything)).alias("expected_share"),
+        F.try_divide(F.col("posts"), F.lit(matched)).cast("double").alias("observed_share"),
+        F.try_divide(F.col("activity"), F.lit(activity)).cast("double").alias("expected_share"),
     )
 
 

@@ -100,9 +100,9 @@ def actor_activity_span(posts: DataFrame) -> DataFrame:
 def location_totals(posts: DataFrame) -> DataFrame:
     """Posts per location over all batches and each location's share."""
     counts = distinct_posts(posts, ["location"]).groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
-    everything = Window.partitionBy()
-    # The window runs over the aggregated rows only: one per location.
-    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(everything))
+    # The total is a scalar from a distributed count, not a window over one task.
+    total = distinct_posts(posts, []).count()
+    return counts.withColumn("share", (F.col("posts") / F.lit(total)).cast("double"))
 
 
 def cumulative_location_counts(posts: DataFrame) -> DataFrame:

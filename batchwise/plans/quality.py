@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.dates import format_12h, parse_12h
 from batchwise.functions.text import java_trim
+from batchwise.operators.lookup import broadcast_if_small
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
 from batchwise.sources.tables import read_table
@@ -68,7 +69,7 @@ def late_posts(posts: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Posts emitted before their chunk's first attempt opened, with how late."""
     opened = batch_log.groupBy(*CHUNK).agg(F.min("opened_at").alias("opened_at"))
     p = distinct_posts(posts, ["batch_id", "emitted_at"])
-    late = p.join(opened, CHUNK, "inner").filter(F.col("emitted_at") < F.col("opened_at"))
+    late = p.join(broadcast_if_small(opened), CHUNK, "inner").filter(F.col("emitted_at") < F.col("opened_at"))
     lateness = F.unix_micros("opened_at") - F.unix_micros("emitted_at")
     return late.select(*CHUNK, "id", "emitted_at", "opened_at", lateness.alias("lateness_us"))
 
