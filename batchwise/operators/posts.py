@@ -16,12 +16,15 @@ POST_KEY = ["source_task", "id"]
 def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep each post once; optionally project to ``columns`` first.
 
-    Projecting before deduplicating keeps the shuffle narrow: only the key and
-    the columns the caller needs cross the network. The key is near-unique, so
-    the exchange has no hot partition even when one actor or location
-    dominates.
+    Copies are identical rows, so a plain ``distinct`` over the key and the
+    wanted columns keeps one row per post. It plans as a hash aggregate on
+    the row (partial before the shuffle, so copies in one task collapse
+    early). A key-only ``dropDuplicates`` would carry the other columns
+    through ``first()`` and fall back to sorting every row. Projecting first
+    keeps the shuffle narrow; the key is near-unique, so the exchange has no
+    hot partition even when one actor or location dominates.
     """
     if columns is not None:
         wanted = list(dict.fromkeys([*POST_KEY, *columns]))
         posts = posts.select(*wanted)
-    return posts.dropDuplicates(POST_KEY)
+    return posts.distinct()
