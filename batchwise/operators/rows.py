@@ -1,0 +1,37 @@
+"""Row operators: field selection, equality filters and appended fields.
+
+Filters keep the schema and appended fields go after the input fields, so
+operators compose with ``DataFrame.transform`` in any order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The given fields, in the given order; Catalyst prunes the rest at the scan."""
+    return df.select(*fields)
+
+
+def filter_by_value(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly; nulls drop out.
+
+    The predicate is a plain comparison, so it is pushed into the parquet
+    scan (and below any shuffle written before it).
+    """
+    return df.filter(F.col(column) == F.lit(value))
+
+
+def append_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Append computed fields after the input fields.
+
+    An existing name is an error: Spark would silently overwrite it.
+    """
+    clash = [name for name in columns if name in df.columns]
+    if clash:
+        raise ValueError(f"columns already exist: {clash}")
+    return df.withColumns(dict(columns))

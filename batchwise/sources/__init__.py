@@ -10,7 +10,7 @@ from batchwise.sources.tables import (
     read_table,
     table_path,
 )
-from batchwise.sources.stream import posts_stream
+from batchwise.sources.stream import batch_source, batched, posts_stream
 
 __all__ = [
     "ACTORS_SCHEMA",
@@ -19,6 +19,8 @@ __all__ = [
     "POSTS_SCHEMA",
     "SENTENCES_SCHEMA",
     "SUBJECTS_SCHEMA",
+    "batch_source",
+    "batched",
     "posts_stream",
     "read_table",
     "table_path",

@@ -40,3 +40,29 @@ def posts_table_stream(
 ) -> DataFrame:
     """The ``posts`` table of ``folder``, read as a stream."""
     return posts_stream(spark, stream_path(folder), max_files_per_trigger)
+
+
+def batch_source(spark: SparkSession, rows_per_batch: int, partitions: int | None = None) -> DataFrame:
+    """A stream of row numbers ``seq`` with ``batch_id = seq div rows_per_batch``.
+
+    Backed by the ``rate-micro-batch`` source, which emits exactly
+    ``rows_per_batch`` rows per micro-batch whatever the timing, so a
+    replayed micro-batch holds the same rows. ``partitions`` sets how many
+    tasks read each micro-batch.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
+    if partitions:
+        reader = reader.option("numPartitions", int(partitions))
+    seq = F.col("value")
+    return reader.load().select(
+        (seq / F.lit(int(rows_per_batch))).cast("bigint").alias("batch_id"), seq.alias("seq")
+    )
+
+
+def batched(df: DataFrame, seq: str, rows_per_batch: int) -> DataFrame:
+    """Give a stored table fixed-size batches from a dense sequence column."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn("batch_id", F.floor(F.col(seq) / F.lit(int(rows_per_batch))).cast("bigint"))

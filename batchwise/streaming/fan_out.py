@@ -1,0 +1,52 @@
+"""Several pipelines from one source definition, and batch-scoped evaluation.
+
+``per_batch`` wraps a bounded ``DataFrame -> DataFrame`` function so that it
+runs on each micro-batch and writes its rows, replacing each ``batch_id`` it
+produces: aggregate state is created per batch and dropped after it.
+``fan_out`` runs several such pipelines from one ``foreachBatch``: the
+micro-batch is read once, cached, and every branch writes its own table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from batchwise.streaming.runner import finish, overwrite_partitions, start_batches
+
+
+def per_batch(transform: Callable[[DataFrame], DataFrame], output: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function applying ``transform`` and writing by batch_id."""
+
+    def process(batch_df: DataFrame, epoch_id: int) -> None:
+        overwrite_partitions(transform(batch_df), output)
+
+    return process
+
+
+def fan_out(
+    stream: DataFrame,
+    branches: Mapping[str, tuple[Callable[[DataFrame], DataFrame], str]],
+    checkpoint: str,
+    name: str | None = None,
+    available_now: bool = True,
+):
+    """Run every ``name -> (transform, output)`` branch on each micro-batch.
+
+    One checkpoint covers all branches, so they stay on the same input. Each
+    branch's write is idempotent per ``batch_id``.
+    """
+
+    def process(batch_df: DataFrame, epoch_id: int) -> None:
+        cached = batch_df.persist()
+        try:
+            for transform, output in branches.values():
+                overwrite_partitions(transform(cached), output)
+        finally:
+            cached.unpersist()
+
+    query = start_batches(stream, process, checkpoint, name, available_now)
+    if available_now:
+        finish(query)
+    return query
