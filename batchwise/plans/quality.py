@@ -188,6 +188,8 @@ SELECT source_task, max_id, CASE WHEN max_id IS NULL THEN NULL ELSE distinct_ids
 
 DEDUPE_REPLAYS_SQL = "SELECT DISTINCT * FROM posts"
 
+POSTS_SQL = "SELECT * FROM posts"
+
 TRIM_TEXT_SQL = """
 SELECT source_task, id, text, regexp_replace(text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS trimmed_text FROM posts
 """
@@ -198,3 +200,9 @@ SELECT source_task, id, strftime(emitted_at, '%Y-%m-%d %I:%M:%S %p') AS formatte
        date = strftime(emitted_at, '%Y-%m-%d %I:%M:%S %p') AS same
 FROM p
 """
+
+PARSE_DATES_SQL = f"""
+WITH {DISTINCT_POSTS_CTE},
+t AS (SELECT source_task, id, date, try_strptime(date, '%Y-%m-%d %I:%M:%S %p') AS parsed_at, emitted_at FROM p)
+SELECT source_task, id, date, parsed_at, parsed_at = date_trunc('second', emitted_at) AS consistent FROM t
+"""

@@ -81,7 +81,38 @@ def word_counts(posts: DataFrame) -> DataFrame:
     return append_with(posts.select("source_task", "id", "text"), "word_count", count_words, T.IntegerType(), ["text"])
 
 
+WORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_task", T.IntegerType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+    ]
+)
+
+
+def split_word_batches(batches):
+    """User code over Arrow batches: one output row per word, none for blank or null text."""
+    for pdf in batches:
+        found = pdf["text"].str.findall(WORD_RE.pattern)
+        rows = pdf[["source_task", "id"]].assign(word=found).explode("word")
+        rows = rows[rows["word"].notna()]
+        rows["position"] = rows.groupby(level=0).cumcount().astype("int32")
+        yield rows[["source_task", "id", "position", "word"]]
+
+
 def words_of_posts(posts: DataFrame) -> DataFrame:
+    """Words of each post, by user code that emits zero or many rows per post.
+
+    The expansion runs per Arrow batch (``mapInPandas``); :class:`SplitWords`
+    is the same logic as a row-at-a-time table function for SQL use.
+    """
+    p = distinct_posts(posts, ["text"])
+    return p.mapInPandas(split_word_batches, WORDS_SCHEMA)
+
+
+def words_of_posts_lateral(posts: DataFrame) -> DataFrame:
+    """The same expansion through the table function and a lateral join."""
     p = distinct_posts(posts, ["text"])
     return p.lateralJoin(SplitWords(F.col("text").outer())).select("source_task", "id", "position", "word")
 
@@ -154,3 +185,17 @@ SELECT source_task, id, text,
          AS word_count
 FROM posts
 """
+
+WORDS_SQL = f"""
+WITH p AS (SELECT DISTINCT source_task, id, text FROM posts),
+w AS (SELECT source_task, id,
+             regexp_extract_all(text, '[^\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+') AS ws
+      FROM p)
+SELECT source_task, id, (i - 1)::INTEGER AS position, ws[i] AS word
+FROM w, range(1, len(ws) + 1) r(i)
+"""
+
+PARTITION_SETUP_SQL = """
+SELECT p.source_task, p.id, p.actor, a.location AS home_location
+FROM posts p LEFT JOIN actors a ON a.handle = p.actor
+"""

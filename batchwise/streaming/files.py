@@ -33,15 +33,19 @@ def write_batch_files(spark: SparkSession, posts: DataFrame, root: str) -> DataF
     Posts are deduplicated and staged partitioned by ``batch_id`` in one
     distributed job. Each batch's folder is then written from its staged
     partition (a pruned read), in ascending order, so folder times follow
-    batch order. Rewriting a batch replaces its folder.
+    batch order; each of these writes is itself distributed. Rewriting a
+    batch replaces its folder.
     """
     staging = fresh_path(spark, "batch-files-staging")
     overwrite_partitions(distinct_posts(posts), staging)
     staged = read_output(spark, staging, POSTS_SCHEMA)
     batch_ids = sorted(r["batch_id"] for r in collect_bounded(staged.select("batch_id").distinct(), MAX_BATCHES))
+    base = root.rstrip("/")
     for batch_id in batch_ids:
-        one = staged.filter(F.col("batch_id") == F.lit(batch_id))
-        overwrite_partitions(one.coalesce(1), root)
+        one = staged.filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        # Adaptive execution sizes the files: one for a small batch, several
+        # tasks for a large one.
+        one.hint("rebalance").write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
     return read_output(spark, root, POSTS_SCHEMA)
 
 

@@ -477,3 +477,15 @@ def lookup_location_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     joined = with_home_location(stream, read_table(spark, folder, "actors"))
     joined = joined.select("source_task", "id", "actor", "location", "home_location")
     return run_rows(spark, joined, out, ck, joined.schema)
+
+
+# ------------------------------------------------------------ statements
+
+ALL_POSTS_SQL = "SELECT batch_id, id, text, actor, location, date FROM posts"
+
+ACTOR_POSTS_SQL = "SELECT batch_id, text, actor FROM posts WHERE actor = 'vorlak_quen'"
+
+TWO_SOURCE_ACTOR_POSTS_SQL = "SELECT actor, text, batch_id FROM posts WHERE actor = 'vorlak_quen'"
+
+# DuckDB maps 'ß' to 'ẞ'; the full mapping gives 'SS', so it is spelled out first.
+UPPERCASE_TEXT_SQL = "SELECT batch_id, text, upper(replace(text, 'ß', 'ss')) AS uppercased_text FROM posts"
