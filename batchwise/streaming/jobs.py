@@ -32,7 +32,7 @@ from batchwise.streaming.runner import (
     start_batches,
     start_files,
 )
-from batchwise.streaming.state import merge_posts, read_posts
+from batchwise.streaming.state import append_partitions, merge_posts, split_new
 
 MAP_TYPE = T.MapType(T.StringType(), T.LongType())
 
@@ -128,24 +128,27 @@ def run_batch_aggregate(
     available_now: bool = True,
     wait: bool = True,
 ):
-    """Stream posts; per micro-batch merge them into ``state`` and rewrite the
-    results of every batch id the micro-batch touched.
+    """Stream posts; per micro-batch rewrite the results of every batch id it
+    touched, then add its unseen posts to ``state``.
 
-    ``aggregate(posts, batch_ids)`` gets the merged posts of the touched
-    batches and returns rows keyed by ``batch_id``.
+    ``aggregate(posts, batch_ids)`` gets all posts of the touched batches
+    (stored plus unseen) and returns rows keyed by ``batch_id``.
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
         batch_df = batch_df.select(*(columns or batch_df.columns)).persist()
+        unseen = None
         try:
-            touched = merge_posts(spark, batch_df, state, columns)
+            touched, posts, unseen = split_new(spark, batch_df, state, columns)
             if not touched:
                 return
             with shuffle_width(spark, width):
-                result = aggregate(read_posts(spark, state, touched, columns), touched)
-                overwrite_partitions(result, output)
+                overwrite_partitions(aggregate(posts, touched), output)
+            append_partitions(unseen, state)
         finally:
             batch_df.unpersist()
+            if unseen is not None:
+                unseen.unpersist()
 
     query = start_batches(_source(spark, source, max_files_per_trigger), process, checkpoint, name, available_now)
     if available_now and wait:

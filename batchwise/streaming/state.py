@@ -43,6 +43,30 @@ def merge_posts(spark: SparkSession, batch_df: DataFrame, table: str, columns: l
     return batch_ids
 
 
+def split_new(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None):
+    """Split a micro-batch against the state, without writing anything.
+
+    Returns ``(batch_ids, touched_posts, unseen)``: the touched batch ids, all
+    posts of those batches (stored ones plus unseen ones) and the unseen
+    posts, cached. The caller writes its results first and then appends
+    ``unseen`` with :func:`append_partitions`; if it fails in between, a rerun
+    finds the same unseen posts and writes the same results.
+    """
+    batch_ids = touched_batches(batch_df)
+    if not batch_ids:
+        return [], None, None
+    cols = columns or POSTS_SCHEMA.fieldNames()
+    schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
+    new = distinct_posts(batch_df.select(*cols))
+    existing = try_read_output(spark, table, schema)
+    if existing is None:
+        unseen = new.persist()
+        return batch_ids, unseen, unseen
+    stored = existing.filter(F.col("batch_id").isin(batch_ids))
+    unseen = new.join(stored.select("source_task", "id"), ["source_task", "id"], "left_anti").persist()
+    return batch_ids, stored.unionByName(unseen), unseen
+
+
 def append_partitions(df: DataFrame, table: str, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
     """Append rows to a table partitioned by ``partition_by``.
 
