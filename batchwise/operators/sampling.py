@@ -76,21 +76,23 @@ def weight_intervals(items: DataFrame, order: str, weight: str, buckets: int | N
     normalised cumulative ``weight``, in ``order``, is at least the draw; the
     last item also takes anything above its end.
     """
-    n_items = items.count()
+    stats = items.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("total"),
+        F.min(order).alias("lo"), F.max(order).alias("hi"),
+    ).first()
+    n_items, total, last_key = stats["n"], stats["total"], stats["hi"]
     if buckets is None:
         buckets = max(1024, 4 * n_items)
-    total = items.agg(F.sum(weight)).first()[0]
     if not n_items or not total:
         raise ValueError("weighted pick needs at least one item with positive weight")
     ranked = running_total(
         items,
-        [value_blocks(items, order)],
+        [value_blocks(items, order, stats=(stats["lo"], stats["hi"], n_items))],
         [F.col(order)],
         F.col(weight),
         col="_hi_raw",
         before_col="_lo_raw",
     )
-    last_key = items.agg(F.max(order)).first()[0]
     intervals = (
         ranked.withColumn("_hi", F.col("_hi_raw") / F.lit(float(total)))
         .withColumn("_lo", F.col("_lo_raw") / F.lit(float(total)))

@@ -86,14 +86,14 @@ def positions(
     return numbered.drop("_upto").withColumn(col, F.col(col).cast("bigint"))
 
 
-def value_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000) -> Column:
+def value_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, stats=None) -> Column:
     """A block expression for a numeric ``key``: equal-width ranges of its values.
 
     The width is chosen from the key's range and the row count (one small
-    aggregate), so blocks hold about ``rows_per_block`` rows when keys are
-    spread evenly.
+    aggregate, or ``stats = (min, max, rows)`` when the caller has them), so
+    blocks hold about ``rows_per_block`` rows when keys are spread evenly.
     """
-    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    lo, hi, n = stats if stats is not None else df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     if lo is None:
         return F.lit(0)
     blocks = max(1, -(-int(n) // rows_per_block))

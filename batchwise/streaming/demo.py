@@ -18,7 +18,6 @@ from batchwise.operators.partitioning import partition_by_key, rebalance, tag_pa
 from batchwise.plans.counts import location_counts, location_map
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
-from batchwise.sources.tables import read_table
 from batchwise.streaming.jobs import actor_filter, run_batch_aggregate
 from batchwise.streaming.runner import finish, start_files
 

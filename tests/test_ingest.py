@@ -5,12 +5,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from batchwise.sources.tables import POSTS_SCHEMA
 from batchwise.streaming.files import QUARANTINE_SCHEMA, ingest, tap
 from batchwise.streaming.runner import read_output
-from tests.helpers import bag
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from batchwise.functions.dates import format_12h, parse_12h
