@@ -19,7 +19,7 @@ from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches
-from batchwise.streaming.state import append_partitions, merge_posts
+from batchwise.streaming.state import append_partitions, merge_posts, read_state
 
 # Most batches written one folder at a time; batch ids span a fixed period.
 MAX_BATCHES = 100_000
@@ -93,7 +93,8 @@ def ingest(
             checked.unpersist()
 
     finish(start_batches(posts_stream(spark, source, max_files_per_trigger), process, checkpoint))
-    return read_output(spark, clean, POSTS_SCHEMA)
+    stored = read_state(spark, clean)
+    return spark.createDataFrame([], POSTS_SCHEMA) if stored is None else stored
 
 
 def _merge_quarantine(spark: SparkSession, bad: DataFrame, table: str) -> None:

@@ -32,7 +32,7 @@ from batchwise.streaming.runner import (
     start_batches,
     start_files,
 )
-from batchwise.streaming.state import append_partitions, merge_posts, split_new
+from batchwise.streaming.state import append_state, merge_posts, read_state, split_new
 
 MAP_TYPE = T.MapType(T.StringType(), T.LongType())
 
@@ -144,7 +144,7 @@ def run_batch_aggregate(
                 return
             with shuffle_width(spark, width):
                 overwrite_partitions(aggregate(posts, touched), output)
-            append_partitions(unseen, state)
+            append_state(unseen, state)
         finally:
             batch_df.unpersist()
             if unseen is not None:
@@ -291,7 +291,8 @@ def post_counts_job(
     query = start_batches(_source(spark, source, max_files_per_trigger), process, checkpoint, name)
     finish(query)
     rows = read_output(spark, epoch_rows, EPOCH_ROWS_SCHEMA).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
-    posts = read_output(spark, state, T.StructType([POSTS_SCHEMA[c] for c in columns]))
+    stored = read_state(spark, state, columns)
+    posts = spark.createDataFrame([], T.StructType([POSTS_SCHEMA[c] for c in columns])) if stored is None else stored
     distinct = posts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("posts"))
     grid = batch_log.select("batch_id").distinct()
     result = grid.join(rows, "batch_id", "left").join(distinct, "batch_id", "left").select(

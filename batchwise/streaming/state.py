@@ -1,46 +1,72 @@
 """The deduplicated post table that streaming aggregates keep as state.
 
-Each micro-batch merges its posts into a table partitioned by ``batch_id``,
-keyed by ``(source_task, id)``: posts whose key is not yet in the touched
-batches' partitions are appended. Only those partitions are read, so the cost
-follows the new data. A rerun micro-batch or a replayed chunk finds its keys
-present and appends nothing; a failed write commits no files.
+Each micro-batch adds its posts to a table keyed by ``(source_task, id)``:
+posts whose key is not yet stored for the touched batches are appended. The
+table is partitioned into folders of ``STATE_BLOCK`` consecutive batch ids,
+and every append writes new files holding only the micro-batch's batches, so
+a read of the touched batches prunes by folder and then by the files'
+``batch_id`` statistics: the cost follows the new data. A rerun micro-batch
+or a replayed chunk finds its keys present and appends nothing; a failed
+write commits no files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchwise.operators.lookup import collect_bounded
 from batchwise.operators.posts import distinct_posts
 from batchwise.sources.tables import POSTS_SCHEMA
-from batchwise.streaming.runner import read_output, try_read_output
+from batchwise.streaming.runner import try_read_output
 
 # Most batch ids one micro-batch may touch. Batch ids cover a fixed time span,
 # so this bounds the list the driver holds, not the data.
 MAX_TOUCHED_BATCHES = 100_000
 
+# Consecutive batch ids per state folder.
+STATE_BLOCK = 16
+
+BLOCK_COL = "state_block"
+
 
 def touched_batches(batch_df: DataFrame) -> list[int]:
     ids = collect_bounded(batch_df.select("batch_id").distinct(), MAX_TOUCHED_BATCHES)
     return sorted(r["batch_id"] for r in ids)
 
 
-def merge_posts(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None) -> list[int]:
-    """Append a micro-batch's unseen posts to ``table``; return the touched batch ids."""
-    batch_ids = touched_batches(batch_df)
-    if not batch_ids:
-        return []
+def _schema_of(columns: list[str] | None) -> T.StructType:
     cols = columns or POSTS_SCHEMA.fieldNames()
-    schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
-    new = distinct_posts(batch_df.select(*cols))
-    existing = try_read_output(spark, table, schema)
-    if existing is not None:
-        seen = existing.filter(F.col("batch_id").isin(batch_ids)).select("source_task", "id")
-        new = new.join(seen, ["source_task", "id"], "left_anti")
-    append_partitions(new, table)
-    return batch_ids
+    return T.StructType([POSTS_SCHEMA[c] for c in cols])
+
+
+def _block(batch_id) -> F.Column:
+    return F.floor(F.col(batch_id) / F.lit(STATE_BLOCK)).cast("bigint") if isinstance(batch_id, str) else batch_id
+
+
+def read_state(spark: SparkSession, table: str, columns: list[str] | None = None, batch_ids: list[int] | None = None) -> DataFrame | None:
+    """The stored posts (optionally of some batches), or None if none were stored."""
+    schema = _schema_of(columns)
+    stored = try_read_output(spark, table, T.StructType([*schema.fields, T.StructField(BLOCK_COL, T.LongType())]))
+    if stored is None:
+        return None
+    if batch_ids is not None:
+        blocks = sorted({b // STATE_BLOCK for b in batch_ids})
+        stored = stored.filter(F.col(BLOCK_COL).isin(blocks) & F.col("batch_id").isin(batch_ids))
+    return stored.drop(BLOCK_COL)
+
+
+def read_posts(spark: SparkSession, table: str, batch_ids: list[int], columns: list[str] | None = None) -> DataFrame:
+    """The stored posts of the given batches (pruned read); empty if none."""
+    stored = read_state(spark, table, columns, batch_ids)
+    return spark.createDataFrame([], _schema_of(columns)) if stored is None else stored
+
+
+def append_state(df: DataFrame, table: str) -> None:
+    """Append posts to the state table, in folders of ``STATE_BLOCK`` batches."""
+    blocked = df.withColumn(BLOCK_COL, _block("batch_id"))
+    append_partitions(blocked, table, (BLOCK_COL,))
 
 
 def split_new(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None):
@@ -48,42 +74,37 @@ def split_new(spark: SparkSession, batch_df: DataFrame, table: str, columns: lis
 
     Returns ``(batch_ids, touched_posts, unseen)``: the touched batch ids, all
     posts of those batches (stored ones plus unseen ones) and the unseen
-    posts, cached. The caller writes its results first and then appends
-    ``unseen`` with :func:`append_partitions`; if it fails in between, a rerun
+    posts, cached. The caller writes its results first and then stores
+    ``unseen`` with :func:`append_state`; if it fails in between, a rerun
     finds the same unseen posts and writes the same results.
     """
     batch_ids = touched_batches(batch_df)
     if not batch_ids:
         return [], None, None
-    cols = columns or POSTS_SCHEMA.fieldNames()
-    schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
-    new = distinct_posts(batch_df.select(*cols))
-    existing = try_read_output(spark, table, schema)
-    if existing is None:
+    new = distinct_posts(batch_df.select(*_schema_of(columns).fieldNames()))
+    stored = read_state(spark, table, columns, batch_ids)
+    if stored is None:
         unseen = new.persist()
         return batch_ids, unseen, unseen
-    stored = existing.filter(F.col("batch_id").isin(batch_ids))
     unseen = new.join(stored.select("source_task", "id"), ["source_task", "id"], "left_anti").persist()
     return batch_ids, stored.unionByName(unseen), unseen
 
 
+def merge_posts(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None) -> list[int]:
+    """Store a micro-batch's unseen posts; return the touched batch ids."""
+    batch_ids, _, unseen = split_new(spark, batch_df, table, columns)
+    if unseen is not None:
+        try:
+            append_state(unseen, table)
+        finally:
+            unseen.unpersist()
+    return batch_ids
+
+
 def append_partitions(df: DataFrame, table: str, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
     """Append rows to a table partitioned by ``partition_by``.
 
-    The rebalance hint lets adaptive execution pack small batches into few
-    files and split a batch that holds a large share of the rows.
+    The rebalance hint lets adaptive execution pack small partitions into
+    few files and split a partition that holds a large share of the rows.
     """
     df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(table)
-
-
-def read_posts(spark: SparkSession, table: str, batch_ids: list[int], columns: list[str] | None = None) -> DataFrame:
-    """The merged posts of the given batches (partition-pruned read)."""
-    cols = columns or POSTS_SCHEMA.fieldNames()
-    schema = POSTS_SCHEMA if columns is None else _schema_of(cols)
-    return read_output(spark, table, schema).filter(F.col("batch_id").isin(batch_ids))
-
-
-def _schema_of(columns: list[str]):
-    from pyspark.sql import types as T
-
-    return T.StructType([POSTS_SCHEMA[c] for c in columns])
