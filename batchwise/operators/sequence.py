@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwise.operators.lookup import broadcast_if_small
 
 
 def running_total(
@@ -59,12 +58,15 @@ def running_total(
         totals = totals.withColumn(
             "_outer_off", F.coalesce(F.sum("_tot").over(outer_before), F.lit(0))
         ).select(*outer, "_outer_off")
-        offsets = offsets.join(broadcast_if_small(totals), list(outer)).withColumn(
+        offsets = offsets.join(totals, list(outer)).withColumn(
             "_off", F.col("_off") + F.col("_outer_off")
         )
     offsets = offsets.select(*keys, "_off")
 
-    summed = tagged.join(broadcast_if_small(offsets), keys).withColumn(
+    # The offsets are one row per block. Adaptive execution measures them when
+    # the aggregate finishes and broadcasts them if they are under its
+    # threshold, else keeps the shuffle join; no extra pass over the input.
+    summed = tagged.join(offsets, keys).withColumn(
         col, F.col("_off") + F.col("_r")
     )
     if before_col:
