@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from batchwise.operators.lookup import broadcast_if_small, with_home_location
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
+from batchwise.session import checkpointed
 from batchwise.sources.tables import read_table
 
 
@@ -50,11 +51,13 @@ def activity_share(posts: DataFrame, actors: DataFrame) -> DataFrame:
     """
     counts = distinct_posts(posts, ["actor"]).groupBy("actor").agg(F.count(F.lit(1)).alias("n"))
     dim = actors.select("actor_id", "handle", "activity")
-    joined = dim.join(counts, dim["handle"] == counts["actor"], "left").select(
-        "actor_id", "handle", F.coalesce("n", F.lit(0)).cast("bigint").alias("posts"), "activity"
+    joined = checkpointed(
+        dim.join(counts, dim["handle"] == counts["actor"], "left").select(
+            "actor_id", "handle", F.coalesce("n", F.lit(0)).cast("bigint").alias("posts"), "activity"
+        )
     )
-    # The two totals are scalars from distributed aggregates; a window over
-    # every actor would run in a single task.
+    # The two totals are scalars aggregated from the checkpointed per-actor
+    # table; a window over every actor would run in a single task.
     matched, activity = joined.agg(F.sum("posts"), F.sum("activity")).first()
     return joined.select(
         "actor_id",

@@ -18,6 +18,7 @@ from batchwise.operators.counts import (
 )
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
+from batchwise.session import checkpointed
 from batchwise.sources.tables import read_table
 
 
@@ -99,10 +100,13 @@ def actor_activity_span(posts: DataFrame) -> DataFrame:
 
 def location_totals(posts: DataFrame) -> DataFrame:
     """Posts per location over all batches and each location's share."""
-    counts = distinct_posts(posts, ["location"]).groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
-    # The total is a scalar from a distributed count, not a window over one task.
-    total = distinct_posts(posts, []).count()
-    return counts.withColumn("share", (F.col("posts") / F.lit(total)).cast("double"))
+    counts = checkpointed(
+        distinct_posts(posts, ["location"]).groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
+    )
+    # Every post has one location (null included), so the total is the sum of
+    # the small per-location table, read from its checkpoint.
+    total = counts.agg(F.sum("posts")).first()[0] or 0
+    return counts.withColumn("share", F.try_divide(F.col("posts"), F.lit(total)).cast("double"))
 
 
 def cumulative_location_counts(posts: DataFrame) -> DataFrame:

@@ -70,3 +70,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared work folder: computed once, lineage cut.
+
+    Use it for small intermediate tables that several later steps read, so
+    the large input behind them is not scanned again for each.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
