@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchwise.functions.text import upper_full
+from batchwise.functions.text import hashtags, upper_full
 from batchwise.operators.counts import count_map, empty_count_map
 from batchwise.operators.lookup import with_home_location
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
 from batchwise.plans.counts import location_counts, location_map, running_from_counts
-from batchwise.plans.hashtags import hashtag_counts
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
@@ -127,19 +126,28 @@ def run_batch_aggregate(
     name: str | None = None,
     available_now: bool = True,
     wait: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    state_schema: T.StructType | None = None,
 ):
     """Stream posts; per micro-batch rewrite the results of every batch id it
     touched, then add its unseen posts to ``state``.
 
     ``aggregate(posts, batch_ids)`` gets all posts of the touched batches
-    (stored plus unseen) and returns rows keyed by ``batch_id``.
+    (stored plus unseen) and returns rows keyed by ``batch_id``. ``prepare``
+    may reduce each post to what the aggregate needs before it is stored
+    (the key, ``batch_id`` and derived columns, described by
+    ``state_schema``), which keeps the state small.
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        batch_df = batch_df.select(*(columns or batch_df.columns)).persist()
+        if prepare is not None:
+            batch_df = prepare(batch_df)
+        else:
+            batch_df = batch_df.select(*(columns or batch_df.columns))
+        batch_df = batch_df.persist()
         unseen = None
         try:
-            touched, posts, unseen = split_new(spark, batch_df, state, columns)
+            touched, posts, unseen = split_new(spark, batch_df, state, columns, state_schema)
             if not touched:
                 return
             with shuffle_width(spark, width):
@@ -209,12 +217,33 @@ def location_count_map_job(
     return read_output(spark, output, LOCATION_MAP_SCHEMA)
 
 
+TAG_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("source_task", T.IntegerType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("hashtags", T.ArrayType(T.StringType())),
+    ]
+)
+
+
 def hashtag_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, state: str | None = None, **kw) -> DataFrame:
+    """Per batch and hashtag, the posts carrying it; rows replaced per batch.
+
+    The state keeps each post's distinct tags, not its text.
+    """
     state = state or f"{checkpoint.rstrip('/')}-state"
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return rows.select("batch_id", "source_task", "id", hashtags("text").alias("hashtags"))
+
+    def aggregate(posts: DataFrame, ids: list[int]) -> DataFrame:
+        tags = posts.select("batch_id", F.explode("hashtags").alias("hashtag"))
+        return tags.groupBy("batch_id", "hashtag").agg(F.count(F.lit(1)).alias("count"))
+
     run_batch_aggregate(
-        spark, source, output, checkpoint, state,
-        lambda posts, ids: hashtag_counts(posts),
-        columns=["batch_id", "source_task", "id", "text"], **kw,
+        spark, source, output, checkpoint, state, aggregate,
+        prepare=prepare, state_schema=TAG_STATE_SCHEMA, **kw,
     )
     return read_output(spark, output, HASHTAG_COUNTS_SCHEMA)
 

@@ -45,9 +45,20 @@ def _block(batch_id) -> F.Column:
     return F.floor(F.col(batch_id) / F.lit(STATE_BLOCK)).cast("bigint") if isinstance(batch_id, str) else batch_id
 
 
-def read_state(spark: SparkSession, table: str, columns: list[str] | None = None, batch_ids: list[int] | None = None) -> DataFrame | None:
-    """The stored posts (optionally of some batches), or None if none were stored."""
-    schema = _schema_of(columns)
+def read_state(
+    spark: SparkSession,
+    table: str,
+    columns: list[str] | None = None,
+    batch_ids: list[int] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame | None:
+    """The stored posts (optionally of some batches), or None if none were stored.
+
+    ``schema`` describes a state that keeps derived columns (such as each
+    post's hashtags) instead of post columns; it must hold the post key and
+    ``batch_id``.
+    """
+    schema = schema or _schema_of(columns)
     stored = try_read_output(spark, table, T.StructType([*schema.fields, T.StructField(BLOCK_COL, T.LongType())]))
     if stored is None:
         return None
@@ -69,7 +80,13 @@ def append_state(df: DataFrame, table: str) -> None:
     append_partitions(blocked, table, (BLOCK_COL,))
 
 
-def split_new(spark: SparkSession, batch_df: DataFrame, table: str, columns: list[str] | None = None):
+def split_new(
+    spark: SparkSession,
+    batch_df: DataFrame,
+    table: str,
+    columns: list[str] | None = None,
+    schema: T.StructType | None = None,
+):
     """Split a micro-batch against the state, without writing anything.
 
     Returns ``(batch_ids, touched_posts, unseen)``: the touched batch ids, all
@@ -81,8 +98,9 @@ def split_new(spark: SparkSession, batch_df: DataFrame, table: str, columns: lis
     batch_ids = touched_batches(batch_df)
     if not batch_ids:
         return [], None, None
-    new = distinct_posts(batch_df.select(*_schema_of(columns).fieldNames()))
-    stored = read_state(spark, table, columns, batch_ids)
+    schema = schema or _schema_of(columns)
+    new = distinct_posts(batch_df.select(*schema.fieldNames()))
+    stored = read_state(spark, table, batch_ids=batch_ids, schema=schema)
     if stored is None:
         unseen = new.persist()
         return batch_ids, unseen, unseen

@@ -85,3 +85,17 @@ def test_row_stream_equals_filter_and_restarts(spark, tiny, scratch):
     result = run()
     expected = actor_filter(posts.dropDuplicates(["source_task", "id"]), "vorlak_quen").select("batch_id", "text", "actor")
     assert bag(result.collect()) == bag(expected.collect())
+
+
+def test_hashtag_stream_keeps_tags_as_state_and_resumes(spark, tiny, scratch):
+    from batchwise.plans.hashtags import hashtag_counts
+    from batchwise.streaming.jobs import hashtag_counts_job
+
+    posts, dirs = _batch_files(spark, tiny, scratch)
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    os.makedirs(src)
+    _arrive(dirs[:4], src)
+    hashtag_counts_job(spark, src, out, ck, max_files_per_trigger=2)
+    _arrive(dirs[4:], src)
+    result = hashtag_counts_job(spark, src, out, ck, max_files_per_trigger=4)
+    assert bag(result.collect()) == bag(hashtag_counts(posts).collect())
