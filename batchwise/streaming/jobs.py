@@ -213,7 +213,11 @@ def location_count_map_job(
         spark, source, output, checkpoint, state, aggregate,
         columns=["batch_id", "source_task", "id", "location"], **kw,
     )
-    fill_empty_maps(spark, output, LOCATION_MAP_SCHEMA, batch_log, "location_counts")
+    if kw.get("available_now", True):
+        # Once the input is drained, logged batches that never delivered a
+        # post get their empty map; a running stream gives them one when a
+        # later batch arrives.
+        fill_empty_maps(spark, output, LOCATION_MAP_SCHEMA, batch_log, "location_counts")
     return read_output(spark, output, LOCATION_MAP_SCHEMA)
 
 

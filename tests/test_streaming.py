@@ -99,3 +99,24 @@ def test_hashtag_stream_keeps_tags_as_state_and_resumes(spark, tiny, scratch):
     _arrive(dirs[4:], src)
     result = hashtag_counts_job(spark, src, out, ck, max_files_per_trigger=4)
     assert bag(result.collect()) == bag(hashtag_counts(posts).collect())
+
+
+def test_jobs_start_as_programs(spark, tiny, scratch):
+    from batchwise.plans.counts import location_counts as table_counts
+    from batchwise.sources.tables import table_path
+    from batchwise.streaming.__main__ import main
+
+    posts, dirs = _batch_files(spark, tiny, scratch)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    _arrive(dirs, src)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    assert main(["location-counts", "--source", src, "--output", out, "--checkpoint", ck]) == 0
+    assert main(["location-counts", "--source", src, "--output", out, "--checkpoint", ck]) == 0
+    result = spark.read.parquet(out).select("batch_id", "location", "count")
+    assert bag(result.collect()) == bag(table_counts(posts).collect())
+    maps_out = os.path.join(scratch, "maps")
+    args = ["location-count-map", "--batch-log", table_path(tiny, "batch_log"), "--source", src,
+            "--output", maps_out, "--checkpoint", os.path.join(scratch, "ck2")]
+    assert main(args) == 0
+    assert spark.read.parquet(maps_out).count() == spark.read.parquet(table_path(tiny, "batch_log")).select("batch_id").distinct().count()
