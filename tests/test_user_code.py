@@ -45,3 +45,49 @@ def test_partition_setup_equals_lookup(spark, tiny):
     setup = tag_home_locations(posts, table_path(tiny, "actors"))
     builtin = lookup_location(posts, read_table(spark, tiny, "actors")).drop("location")
     assert bag(setup.collect()) == bag(builtin.collect())
+
+
+def test_setup_and_teardown_once_per_partition_even_on_failure(spark, scratch):
+    import os
+    import uuid
+
+    import pytest
+
+    from batchwise.operators.user_code import map_partitions_with
+
+    marks = os.path.join(scratch, "marks")
+    os.makedirs(marks)
+    df = spark.range(40).repartition(4).withColumnRenamed("id", "x")
+
+    def setup():
+        token = uuid.uuid4().hex
+        open(os.path.join(marks, f"setup-{token}"), "w").close()
+        return token
+
+    def process(token, pdf):
+        return pdf
+
+    def teardown(token):
+        open(os.path.join(marks, f"teardown-{token}"), "w").close()
+
+    assert map_partitions_with(df, setup, process, teardown, "x long").count() == 40
+    names = os.listdir(marks)
+    setups = {n.split("-", 1)[1] for n in names if n.startswith("setup-")}
+    teardowns = {n.split("-", 1)[1] for n in names if n.startswith("teardown-")}
+    assert len(setups) == 4 and setups == teardowns
+
+    failing = os.path.join(scratch, "failing")
+    os.makedirs(failing)
+
+    def setup_f():
+        return failing
+
+    def process_f(folder, pdf):
+        raise RuntimeError("made-up failure for the test")
+
+    def teardown_f(folder):
+        open(os.path.join(folder, uuid.uuid4().hex), "w").close()
+
+    with pytest.raises(Exception):
+        map_partitions_with(df.coalesce(1), setup_f, process_f, teardown_f, "x long").count()
+    assert len(os.listdir(failing)) >= 1
