@@ -91,3 +91,10 @@ def test_setup_and_teardown_once_per_partition_even_on_failure(spark, scratch):
     with pytest.raises(Exception):
         map_partitions_with(df.coalesce(1), setup_f, process_f, teardown_f, "x long").count()
     assert len(os.listdir(failing)) >= 1
+
+
+def test_table_function_equals_batch_expansion(spark, tiny):
+    from batchwise.plans.user_code import words_of_posts_lateral
+
+    posts = read_table(spark, tiny, "posts")
+    assert bag(words_of_posts_lateral(posts).collect()) == bag(words_of_posts(posts).collect())
