@@ -9,7 +9,7 @@ table and merges good ones into a clean table keyed by ``(source_task, id)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,32 +113,42 @@ def tap(
     checkpoint: str,
     print_rows: int = 0,
     max_files_per_trigger: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, list[int]]:
     """Pass every row through unchanged and report delivered rows per batch.
 
     Each micro-batch's rows are written under its epoch (a rerun replaces
-    them); the per-batch row counts go to ``report`` the same way, and the
-    micro-batch's row count is also published as an observed metric. With
-    ``print_rows`` > 0 at most that many rows are shown per micro-batch.
+    them) and its per-batch row counts go to ``report`` the same way. The
+    micro-batch's row count is also an observed metric (``tap.rows`` in each
+    progress report). With ``print_rows`` > 0 at most that many rows are
+    shown per micro-batch. Returns the rows, the per-batch counts and the
+    observed count of every micro-batch.
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        seen = Observation(f"tap_{epoch_id}")
-        rows = batch_df.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(
-            "_epoch", F.lit(int(epoch_id)).cast("bigint")
-        )
-        overwrite_partitions(rows, output, ["_epoch"])
-        per_batch = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        overwrite_partitions(per_batch.withColumn("_epoch", F.lit(int(epoch_id)).cast("bigint")), report, ["_epoch"])
-        if print_rows > 0:
-            batch_df.show(print_rows, truncate=80)
-
-    finish(start_batches(posts_stream(spark, source, max_files_per_trigger), process, checkpoint))
+        epoch = F.lit(int(epoch_id)).cast("bigint")
+        batch_df = batch_df.persist()
+        try:
+            overwrite_partitions(batch_df.withColumn("_epoch", epoch), output, ["_epoch"])
+            per_batch = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+            overwrite_partitions(per_batch.withColumn("_epoch", epoch), report, ["_epoch"])
+            if print_rows > 0:
+                batch_df.show(print_rows, truncate=80)
+        finally:
+            batch_df.unpersist()
+
+    stream = posts_stream(spark, source, max_files_per_trigger).observe("tap", F.count(F.lit(1)).alias("rows"))
+    query = start_batches(stream, process, checkpoint)
+    finish(query)
+    observed = [
+        int(p["observedMetrics"]["tap"]["rows"])
+        for p in query.recentProgress
+        if p.get("observedMetrics") and "tap" in p["observedMetrics"]
+    ]
     out = read_output(spark, output, POSTS_SCHEMA)
     counts = read_output(
         spark, report, T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
     ).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
-    return out, counts
+    return out, counts, observed
 
 
 # ----------------------------------------------------------------- queries
@@ -159,5 +169,5 @@ def ingest_posts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def tap_passthrough_query(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_path(spark, "tap")
-    rows, _ = tap(spark, stream_path(folder), f"{base}/rows", f"{base}/report", f"{base}/checkpoint")
+    rows, _, _ = tap(spark, stream_path(folder), f"{base}/rows", f"{base}/report", f"{base}/checkpoint")
     return rows

@@ -54,9 +54,10 @@ def test_tap_passes_rows_and_reports_per_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     _write(ROWS, os.path.join(src, "part-0.parquet"))
     _write(ROWS[:2], os.path.join(src, "part-1.parquet"))
-    rows, report = tap(
+    rows, report, observed = tap(
         spark, src, os.path.join(scratch, "rows"), os.path.join(scratch, "report"), os.path.join(scratch, "ck"),
         max_files_per_trigger=1,
     )
     assert len(rows.collect()) == len(ROWS) + 2
     assert {r.batch_id: r.rows for r in report.collect()} == {0: 6, 1: 2}
+    assert sum(observed) == len(ROWS) + 2
