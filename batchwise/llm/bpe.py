@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from batchwise.llm.shared import read, text_slices
 
@@ -204,7 +205,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, ids: str = "ids") -> DataFram
     """
     rest = [c for c in docs.columns if c not in ("text", ids)]
     source = docs.select(*rest, "text")
-    schema = source.select(*rest).schema.add(ids, "array<int>")
+    schema = source.select(*rest).schema.add(ids, ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(vocabulary)
