@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchwise.llm.components import connected_components
@@ -31,6 +31,8 @@ COUNTERS = 1 << 20
 MOST_MATCHES = 4
 #: Comparing two full sets costs about as much as looking at this many candidates.
 COMPARISON_COST = 20
+#: Other documents that hold a shingle which no counter marks as frequent, on average.
+RARELY_SHARED = 0.1
 #: Groups with more sets than this are first linked through one partner each.
 CROWD = 8
 
@@ -72,7 +74,7 @@ def _matches_needed(frequency: np.ndarray, first: int, most: int) -> int:
     its shingles; at most that number divided by k + 1 share k + 1 of them and
     are compared in full. The cheapest k is taken.
     """
-    met = np.cumsum(frequency)[first - 1 : first - 1 + most]
+    met = np.cumsum(frequency + RARELY_SHARED)[first - 1 : first - 1 + most]
     return int(np.argmin(met + COMPARISON_COST * met / np.arange(1, len(met) + 1))) + 1
 
 
@@ -106,60 +108,90 @@ def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.nda
     )
 
 
-def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``id`` and the full set of the documents in ``ids`` (column ``id``)."""
+def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose full sets of shingles are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            sets = [s.astype(np.int64) for s in shingle_sets(texts, words)]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets)))
-            yield pa.RecordBatch.from_arrays([rows.column("id"), lists], names=["id", "shingles"])
+        for batch in batches:
+            for rows, one in text_slices([batch], "x"):
+                two = rows.column("y").to_pylist()
+                sets = zip(shingle_sets(one, words), shingle_sets(two, words))
+                both = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
+                enough = [n * similarity.denominator >= (m - n) * similarity.numerator for n, m in both]
+                yield rows.select(["a", "b"]).filter(pa.array(enough))
+
+    one = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
+    two = texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
+    met = pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y")
+    return met.mapInArrow(run, "a bigint, b bigint")
+
+
+def _sharing(met: DataFrame, similarity: Fraction, *more: str) -> DataFrame:
+    """The pairs of sets that share enough of their prefixes, with the number ``shared``.
+
+    ``met`` has a row for every shingle that two sets ``x`` and ``y`` have in
+    common, each a struct of ``id``, ``n``, ``needed`` and ``at``, the shingle's
+    place in the prefix. What the larger set needs holds for the pair. ``more``
+    names columns of ``met`` that stay.
+    """
+    up, down = similarity.numerator, similarity.denominator
+    x_larger = F.expr("struct(x.n, x.id) > struct(y.n, y.id)")
+    met = met.select(
+        F.when(x_larger, F.col("x")).otherwise(F.col("y")).alias("big"),
+        F.when(x_larger, F.col("y")).otherwise(F.col("x")).alias("small"),
+        *more,
+    )
+    # Similar sets overlap by t / (1 + t) of their sizes' sum. So the shared
+    # shingles asked for lie among the first n - overlap + needed of each set,
+    # and no shared shingle has much more before it in one set than in the other.
+    overlap = f"(({up}L * (big.n + small.n) + {up + down - 1}) div {up + down})"
+    near = met.where(
+        F.expr(
+            f"{down}L * small.n >= {up}L * big.n"
+            f" and big.at < big.n - {overlap} + big.needed and small.at < small.n - {overlap} + big.needed"
+            f" and least(big.at, small.at) + least(big.n - big.at, small.n - small.at) >= {overlap}"
+        )
+    )
+    counted = near.groupBy(F.col("big.id").alias("a"), F.col("small.id").alias("b"), *more).agg(
+        F.count(F.lit(1)).alias("shared"), F.first("big.needed").alias("needed")
+    )
+    return counted.where("shared >= needed").select("a", "b", "shared", *more)
 
-    chosen = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    return chosen.mapInArrow(run, "id bigint, shingles array<bigint>")
 
+_ROW = "struct(id, n, needed, at)"
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y")).cast("bigint")
-    either = F.size("x") + F.size("y") - both
-    enough = both * similarity.denominator >= either * similarity.numerator
-    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b")
 
+def _hub_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each set in crowded lists, the one hub of a list with which it shares most."""
+    crowded = postings.where(F.col("sets") > CROWD)
+    # A set whose rarest shingles are all common in its lists has the fewest
+    # oddities, so it is nearest to most others there.
+    usual = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("usual"))
+    rated = crowded.join(usual, "id").select("token", F.expr(_ROW).alias("x"), F.struct("usual", -F.col("id")).alias("rate"))
+    hubs = rated.groupBy("token").agg(F.max_by("x", "rate").alias("y"))
+    met = rated.join(hubs, "token").where("x.id <> y.id")
+    pairs = _sharing(met.select("x", "y", F.col("y.id").alias("hub")), similarity, "hub")
+    other = F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    best = pairs.withColumn("one", other).groupBy("one").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("b"))
+    return best.withColumnRenamed("one", "a")
 
-def _candidates(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of sets in different groups that share enough of their prefixes.
 
-    ``postings`` has a row per set and prefix shingle: ``token``, ``id``, ``n``,
-    ``needed``, ``at`` (place in the prefix) and ``grp``. The larger set's
-    ``needed`` holds for a pair. In each shingle's list the largest group is
-    met by the others only, so its sets are not paired with each other.
+def _other_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs of sets in different groups (``grp``) that share enough of their prefixes.
+
+    In each shingle's list the largest group is met by the others only, so its
+    sets are not paired with each other.
     """
     groups = postings.groupBy("token", "grp").count()
-    main = groups.groupBy("token").agg(F.max_by("grp", F.struct("count", "grp")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    main = groups.groupBy("token").agg(
+        F.max_by("grp", F.struct("count", "grp")).alias("main"), F.count(F.lit(1)).alias("groups")
+    )
     mixed = postings.join(main.where("groups > 1"), "token")
-    row = F.struct("id", "n", "needed", "at", "grp", (F.col("grp") == F.col("main")).alias("in_main"))
-    left = mixed.where("grp <> main").select("token", row.alias("x"))
-    right = mixed.select("token", row.alias("y"))
+    left = mixed.where("grp <> main").select("token", F.expr(_ROW).alias("x"), F.col("grp").alias("x_grp"))
+    right = mixed.select("token", F.expr(_ROW).alias("y"), F.col("grp").alias("y_grp"), "main")
     # Two sets outside the main group meet twice; one of the two meetings counts.
-    met = left.join(right, "token").where("x.grp <> y.grp and (y.in_main or x.id < y.id)")
-    first = F.expr("struct(x.n, x.id) > struct(y.n, y.id)")
-    met = met.select(
-        F.when(first, F.col("x")).otherwise(F.col("y")).alias("big"),
-        F.when(first, F.col("y")).otherwise(F.col("x")).alias("small"),
-    )
-    up, down = similarity.numerator, similarity.denominator
-    # The larger set must overlap by t * n, the smaller one by 2t / (1 + t) * n.
-    reach_big = F.expr(f"big.n - (({up}L * big.n + {down - 1}) div {down}) + big.needed")
-    reach_small = F.expr(f"small.n - ((2 * {up}L * small.n + {up + down - 1}) div {up + down}) + big.needed")
-    near = met.where((F.col("big.at") < reach_big) & (F.col("small.at") < reach_small))
-    near = near.where(F.expr(f"{down}L * small.n >= {up}L * big.n"))
-    counted = near.groupBy(F.col("big.id").alias("a"), F.col("small.id").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first("big.needed").alias("needed")
-    )
-    return counted.where("shared >= needed").select("a", "b")
+    met = left.join(right, "token").where("x_grp <> y_grp and (y_grp = main or x.id < y.id)")
+    return _sharing(met, similarity).select("a", "b")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fraction = Fraction(4, 5)) -> DataFrame:
@@ -182,17 +214,19 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fracti
     )
     heads = found.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi").where("n > 0")
     postings = heads.select(F.col("doc_id").alias("id"), "n", "needed", F.posexplode("prefix").alias("at", "token"))
-    busy = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.min("id").alias("hub")).where("sets > 1")
-    postings = staged(postings.join(busy, "token"), "postings")
-    sets = staged(_shingles_of(docs, postings.select("id").distinct(), words), "shingle-sets")
-
-    # In crowded lists, every set is compared with the one hub that it meets most often.
-    hubs = postings.where((F.col("sets") > CROWD) & (F.col("id") != F.col("hub"))).groupBy("id", "hub").count()
-    best = hubs.groupBy("id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
-    links = staged(_similar(best.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets, similarity), "hub-links")
-    joined = connected_components(links)
-    grouped = postings.join(joined, "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
-    more = _similar(_candidates(grouped, similarity), sets, similarity)
+    same = Window.partitionBy("token")
+    postings = postings.withColumns(
+        {"sets": F.count(F.lit(1)).over(same), "least": F.min("needed").over(same)}
+    )
+    postings = staged(postings.where("sets > 1"), "postings")
+    # Only sets that share as many shingles as they or a partner need can be in a pair.
+    able = postings.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(able.where("shared >= least"), "id", "left_semi")
+    texts = staged(texts, "candidate-texts")
+
+    links = staged(_similar(_hub_pairs(postings, similarity), texts, words, similarity), "hub-links")
+    grouped = postings.join(connected_components(links), "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
+    more = _similar(_other_pairs(grouped, similarity), texts, words, similarity)
     groups = connected_components(links.union(more)).withColumnRenamed("component_id", "grp")
     return member.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("grp", "id").alias("component_id")
