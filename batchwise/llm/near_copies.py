@@ -126,39 +126,34 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fractio
     return met.mapInArrow(run, "a bigint, b bigint")
 
 
-def _sharing(met: DataFrame, similarity: Fraction, *more: str) -> DataFrame:
-    """The pairs of sets that share enough of their prefixes, with the number ``shared``.
+def _side(postings: DataFrame, side: str, *more: str) -> DataFrame:
+    """Shingles of one side of a join, with ``side`` before the names of their columns."""
+    return postings.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "needed", "at", *more)))
 
-    ``met`` has a row for every shingle that two sets ``x`` and ``y`` have in
-    common, each a struct of ``id``, ``n``, ``needed`` and ``at``, the shingle's
-    place in the prefix. What the larger set needs holds for the pair. ``more``
-    names columns of ``met`` that stay.
+
+def _may_share(similarity: Fraction) -> str:
+    """Whether a shingle that sets x and y have in common can count for them.
+
+    Similar sets overlap by t / (1 + t) of their sizes' sum. So the shared
+    shingles asked for lie among the first n - overlap + needed of each set,
+    and no shared shingle has much more before it in one set than in the other.
     """
     up, down = similarity.numerator, similarity.denominator
-    x_larger = F.expr("struct(x.n, x.id) > struct(y.n, y.id)")
-    met = met.select(
-        F.when(x_larger, F.col("x")).otherwise(F.col("y")).alias("big"),
-        F.when(x_larger, F.col("y")).otherwise(F.col("x")).alias("small"),
-        *more,
-    )
-    # Similar sets overlap by t / (1 + t) of their sizes' sum. So the shared
-    # shingles asked for lie among the first n - overlap + needed of each set,
-    # and no shared shingle has much more before it in one set than in the other.
-    overlap = f"(({up}L * (big.n + small.n) + {up + down - 1}) div {up + down})"
-    near = met.where(
-        F.expr(
-            f"{down}L * small.n >= {up}L * big.n"
-            f" and big.at < big.n - {overlap} + big.needed and small.at < small.n - {overlap} + big.needed"
-            f" and least(big.at, small.at) + least(big.n - big.at, small.n - small.at) >= {overlap}"
-        )
+    overlap = f"(({up}L * (x_n + y_n) + {up + down - 1}) div {up + down})"
+    needed = "least(x_needed, y_needed)"
+    return (
+        f"x_at < x_n - {overlap} + {needed} and y_at < y_n - {overlap} + {needed}"
+        f" and {down}L * x_n >= {up}L * y_n and {down}L * y_n >= {up}L * x_n"
+        f" and least(x_at, y_at) + least(x_n - x_at, y_n - y_at) >= {overlap}"
     )
-    counted = near.groupBy(F.col("big.id").alias("a"), F.col("small.id").alias("b"), *more).agg(
-        F.count(F.lit(1)).alias("shared"), F.first("big.needed").alias("needed")
-    )
-    return counted.where("shared >= needed").select("a", "b", "shared", *more)
 
 
-_ROW = "struct(id, n, needed, at)"
+def _sharing(met: DataFrame) -> DataFrame:
+    """The pairs that meet in as many shingles as they need: ``x_id``, ``y_id``, ``shared``."""
+    counted = met.groupBy("x_id", "y_id").agg(
+        F.count(F.lit(1)).alias("shared"), F.first(F.least("x_needed", "y_needed")).alias("needed")
+    )
+    return counted.where("shared >= needed").drop("needed")
 
 
 def _hub_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
@@ -167,13 +162,11 @@ def _hub_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
     # A set whose rarest shingles are all common in its lists has the fewest
     # oddities, so it is nearest to most others there.
     usual = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("usual"))
-    rated = crowded.join(usual, "id").select("token", F.expr(_ROW).alias("x"), F.struct("usual", -F.col("id")).alias("rate"))
-    hubs = rated.groupBy("token").agg(F.max_by("x", "rate").alias("y"))
-    met = rated.join(hubs, "token").where("x.id <> y.id")
-    pairs = _sharing(met.select("x", "y", F.col("y.id").alias("hub")), similarity, "hub")
-    other = F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    best = pairs.withColumn("one", other).groupBy("one").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("b"))
-    return best.withColumnRenamed("one", "a")
+    row = F.struct("id", "n", "needed", "at")
+    hubs = crowded.join(usual, "id").groupBy("token").agg(F.max_by(row, F.struct("usual", -F.col("id"))).alias("hub"))
+    met = _side(crowded, "x").join(_side(hubs.select("token", "hub.*"), "y"), "token")
+    pairs = _sharing(met.where(f"x_id <> y_id and {_may_share(similarity)}"))
+    return pairs.groupBy(F.col("x_id").alias("a")).agg(F.max_by("y_id", F.struct("shared", -F.col("y_id"))).alias("b"))
 
 
 def _other_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
@@ -186,12 +179,14 @@ def _other_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
     main = groups.groupBy("token").agg(
         F.max_by("grp", F.struct("count", "grp")).alias("main"), F.count(F.lit(1)).alias("groups")
     )
-    mixed = postings.join(main.where("groups > 1"), "token")
-    left = mixed.where("grp <> main").select("token", F.expr(_ROW).alias("x"), F.col("grp").alias("x_grp"))
-    right = mixed.select("token", F.expr(_ROW).alias("y"), F.col("grp").alias("y_grp"), "main")
-    # Two sets outside the main group meet twice; one of the two meetings counts.
-    met = left.join(right, "token").where("x_grp <> y_grp and (y_grp = main or x.id < y.id)")
-    return _sharing(met, similarity).select("a", "b")
+    mixed = postings.join(main.where("groups > 1"), "token").withColumn("in_main", F.col("grp") == F.col("main"))
+    met = _side(mixed.where("not in_main"), "x", "grp").join(_side(mixed, "y", "grp", "in_main"), "token")
+    # Outside the main group two sets meet twice, of which one meeting counts.
+    met = met.where(f"x_grp <> y_grp and (y_in_main or x_id < y_id) and {_may_share(similarity)}")
+    ordered = met.select(
+        F.greatest("x_id", "y_id").alias("x_id"), F.least("x_id", "y_id").alias("y_id"), "x_needed", "y_needed"
+    )
+    return _sharing(ordered).select(F.col("x_id").alias("a"), F.col("y_id").alias("b"))
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fraction = Fraction(4, 5)) -> DataFrame:
