@@ -53,8 +53,8 @@ def hashtags(c) -> Column:
 
 
 def first_hashtag(c) -> Column:
-    """The run after the first '#' followed by a tag character, else null."""
-    tag = F.regexp_extract(_col(c), HASHTAG_PATTERN, 1)
+    """The tag that starts right after the first '#', else null."""
+    tag = F.regexp_extract(_col(c), "^[^#]*" + HASHTAG_PATTERN, 1)
     return F.when(tag != "", tag)
 
 

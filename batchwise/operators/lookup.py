@@ -1,87 +1,31 @@
-"""Dimension lookups with a checked broadcast.
+"""Dimension lookups.
 
-A dimension (actors, subjects, interest vectors) is broadcast only after its
-row count has been measured under a bound; beyond the bound the join is a
-shuffle join, where adaptive execution splits a hot key (one actor with a
-tenth of all posts) across several tasks.
+Joins carry no hints: Spark broadcasts a dimension by its size in bytes, and
+otherwise shuffles both sides, where adaptive execution splits a hot key (one
+actor with a tenth of all posts) across several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. A row of
-# a lookup table here is well under 200 bytes, so this bounds a broadcast to
-# a few hundred megabytes at most.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``dim`` has at most ``max_rows`` rows.
-
-    Counting a projected dimension reads only parquet footers and a narrow
-    column, so the check is cheap next to the join it guards.
-    """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``facts`` to a dimension, broadcasting the dimension when small."""
-    return facts.join(broadcast_if_small(dim, max_rows), on, how)
-
 
 def home_locations(actors: DataFrame) -> DataFrame:
     """The actor dimension as ``(handle, home_location)``; handles are unique."""
     return actors.select("handle", F.col("location").alias("home_location"))
 
 
-def with_home_location(posts: DataFrame, actors: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def with_home_location(posts: DataFrame, actors: DataFrame) -> DataFrame:
     """Append ``home_location`` for the handle equal to ``actor`` exactly.
 
     A null actor, an unknown handle and a null home location all give null.
     Handles are unique, so no post is repeated or dropped.
     """
     dim = home_locations(actors)
-    joined = posts.join(
-        broadcast_if_small(dim, max_rows), posts["actor"] == dim["handle"], "left"
-    )
-    return joined.drop(dim["handle"])
-
+    return posts.join(dim, posts["actor"] == dim["handle"], "left").drop(dim["handle"])
 
-def collect_bounded(dim: DataFrame, max_rows: int) -> list:
-    """Rows of a small table, after checking it holds at most ``max_rows``."""
-    rows = dim.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; too large to attach to every row")
-    return rows
 
-
-def with_each(df: DataFrame, small: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Pair every row of ``df`` with every row of a small, bounded table.
-
-    The small table (a fixed vocabulary such as the subjects) is checked
-    against ``max_rows``, turned into a literal array and exploded on each
-    row: a projection of the large side, with no join and no shuffle.
-    """
-    rows = collect_bounded(small, max_rows)
-    fields = small.schema.fields
-    if not rows:
-        return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields}).limit(0)
-    literal = F.array(
-        *[
-            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-            for r in rows
-        ]
-    )
-    exploded = df.withColumn("_each", F.explode(literal))
-    return exploded.select(*df.columns, *[F.col(f"_each.{f.name}").alias(f.name) for f in fields])
+def with_each(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with every row of a vocabulary such as the subjects."""
+    return df.crossJoin(vocabulary)

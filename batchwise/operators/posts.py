@@ -8,14 +8,19 @@ batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 POST_KEY = ["source_task", "id"]
 
 
-def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_posts(posts: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Keep each post once; optionally project to ``columns`` first.
 
+    A column may be an expression: what is derived from a long text, such as
+    its length, is then shuffled instead of the text.
+
     Copies are identical rows, so a plain ``distinct`` over the key and the
     wanted columns keeps one row per post. It plans as a hash aggregate on
     the row (partial before the shuffle, so copies in one task collapse
@@ -25,6 +30,6 @@ def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFr
     hot partition even when one actor or location dominates.
     """
     if columns is not None:
-        wanted = list(dict.fromkeys([*POST_KEY, *columns]))
-        posts = posts.select(*wanted)
+        names = dict.fromkeys([*POST_KEY, *(c for c in columns if isinstance(c, str))])
+        posts = posts.select(*names, *(c for c in columns if isinstance(c, Column)))
     return posts.distinct()

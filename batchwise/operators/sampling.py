@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.draws import seeded_uniform
-from batchwise.operators.lookup import broadcast_if_small
 from batchwise.operators.sequence import running_total, value_blocks
 
 DEFAULT_SEED = 42
@@ -64,7 +63,7 @@ def pick_from_vector(cdf: Column, u: Column) -> Column:
 def weighted_pick_per_group(facts: DataFrame, fact_group: Column, vectors: DataFrame, group: str, u: Column, col: str) -> DataFrame:
     """Pick an item per fact row from its group's weights, drawn with ``u``."""
     dim = vectors.withColumnRenamed(group, "_group")
-    joined = facts.join(broadcast_if_small(dim), fact_group == F.col("_group"), "left")
+    joined = facts.join(dim, fact_group == F.col("_group"), "left")
     return joined.withColumn(col, pick_from_vector(F.col("_cdf"), u)).drop("_cdf", "_group")
 
 
@@ -116,7 +115,7 @@ def pick_in_intervals(facts: DataFrame, u: Column, intervals: DataFrame, buckets
     keyed = facts.withColumn("_u", u).withColumn(
         "_bucket", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("bigint")
     )
-    joined = keyed.join(broadcast_if_small(intervals), "_bucket").filter(
+    joined = keyed.join(intervals, "_bucket").filter(
         (F.col("_lo") < F.col("_u")) & (F.col("_u") <= F.col("_hi"))
     )
     return joined.drop("_bucket", "_lo", "_hi", "_u")

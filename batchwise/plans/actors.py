@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.operators.lookup import broadcast_if_small, with_home_location
+from batchwise.operators.lookup import with_home_location
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
 from batchwise.session import checkpointed
@@ -28,7 +28,7 @@ def location_mismatch(posts: DataFrame, actors: DataFrame) -> DataFrame:
     """Per home location, posts by known actors and those whose location differs."""
     p = distinct_posts(posts, ["actor", "location"])
     dim = actors.select("handle", F.col("location").alias("home_location"))
-    known = p.join(broadcast_if_small(dim), p["actor"] == dim["handle"], "inner")
+    known = p.join(dim, p["actor"] == dim["handle"], "inner")
     differs = ~F.col("location").eqNullSafe(F.col("home_location"))
     agg = known.groupBy("home_location").agg(
         F.count(F.when(differs, F.lit(1))).alias("mismatches"), F.count(F.lit(1)).alias("posts")
@@ -80,7 +80,7 @@ def validate_interests(interests: DataFrame, actors: DataFrame, subjects: DataFr
     known_subjects = subjects.select("subject_id").distinct()
     unknown = (
         interests.select("actor_id", "subject_id").distinct()
-        .join(broadcast_if_small(known_subjects), "subject_id", "left_anti")
+        .join(known_subjects, "subject_id", "left_anti")
         .groupBy("actor_id").agg(F.count(F.lit(1)).alias("unknown_subjects"))
     )
     known_actors = actors.select("actor_id").distinct().withColumn("known_actor", F.lit(True))

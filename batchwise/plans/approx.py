@@ -38,9 +38,9 @@ def approx_distinct_actors(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 def text_length_quantiles(posts: DataFrame, qs=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One row per q: an estimate of the q-quantile of text length in code points."""
-    p = distinct_posts(posts, ["text"]).filter(F.col("text").isNotNull())
+    p = distinct_posts(posts, [code_points("text").alias("chars")]).filter(F.col("chars").isNotNull())
     est = p.agg(
-        F.percentile_approx(code_points("text"), list(qs), accuracy).alias("v")
+        F.percentile_approx("chars", list(qs), accuracy).alias("v")
     )
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return est.select(F.explode(F.arrays_zip(qarr.alias("q"), F.col("v").alias("v"))).alias("z")).select(

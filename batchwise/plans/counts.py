@@ -43,13 +43,13 @@ def location_map(posts: DataFrame, batches: DataFrame | None = None) -> DataFram
 
 def location_summary(posts: DataFrame) -> DataFrame:
     """Several aggregates per batch and location in one pass."""
-    p = distinct_posts(posts, ["batch_id", "location", "actor", "emitted_at", "text"])
+    p = distinct_posts(posts, ["batch_id", "location", "actor", "emitted_at", code_points("text").alias("chars")])
     return p.groupBy("batch_id", "location").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("actor").alias("actors"),
         F.min("emitted_at").alias("first_emitted"),
         F.max("emitted_at").alias("last_emitted"),
-        F.avg(code_points("text")).cast("double").alias("mean_text_chars"),
+        F.avg("chars").cast("double").alias("mean_text_chars"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchwise.functions.dates import format_12h
 from batchwise.functions.draws import post_key, seeded_uniform
 from batchwise.functions.text import first_hashtag, java_trim
-from batchwise.operators.lookup import broadcast_if_small, with_each
+from batchwise.operators.lookup import with_each
 from batchwise.operators.posts import distinct_posts
 from batchwise.operators.sampling import (
     DEFAULT_SEED,
@@ -30,11 +30,9 @@ from batchwise.operators.sequence import positions, value_blocks
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
 from batchwise.sources.tables import read_table
 
-# Time of the first generated post; post k is emitted k seconds later.
-GENERATION_START = "2026-03-02 00:00:00"
-
-# Bound on the subject vocabulary attached to every actor or line.
-MAX_SUBJECTS = 10_000
+# Time of the first generated post, 2026-03-02 00:00:00 UTC, in seconds since
+# 1970; post k is emitted k seconds later.
+GENERATION_START = 1_772_409_600
 
 
 def sentence_pool(sentences: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def sentence_pool(sentences: DataFrame) -> DataFrame:
 def compose_post_texts(sentences: DataFrame, subjects: DataFrame) -> DataFrame:
     """Every line with every subject tag: trimmed line, ' #', tag."""
     tags = subjects.select("subject_id", "tag")
-    paired = with_each(sentences.select("line_no", "line"), tags, MAX_SUBJECTS)
+    paired = with_each(sentences.select("line_no", "line"), tags)
     return paired.select(
         "line_no", "subject_id", F.concat(java_trim("line"), F.lit(" #"), F.col("tag")).alias("text")
     )
@@ -58,7 +56,7 @@ def compose_post_texts(sentences: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def random_weights(actors: DataFrame, subjects: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A flat Dirichlet draw over all subjects for every actor."""
-    pairs = with_each(actors.select("actor_id"), subjects.select("subject_id"), MAX_SUBJECTS)
+    pairs = with_each(actors.select("actor_id"), subjects.select("subject_id"))
     key = F.concat_ws(":", F.col("actor_id").cast("string"), F.col("subject_id").cast("string"))
     return flat_dirichlet(pairs, "actor_id", key, seed).select("actor_id", "subject_id", "weight")
 
@@ -72,7 +70,7 @@ def weighted_subject_pick(posts: DataFrame, actors: DataFrame, interests: DataFr
     """Each post's subject, drawn from its author's interest weights."""
     p = distinct_posts(posts, ["actor"])
     handles = actors.select(F.col("handle"), F.col("actor_id"))
-    with_id = p.join(broadcast_if_small(handles), p["actor"] == handles["handle"], "left")
+    with_id = p.join(handles, p["actor"] == handles["handle"], "left")
     u = seeded_uniform(seed, "subject", post_key())
     picked = weighted_pick_per_group(with_id, F.col("actor_id"), interest_vectors(interests), "actor_id", u, "subject_id")
     return picked.select("source_task", "id", F.col("subject_id").cast("int"))
@@ -87,7 +85,7 @@ def uniform_sentence_pick(posts: DataFrame, sentences: DataFrame, seed: int = DE
     p = distinct_posts(posts, [])
     u = seeded_uniform(seed, "sentence", post_key())
     drawn = p.withColumn("sentence_index", F.floor(u * F.lit(size)).cast("bigint"))
-    return drawn.join(broadcast_if_small(pool), "sentence_index").select("source_task", "id", "line_no")
+    return drawn.join(pool, "sentence_index").select("source_task", "id", "line_no")
 
 
 def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -160,13 +158,13 @@ def generate_from_keys(
     with_subject = weighted_pick_per_group(
         with_actor, F.col("actor_id"), t.vectors, "actor_id", seeded_uniform(seed, "subject", k), "subject_id"
     )
-    with_tag = with_subject.join(broadcast_if_small(t.tags), F.col("subject_id") == F.col("_sid"), "left")
+    with_tag = with_subject.join(t.tags, F.col("subject_id") == F.col("_sid"), "left")
     with_index = with_tag.withColumn(
         "sentence_index", F.floor(seeded_uniform(seed, "sentence", k) * F.lit(t.pool_size)).cast("bigint")
     )
-    with_line = with_index.join(broadcast_if_small(t.pool), "sentence_index", "left")
+    with_line = with_index.join(t.pool, "sentence_index", "left")
 
-    emitted = F.timestamp_seconds(F.unix_timestamp(F.lit(GENERATION_START)) + F.col("k"))
+    emitted = F.timestamp_seconds(F.lit(GENERATION_START) + F.col("k"))
     text = F.when(F.col("tag").isNotNull(), F.concat(F.col("sentence_trimmed"), F.lit(" #"), F.col("tag")))
     return with_line.select(
         F.floor(F.col("k") / F.lit(batch_size)).cast("bigint").alias("batch_id"),
@@ -183,11 +181,11 @@ def considered_posts(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -
 
     Returns ``(actor_id, subject_id)`` per post.
     """
-    p = distinct_posts(posts, ["actor", "text"]).select("actor", first_hashtag("text").alias("tag"))
+    p = distinct_posts(posts, ["actor", first_hashtag("text").alias("tag")])
     handles = actors.select("handle", "actor_id")
     tags = subjects.select("tag", "subject_id")
-    joined = p.join(broadcast_if_small(handles), p["actor"] == handles["handle"], "inner").join(
-        broadcast_if_small(tags), "tag", "inner"
+    joined = p.join(handles, p["actor"] == handles["handle"], "inner").join(
+        tags, "tag", "inner"
     )
     return joined.select("actor_id", "subject_id")
 
@@ -200,7 +198,7 @@ def fit_post_generator(posts: DataFrame, actors: DataFrame, subjects: DataFrame)
     total = actor_counts.agg(F.sum("n_a")).first()[0] or 0
     a_count = actors.count()
     s_count = subjects.count()
-    grid = with_each(actors.select("actor_id"), subjects.select("subject_id"), MAX_SUBJECTS)
+    grid = with_each(actors.select("actor_id"), subjects.select("subject_id"))
     full = grid.join(actor_counts, "actor_id", "left").join(pair_counts, ["actor_id", "subject_id"], "left")
     n_a = F.coalesce("n_a", F.lit(0))
     return full.select(
@@ -244,7 +242,8 @@ def rebatch(posts: DataFrame, n: int = 100, id_block: int = 65_536) -> DataFrame
     )
     numbered = positions(
         p,
-        [F.col("source_task"), F.floor(F.col("_idn") / F.lit(id_block))],
+        # Ids that are no 64-bit integers come last, in a block of their own.
+        [F.col("source_task"), F.coalesce(F.floor(F.col("_idn") / F.lit(id_block)), F.lit(2**62))],
         [F.col("_idn"), F.col("id")],
         outer=["batch_id"],
         col="_pos",
@@ -359,7 +358,7 @@ FIT_POST_GENERATOR_SQL = f"""
 WITH {DISTINCT_POSTS_CTE},
 t AS (SELECT a.actor_id, s.subject_id FROM p
       JOIN actors a ON a.handle = p.actor
-      JOIN subjects s ON s.tag = regexp_extract(p.text, '#([\\p{{L}}\\p{{Nd}}_]+)', 1)),
+      JOIN subjects s ON s.tag = regexp_extract(p.text, '^[^#]*#([\\p{{L}}\\p{{Nd}}_]+)', 1)),
 pc AS (SELECT actor_id, subject_id, count(*) AS n_as FROM t GROUP BY 1, 2),
 ac AS (SELECT actor_id, count(*) AS n_a FROM t GROUP BY 1)
 SELECT a.actor_id, s.subject_id,
@@ -374,7 +373,7 @@ INTEREST_FIT_SQL = f"""
 WITH {DISTINCT_POSTS_CTE},
 t AS (SELECT a.actor_id, s.subject_id FROM p
       JOIN actors a ON a.handle = p.actor
-      JOIN subjects s ON s.tag = regexp_extract(p.text, '#([\\p{{L}}\\p{{Nd}}_]+)', 1)),
+      JOIN subjects s ON s.tag = regexp_extract(p.text, '^[^#]*#([\\p{{L}}\\p{{Nd}}_]+)', 1)),
 pc AS (SELECT actor_id, subject_id, count(*) AS observed FROM t GROUP BY 1, 2),
 ac AS (SELECT actor_id, count(*) AS n FROM t GROUP BY 1),
 i AS (SELECT DISTINCT actor_id, subject_id, weight FROM interests)

@@ -20,8 +20,8 @@ from batchwise.sources.tables import read_table
 
 def post_tags(posts: DataFrame, columns: list[str] = ("batch_id",)) -> DataFrame:
     """One row per post and distinct hashtag, with the requested columns."""
-    p = distinct_posts(posts, [*columns, "text"])
-    return p.select(*columns, F.explode(hashtags("text")).alias("hashtag"))
+    p = distinct_posts(posts, [*columns, hashtags("text").alias("hashtags")])
+    return p.select(*columns, F.explode("hashtags").alias("hashtag"))
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
@@ -54,9 +54,8 @@ def heavy_hitters(posts: DataFrame, support: float = 0.01) -> DataFrame:
     distinct tags a task meets. Every tag at or above the threshold is
     reported and none below it.
     """
-    p = distinct_posts(posts, ["text"])
-    threshold = float(support) * p.count()
-    counts = p.select(F.explode(hashtags("text")).alias("hashtag")).groupBy("hashtag").agg(
+    threshold = float(support) * distinct_posts(posts, []).count()
+    counts = post_tags(posts, []).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("c")
     )
     return counts.filter(F.col("c") >= F.lit(threshold)).select(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.dates import format_12h, parse_12h
 from batchwise.functions.text import java_trim
-from batchwise.operators.lookup import broadcast_if_small
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
 from batchwise.sources.tables import read_table
@@ -69,7 +68,7 @@ def late_posts(posts: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Posts emitted before their chunk's first attempt opened, with how late."""
     opened = batch_log.groupBy(*CHUNK).agg(F.min("opened_at").alias("opened_at"))
     p = distinct_posts(posts, ["batch_id", "emitted_at"])
-    late = p.join(broadcast_if_small(opened), CHUNK, "inner").filter(F.col("emitted_at") < F.col("opened_at"))
+    late = p.join(opened, CHUNK, "inner").filter(F.col("emitted_at") < F.col("opened_at"))
     lateness = F.unix_micros("opened_at") - F.unix_micros("emitted_at")
     return late.select(*CHUNK, "id", "emitted_at", "opened_at", lateness.alias("lateness_us"))
 
@@ -79,14 +78,11 @@ def id_gaps(posts: DataFrame) -> DataFrame:
 
     Only ids of digits alone that fit a 64-bit integer count.
     """
-    numeric = F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").try_cast("bigint"))
-    ids = posts.select("source_task", numeric.alias("n")).filter(F.col("n").isNotNull())
-    per_task = ids.groupBy("source_task").agg(
+    numeric = F.when(F.col("id").rlike(r"^[0-9]+\z"), F.col("id").try_cast("bigint"))
+    per_task = posts.select("source_task", numeric.alias("n")).groupBy("source_task").agg(
         F.max("n").alias("max_id"), F.count_distinct("n").alias("distinct_ids")
     )
-    all_tasks = posts.select("source_task").distinct()
-    joined = all_tasks.join(per_task, "source_task", "left")
-    return joined.select(
+    return per_task.select(
         "source_task", "max_id", "distinct_ids", (F.col("max_id") - F.col("distinct_ids")).alias("missing")
     )
 
@@ -182,8 +178,7 @@ FROM p JOIN o USING (batch_id, source_task) WHERE p.emitted_at < o.opened_at
 ID_GAPS_SQL = """
 WITH n AS (SELECT source_task, CASE WHEN regexp_full_match(id, '[0-9]+') THEN try_cast(id AS BIGINT) END AS n FROM posts),
 t AS (SELECT source_task, max(n) AS max_id, count(DISTINCT n) AS distinct_ids FROM n GROUP BY 1)
-SELECT source_task, max_id, CASE WHEN max_id IS NULL THEN NULL ELSE distinct_ids END AS distinct_ids,
-       max_id - distinct_ids AS missing FROM t
+SELECT source_task, max_id, distinct_ids, max_id - distinct_ids AS missing FROM t
 """
 
 DEDUPE_REPLAYS_SQL = "SELECT DISTINCT * FROM posts"

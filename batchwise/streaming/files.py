@@ -13,16 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchwise.operators.lookup import broadcast_if_small, collect_bounded
-from batchwise.operators.posts import distinct_posts
+from batchwise.operators.posts import POST_KEY, distinct_posts
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches
-from batchwise.streaming.state import append_partitions, merge_posts, read_state
-
-# Most batches written one folder at a time; batch ids span a fixed period.
-MAX_BATCHES = 100_000
+from batchwise.streaming.state import append_partitions, touched_batches
 
 QUARANTINE_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
@@ -39,7 +35,7 @@ def write_batch_files(spark: SparkSession, posts: DataFrame, root: str) -> DataF
     staging = fresh_path(spark, "batch-files-staging")
     overwrite_partitions(distinct_posts(posts), staging)
     staged = read_output(spark, staging, POSTS_SCHEMA)
-    batch_ids = sorted(r["batch_id"] for r in collect_bounded(staged.select("batch_id").distinct(), MAX_BATCHES))
+    batch_ids = touched_batches(staged)
     base = root.rstrip("/")
     for batch_id in batch_ids:
         one = staged.filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
@@ -62,7 +58,7 @@ def invalid_reason(valid_handle: Column) -> Column:
 def validate(posts: DataFrame, actors: DataFrame) -> DataFrame:
     """Posts with a ``reason`` column: null when valid."""
     handles = actors.select(F.col("handle").alias("_handle"))
-    joined = posts.join(broadcast_if_small(handles), posts["actor"] == F.col("_handle"), "left")
+    joined = posts.join(handles, posts["actor"] == F.col("_handle"), "left")
     return joined.withColumn("reason", invalid_reason(F.col("_handle"))).drop("_handle")
 
 
@@ -77,32 +73,28 @@ def ingest(
 ) -> DataFrame:
     """Stream raw posts into a clean table and a quarantine table.
 
-    Each micro-batch validates its rows; valid posts are merged into ``clean``
-    and invalid ones into ``quarantine``, both keyed by ``(source_task, id)``
-    and partitioned by ``batch_id``, so rerunning the job or replaying a
-    chunk adds nothing.
+    Each micro-batch validates its new posts; valid ones go to ``clean`` and
+    invalid ones to ``quarantine``. A post that either table holds already is
+    not judged again, so rerunning the job or replaying a chunk adds nothing,
+    and no post is ever in both tables.
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        checked = validate(distinct_posts(batch_df), actors).persist()
+        new = distinct_posts(batch_df)
+        for table in (clean, quarantine):
+            stored = read_output(batch_df.sparkSession, table, POSTS_SCHEMA)
+            new = new.join(stored.select("batch_id", *POST_KEY), ["batch_id", *POST_KEY], "left_anti")
+        checked = validate(new.select(*POSTS_SCHEMA.fieldNames()), actors).persist()
         try:
-            merge_posts(spark, checked.filter(F.col("reason").isNull()).drop("reason"), clean)
-            bad = checked.filter(F.col("reason").isNotNull())
-            _merge_quarantine(spark, bad, quarantine)
+            # Both parts are computed from the tables as they were before.
+            checked.count()
+            append_partitions(checked.filter(F.col("reason").isNull()).drop("reason"), clean)
+            append_partitions(checked.filter(F.col("reason").isNotNull()), quarantine)
         finally:
             checked.unpersist()
 
     finish(start_batches(posts_stream(spark, source, max_files_per_trigger), process, checkpoint))
-    stored = read_state(spark, clean)
-    return spark.createDataFrame([], POSTS_SCHEMA) if stored is None else stored
-
-
-def _merge_quarantine(spark: SparkSession, bad: DataFrame, table: str) -> None:
-    ids = [r["batch_id"] for r in collect_bounded(bad.select("batch_id").distinct(), MAX_BATCHES)]
-    if not ids:
-        return
-    seen = read_output(spark, table, QUARANTINE_SCHEMA).filter(F.col("batch_id").isin(ids)).select("source_task", "id")
-    append_partitions(bad.join(seen, ["source_task", "id"], "left_anti"), table)
+    return read_output(spark, clean, POSTS_SCHEMA)
 
 
 def tap(
@@ -113,15 +105,15 @@ def tap(
     checkpoint: str,
     print_rows: int = 0,
     max_files_per_trigger: int | None = None,
-) -> tuple[DataFrame, DataFrame, list[int]]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pass every row through unchanged and report delivered rows per batch.
 
     Each micro-batch's rows are written under its epoch (a rerun replaces
     them) and its per-batch row counts go to ``report`` the same way. The
     micro-batch's row count is also an observed metric (``tap.rows`` in each
     progress report). With ``print_rows`` > 0 at most that many rows are
-    shown per micro-batch. Returns the rows, the per-batch counts and the
-    observed count of every micro-batch.
+    shown per micro-batch. Returns the rows, the counts per batch and the
+    counts per micro-batch (``_epoch``).
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
@@ -139,16 +131,11 @@ def tap(
     stream = posts_stream(spark, source, max_files_per_trigger).observe("tap", F.count(F.lit(1)).alias("rows"))
     query = start_batches(stream, process, checkpoint)
     finish(query)
-    observed = [
-        int(p["observedMetrics"]["tap"]["rows"])
-        for p in query.recentProgress
-        if p.get("observedMetrics") and "tap" in p["observedMetrics"]
-    ]
-    out = read_output(spark, output, POSTS_SCHEMA)
-    counts = read_output(
-        spark, report, T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
-    ).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
-    return out, counts, observed
+    fields = [T.StructField(c, T.LongType()) for c in ("_epoch", "batch_id", "rows")]
+    counts = read_output(spark, report, T.StructType(fields))
+    per_micro_batch = counts.groupBy("_epoch").agg(F.sum("rows").alias("rows"))
+    per_batch = counts.groupBy("batch_id").agg(F.sum("rows").alias("rows"))
+    return read_output(spark, output, POSTS_SCHEMA), per_batch, per_micro_batch
 
 
 # ----------------------------------------------------------------- queries

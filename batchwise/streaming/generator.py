@@ -8,8 +8,6 @@ a stream of ``m`` micro-batches equals ``generate_posts(n = m * rows_per_batch)`
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +50,6 @@ def generated_posts_stream(
     rows_per_batch: int = 5,
     seed: int = DEFAULT_SEED,
     partitions: int | None = None,
-    timeout_s: float = 600.0,
 ) -> DataFrame:
     """Generate ``micro_batches`` micro-batches of posts into ``output``.
 
@@ -70,20 +67,18 @@ def generated_posts_stream(
 
     # Under availableNow this source runs one micro-batch per start; each
     # start resumes from the checkpoint with the next row numbers.
-    deadline = time.time() + timeout_s
-    for _ in range(int(micro_batches)):
-        query = (
-            row_number_stream(spark, rows_per_batch, partitions)
-            .writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        finish(query)
-        if time.time() > deadline:
-            tables.release()
-            raise TimeoutError("generator stream did not finish in time")
-    tables.release()
+    try:
+        for _ in range(int(micro_batches)):
+            query = (
+                row_number_stream(spark, rows_per_batch, partitions)
+                .writeStream.foreachBatch(process)
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+            finish(query)
+    finally:
+        tables.release()
     return read_output(spark, output, GENERATED_SCHEMA)
 
 

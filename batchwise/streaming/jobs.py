@@ -121,7 +121,7 @@ def run_batch_aggregate(
     state: str,
     aggregate: Callable[[DataFrame, list[int]], DataFrame],
     columns: list[str] | None = None,
-    width: int | None = 5,
+    width: int | None = None,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
     available_now: bool = True,
@@ -147,10 +147,11 @@ def run_batch_aggregate(
         batch_df = batch_df.persist()
         unseen = None
         try:
-            touched, posts, unseen = split_new(spark, batch_df, state, columns, state_schema)
+            touched, posts, unseen = split_new(batch_df.sparkSession, batch_df, state, columns, state_schema)
             if not touched:
                 return
-            with shuffle_width(spark, width):
+            # The micro-batch has a session of its own, whose settings count here.
+            with shuffle_width(batch_df.sparkSession, width):
                 overwrite_partitions(aggregate(posts, touched), output)
             append_state(unseen, state)
         finally:
@@ -392,7 +393,7 @@ def _folder_source(folder: str) -> str:
 
 def batch_location_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     out, ck, st = _paths(spark, "batch_location_counts", None, None, None)
-    return location_counts_job(spark, _folder_source(folder), out, ck, st)
+    return location_counts_job(spark, _folder_source(folder), out, ck, st, width=5)
 
 
 def location_counts_job_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +403,7 @@ def location_counts_job_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_location_map_query(spark: SparkSession, folder: str) -> DataFrame:
     out, ck, st = _paths(spark, "batch_location_map", None, None, None)
-    return location_count_map_job(spark, _folder_source(folder), out, ck, read_table(spark, folder, "batch_log"), st)
+    return location_count_map_job(spark, _folder_source(folder), out, ck, read_table(spark, folder, "batch_log"), st, width=5)
 
 
 def location_count_map_job_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,15 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchwise.operators.lookup import collect_bounded
 from batchwise.operators.posts import distinct_posts
 from batchwise.sources.tables import POSTS_SCHEMA
 from batchwise.streaming.runner import try_read_output
 
-# Most batch ids one micro-batch may touch. Batch ids cover a fixed time span,
-# so this bounds the list the driver holds, not the data.
-MAX_TOUCHED_BATCHES = 100_000
-
 # Consecutive batch ids per state folder.
 STATE_BLOCK = 16
 
@@ -32,8 +27,8 @@ BLOCK_COL = "state_block"
 
 
 def touched_batches(batch_df: DataFrame) -> list[int]:
-    ids = collect_bounded(batch_df.select("batch_id").distinct(), MAX_TOUCHED_BATCHES)
-    return sorted(r["batch_id"] for r in ids)
+    """The ids of the batches that a micro-batch has rows of: numbers, never rows."""
+    return sorted(r["batch_id"] for r in batch_df.select("batch_id").distinct().collect())
 
 
 def _schema_of(columns: list[str] | None) -> T.StructType:
@@ -64,7 +59,9 @@ def read_state(
         return None
     if batch_ids is not None:
         blocks = sorted({b // STATE_BLOCK for b in batch_ids})
-        stored = stored.filter(F.col(BLOCK_COL).isin(blocks) & F.col("batch_id").isin(batch_ids))
+        touched = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
+        within = F.col(BLOCK_COL).isin(blocks) & F.col("batch_id").between(min(batch_ids), max(batch_ids))
+        stored = stored.filter(within).join(touched, "batch_id", "left_semi").select(*schema.fieldNames(), BLOCK_COL)
     return stored.drop(BLOCK_COL)
 
 

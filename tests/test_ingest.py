@@ -50,6 +50,16 @@ def test_ingest_quarantines_with_first_reason_and_is_idempotent(spark, scratch):
     assert bad == {(0, "2"): "null text", (0, "3"): "null actor", (1, "1"): "null date", (1, "2"): "unknown actor"}
 
 
+def test_a_quarantined_post_stays_there_when_its_actor_appears(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _write(ROWS, os.path.join(src, "part-0.parquet"))
+    clean, quarantine = (os.path.join(scratch, x) for x in ("clean", "quarantine"))
+    for known, ck in ((["ann"], "ck"), (["ann", "Ann"], "ck2")):
+        actors = spark.createDataFrame([(a,) for a in known], "handle string")
+        out = ingest(spark, src, actors, clean, quarantine, os.path.join(scratch, ck))
+    assert out.count() + read_output(spark, quarantine, QUARANTINE_SCHEMA).count() == len(ROWS)
+
+
 def test_tap_passes_rows_and_reports_per_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     _write(ROWS, os.path.join(src, "part-0.parquet"))
@@ -60,4 +70,4 @@ def test_tap_passes_rows_and_reports_per_batch(spark, scratch):
     )
     assert len(rows.collect()) == len(ROWS) + 2
     assert {r.batch_id: r.rows for r in report.collect()} == {0: 6, 1: 2}
-    assert sum(observed) == len(ROWS) + 2
+    assert {r._0: r.rows for r in observed.toDF("_0", "rows").collect()} == {0: 6, 1: 2}

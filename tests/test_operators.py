@@ -34,8 +34,8 @@ def test_replayed_copies_count_once(spark):
 
 
 def test_exact_actor_match_drops_variants_and_null(spark):
-    df = spark.createDataFrame([("pere",), ("Pere",), ("pere ",), (None,)], "actor string")
-    assert [r.actor for r in actor_filter(df, "pere").collect()] == ["pere"]
+    df = spark.createDataFrame([("ann",), ("Ann",), ("ann ",), (None,)], "actor string")
+    assert [r.actor for r in actor_filter(df, "ann").collect()] == ["ann"]
 
 
 def test_null_location_is_a_group_but_not_a_map_key(spark):
@@ -124,12 +124,11 @@ def test_running_total_intervals_meet_exactly(spark):
     assert all(rows[i].lo == rows[i - 1].hi for i in range(1, len(rows)))
 
 
-def test_with_each_pairs_without_join(spark):
+def test_with_each_pairs_every_row_with_a_vocabulary_of_any_size(spark):
     big = spark.range(5).withColumnRenamed("id", "a")
     small = spark.createDataFrame([(1, "x"), (2, "y")], "s int, tag string")
     assert with_each(big, small).count() == 10
-    with pytest.raises(ValueError):
-        with_each(big, spark.range(20), max_rows=10)
+    assert with_each(big, spark.range(20_000)).count() == 100_000
 
 
 def test_home_location_lookup_keeps_every_row(spark):
