@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm.shared import read
+from batchwise.llm.shared import read, staged
 
 #: Notices by which pages and files usually state a licence.
 NOTICES: dict[str, list[str]] = {
@@ -126,7 +126,8 @@ def page_licenses(pages: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     placed = pages.select("page_id", path.alias("path"))
     lines = pages.select(F.col("page_id").alias("id"), F.explode(page_lines(F.col("html"))).alias("line"))
     own = stated(lines, notices).withColumnRenamed("id", "page_id")
-    known = placed.join(own, "page_id", "left")
+    # Read three times below, so the pages' texts are looked at only once.
+    known = staged(placed.join(own, "page_id", "left"), "stated-licenses")
 
     name = F.element_at(F.split("path", "/"), -1)
     folder = F.regexp_replace("path", "/[^/]*$", "")
