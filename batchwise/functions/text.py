@@ -33,6 +33,11 @@ def java_trim(c) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
+def folded(c) -> Column:
+    """Without outer characters U+0000..U+0020 and in lower case, to match spelling variants."""
+    return F.lower(java_trim(c))
+
+
 def upper_full(c) -> Column:
     """Unicode full upper-case mapping ('ß' gives 'SS')."""
     return F.upper(_col(c))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchwise.functions.text import code_points, java_trim
+from batchwise.functions.text import code_points, folded
 from batchwise.operators.counts import (
     batch_group_count,
     count_map,
@@ -75,7 +75,7 @@ def post_counts(posts: DataFrame, batches: DataFrame | None = None) -> DataFrame
 
 def clean_location_key(location) -> F.Column:
     """Location trimmed of U+0000..U+0020 at both ends, then lower-cased."""
-    return F.lower(java_trim(location))
+    return folded(location)
 
 
 def clean_location_counts(posts: DataFrame) -> DataFrame:

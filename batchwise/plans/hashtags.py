@@ -46,6 +46,19 @@ def location_hashtag_counts(posts: DataFrame) -> DataFrame:
     return post_tags(posts, ["location"]).groupBy("location", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Per batch and pair of different tags, the posts that carry both.
+
+    A post's tags are sorted, and each is paired with the ones after it, so
+    pairs come from one row at a time and are summed before the shuffle.
+    """
+    tags = distinct_posts(posts, ["batch_id", F.array_sort(hashtags("text")).alias("tags")])
+    first = tags.select("batch_id", "tags", F.posexplode("tags").alias("at", "hashtag_a"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = first.select("batch_id", "hashtag_a", F.explode(later).alias("hashtag_b"))
+    return pairs.groupBy("batch_id", "hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def heavy_hitters(posts: DataFrame, support: float = 0.01) -> DataFrame:
     """Tags carried by at least ``support`` of all posts, with their counts.
 
@@ -108,6 +121,10 @@ def location_hashtag_counts_query(spark: SparkSession, folder: str) -> DataFrame
     return location_hashtag_counts(read_table(spark, folder, "posts"))
 
 
+def hashtag_co_occurrence_query(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtag_pairs(read_table(spark, folder, "posts"))
+
+
 def approx_hashtag_heavy_hitters_query(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     return heavy_hitters(read_table(spark, folder, "posts"), support)
 
@@ -150,6 +167,13 @@ WITH {DISTINCT_POSTS_CTE}, {POST_TAGS_CTE}
 SELECT location, hashtag, count(*) AS posts FROM pt GROUP BY 1, 2
 """
 
+HASHTAG_PAIRS_SQL = f"""
+WITH {DISTINCT_POSTS_CTE}, {POST_TAGS_CTE}
+SELECT a.batch_id, a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+FROM pt a JOIN pt b ON a.source_task = b.source_task AND a.id = b.id AND a.hashtag < b.hashtag
+GROUP BY 1, 2, 3
+"""
+
 HEAVY_HITTERS_SQL = f"""
 WITH {DISTINCT_POSTS_CTE}, {POST_TAGS_CTE},
 c AS (SELECT hashtag, count(*) AS c FROM pt GROUP BY 1)

@@ -60,8 +60,14 @@ def demo_topology(spark: SparkSession, source: str, root: str, handle: str = DEM
                 name=f"demo_{name}_{id(root)}", wait=False,
             )
         )
-    for query in queries:
-        finish(query)
+    try:
+        for query in queries:
+            finish(query)
+    finally:
+        # If one stream failed, the others must not run on unattended.
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
     summaries = []
     for name in [*row_streams, *aggregates]:

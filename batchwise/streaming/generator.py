@@ -8,12 +8,14 @@ a stream of ``m`` micro-batches equals ``generate_posts(n = m * rows_per_batch)`
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchwise.operators.sampling import DEFAULT_SEED
-from batchwise.plans.generation import GeneratorTables, generate_from_keys
+from batchwise.plans.generation import GENERATE_POSTS_SQL, GeneratorTables, generate_from_keys
 from batchwise.session import fresh_path
 from batchwise.sources.tables import read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output
@@ -30,6 +32,15 @@ GENERATED_SCHEMA = T.StructType(
 )
 
 
+GENERATED_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
 def row_number_stream(spark: SparkSession, rows_per_batch: int, partitions: int | None = None) -> DataFrame:
     """Row numbers ``k`` from 0, ``rows_per_batch`` per micro-batch."""
     reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
@@ -82,6 +93,77 @@ def generated_posts_stream(
     return read_output(spark, output, GENERATED_SCHEMA)
 
 
+def generated_counts_job(
+    spark: SparkSession,
+    actors: DataFrame,
+    interests: DataFrame,
+    subjects: DataFrame,
+    sentences: DataFrame,
+    posts_output: str,
+    counts_output: str,
+    checkpoint: str,
+    n: int | None = 100_000,
+    batch_size: int = 100,
+    seed: int = DEFAULT_SEED,
+    batches_per_trigger: int = 250,
+) -> DataFrame:
+    """Generate posts as a stream, store them and count each batch's posts per location.
+
+    The stream ends after ``n`` posts; with ``n=None`` it runs until stopped.
+    A micro-batch holds ``batches_per_trigger`` whole batches and replaces the
+    folder of its own posts and counts (``block``), so a micro-batch that runs
+    again after a stop changes nothing. Keep ``batch_size`` and
+    ``batches_per_trigger`` when restarting from a checkpoint.
+    """
+    rows = batch_size * batches_per_trigger
+    tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
+    complete = threading.Event()
+
+    def process(batch_df: DataFrame, epoch_id: int) -> None:
+        if n is not None:
+            if epoch_id * rows >= n:
+                complete.set()
+                return
+            batch_df = batch_df.filter(F.col("k") < n)
+        posts = generate_from_keys(batch_df, actors, interests, subjects, sentences, batch_size, seed, tables)
+        posts = posts.withColumn("block", F.lit(epoch_id).cast("bigint")).persist()
+        try:
+            overwrite_partitions(posts, posts_output, ["block"])
+            counts = posts.groupBy("block", "batch_id", "location").agg(F.count(F.lit(1)).alias("count"))
+            overwrite_partitions(counts, counts_output, ["block"])
+        finally:
+            posts.unpersist()
+
+    query = (
+        row_number_stream(spark, rows)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+    try:
+        while query.isActive and not complete.wait(0.2):
+            pass
+        if not complete.is_set():
+            finish(query)
+    finally:
+        query.stop()
+        tables.release()
+    return read_output(spark, counts_output, GENERATED_COUNTS_SCHEMA)
+
+
+def generated_stream_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [read_table(spark, folder, t) for t in ("actors", "interests", "subjects", "sentences")]
+    base = fresh_path(spark, "generated-counts")
+    return generated_counts_job(spark, *tables, f"{base}/posts", f"{base}/counts", f"{base}/checkpoint")
+
+
+# Ids number the generated posts from 1.
+GENERATED_COUNTS_SQL = f"""
+SELECT (id::BIGINT - 1) // 100 AS batch_id, location, count(*) AS count
+FROM ({GENERATE_POSTS_SQL}) GROUP BY 1, 2
+"""
+
+
 def generated_posts_stream_query(spark: SparkSession, folder: str, micro_batches: int = 5, rows_per_batch: int = 5) -> DataFrame:
     tables = [read_table(spark, folder, t) for t in ("actors", "interests", "subjects", "sentences")]
     base = fresh_path(spark, "generated-stream")

@@ -20,7 +20,7 @@ from batchwise.functions.text import hashtags, upper_full
 from batchwise.operators.counts import count_map, empty_count_map
 from batchwise.operators.lookup import with_home_location
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
-from batchwise.plans.counts import location_counts, location_map, running_from_counts
+from batchwise.plans.counts import location_counts, location_map, running_from_counts, top_locations_per_batch
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
@@ -73,9 +73,17 @@ RUNNING_COUNTS_SCHEMA = T.StructType(
         T.StructField("running_count", T.LongType()),
     ]
 )
-EPOCH_ROWS_SCHEMA = T.StructType(
+TOP_LOCATIONS_SCHEMA = T.StructType(
     [
-        T.StructField("epoch", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+FILE_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.LongType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("rows", T.LongType()),
     ]
@@ -222,6 +230,69 @@ def location_count_map_job(
     return read_output(spark, output, LOCATION_MAP_SCHEMA)
 
 
+def top_locations_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, state: str | None = None, n: int = 2, **kw
+) -> DataFrame:
+    """Per batch, its ``n`` locations with the most posts, ranked again in each
+    micro-batch that brings posts of the batch."""
+    state = state or f"{checkpoint.rstrip('/')}-state"
+    run_batch_aggregate(
+        spark, source, output, checkpoint, state,
+        lambda posts, ids: top_locations_per_batch(posts, n),
+        columns=["batch_id", "source_task", "id", "location"], **kw,
+    )
+    return read_output(spark, output, TOP_LOCATIONS_SCHEMA)
+
+
+# Hours take the place of batches in the state and the output: ``batch_id``
+# numbers the full hours since 1970 in UTC.
+HOUR_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("source_task", T.IntegerType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("actor", T.StringType()),
+    ]
+)
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("posts", T.LongType()),
+        T.StructField("actors", T.LongType()),
+    ]
+)
+
+
+def hourly_activity_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, state: str | None = None, **kw
+) -> DataFrame:
+    """Posts and distinct actors per hour of emission (UTC) and location.
+
+    A late post corrects the hour it was emitted in, however old that is: each
+    micro-batch recounts the hours it has posts of and replaces their rows.
+    Posts need an emission time.
+    """
+    state = state or f"{checkpoint.rstrip('/')}-state"
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        hour = F.floor(F.unix_seconds("emitted_at") / F.lit(3600)).cast("bigint")
+        return rows.select(hour.alias("batch_id"), "source_task", "id", "location", "actor")
+
+    def aggregate(posts: DataFrame, hours: list[int]) -> DataFrame:
+        return posts.groupBy("batch_id", "location").agg(
+            F.count(F.lit(1)).alias("posts"), F.count_distinct("actor").alias("actors")
+        )
+
+    run_batch_aggregate(
+        spark, source, output, checkpoint, state, aggregate,
+        prepare=prepare, state_schema=HOUR_STATE_SCHEMA, **kw,
+    )
+    hour = F.timestamp_seconds(F.col("batch_id") * 3600).alias("hour")
+    return read_output(spark, output, HOURLY_SCHEMA).select(hour, "location", "posts", "actors")
+
+
 TAG_STATE_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -305,26 +376,28 @@ def post_counts_job(
 ) -> DataFrame:
     """Delivered rows and distinct posts per logged batch, zeros included.
 
-    Raw rows are counted per micro-batch into a table keyed by epoch (a rerun
-    of a micro-batch replaces its own counts); distinct posts come from the
-    merged state.
+    Raw rows are counted per source file, and a file that is read again, even
+    from a new checkpoint, replaces its own counts. Distinct posts come from
+    the merged state.
     """
     state = state or f"{checkpoint.rstrip('/')}-state"
-    epoch_rows = f"{state}-rows"
+    file_rows = f"{state}-rows"
     columns = ["batch_id", "source_task", "id"]
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        batch_df = batch_df.select(*columns).persist()
+        batch_df = batch_df.persist()
         try:
-            raw = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-            overwrite_partitions(raw.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")), epoch_rows, ["epoch"])
+            raw = batch_df.groupBy("source_file", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+            overwrite_partitions(raw, file_rows, ["source_file"])
             merge_posts(spark, batch_df, state, columns)
         finally:
             batch_df.unpersist()
 
-    query = start_batches(_source(spark, source, max_files_per_trigger), process, checkpoint, name)
-    finish(query)
-    rows = read_output(spark, epoch_rows, EPOCH_ROWS_SCHEMA).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
+    stream = _source(spark, source, max_files_per_trigger).select(
+        *columns, F.xxhash64("_metadata.file_path").alias("source_file")
+    )
+    finish(start_batches(stream, process, checkpoint, name))
+    rows = read_output(spark, file_rows, FILE_ROWS_SCHEMA).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
     stored = read_state(spark, state, columns)
     posts = spark.createDataFrame([], T.StructType([POSTS_SCHEMA[c] for c in columns])) if stored is None else stored
     distinct = posts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("posts"))
@@ -416,6 +489,11 @@ def hashtag_counts_per_batch_query(spark: SparkSession, folder: str) -> DataFram
     return hashtag_counts_job(spark, _folder_source(folder), out, ck, st)
 
 
+def hourly_activity_query(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck, st = _paths(spark, "hourly_activity", None, None, None)
+    return hourly_activity_job(spark, _folder_source(folder), out, ck, st)
+
+
 def partition_location_maps_query(spark: SparkSession, folder: str) -> DataFrame:
     out, ck, st = _paths(spark, "partition_location_maps", None, None, None)
     return partition_maps_job(spark, _folder_source(folder), out, ck, read_table(spark, folder, "batch_log"), 6, st)
@@ -515,6 +593,12 @@ def lookup_location_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ statements
 
+HOURLY_ACTIVITY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM posts)
+SELECT date_trunc('hour', emitted_at) AS hour, location, count(*) AS posts, count(DISTINCT actor) AS actors
+FROM p GROUP BY 1, 2
+"""
+
 ALL_POSTS_SQL = "SELECT batch_id, id, text, actor, location, date FROM posts"
 
 ACTOR_POSTS_SQL = "SELECT batch_id, text, actor FROM posts WHERE actor = 'vorlak_quen'"

@@ -2,8 +2,8 @@
 
 import pytest
 
-from batchwise.plans import actors, counts, generation, hashtags, quality, user_code
-from batchwise.streaming import jobs
+from batchwise.plans import actors, conform, counts, generation, hashtags, quality, sessions, user_code
+from batchwise.streaming import generator, jobs
 from tests.conftest import duck
 from tests.helpers import bag
 
@@ -52,6 +52,11 @@ CASES = [
     (jobs.batch_post_counts_query, counts.POST_COUNTS_SQL),
     (jobs.hashtag_counts_per_batch_query, hashtags.HASHTAG_COUNTS_SQL),
     (jobs.cumulative_location_counts_query, counts.CUMULATIVE_LOCATION_COUNTS_SQL),
+    (jobs.hourly_activity_query, jobs.HOURLY_ACTIVITY_SQL),
+    (sessions.actor_sessions_query, sessions.ACTOR_SESSIONS_SQL),
+    (conform.conform_posts_query, conform.CONFORM_POSTS_SQL),
+    (hashtags.hashtag_co_occurrence_query, hashtags.HASHTAG_PAIRS_SQL),
+    (generator.generated_stream_job_query, generator.GENERATED_COUNTS_SQL),
 ]
 
 
