@@ -76,8 +76,3 @@ def word_count(c) -> Column:
 def append_hashtag(sentence, tag) -> Column:
     """A post text: the sentence, a space, '#' and the tag."""
     return F.concat(_col(sentence), F.lit(" #"), _col(tag))
-
-
-def sequence_id(seq) -> Column:
-    """A 0-based sequence number as the source's id text, counting from 1."""
-    return (_col(seq) + F.lit(1)).cast("string")

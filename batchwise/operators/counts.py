@@ -24,19 +24,6 @@ def batch_group_count(
     return df.groupBy(*scope, *keys).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def batch_group_aggregate(
-    df: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    scope: Sequence[str] = ("batch_id",),
-) -> DataFrame:
-    """Any aggregates per ``scope`` and ``keys``; the output keeps the keys.
-
-    With ``batch_id`` in the scope, aggregates start from zero in each batch.
-    """
-    return df.groupBy(*scope, *keys).agg(*aggregates)
-
-
 def entries_to_map(key: str, value: str) -> Column:
     """Aggregate (key, value) rows of a group into a map sorted by key.
 
@@ -80,29 +67,6 @@ def count_map(
     )
 
 
-def partition_count_map(
-    df: DataFrame,
-    key: str,
-    partition_col: str = "partition_id",
-    scope: Sequence[str] = ("batch_id",),
-    map_col: str = "aggregated_result",
-    partitions: int | None = None,
-) -> DataFrame:
-    """One count map per scope and partition share, never merged across shares.
-
-    ``partition_col`` is a partition tag (see
-    :func:`batchwise.operators.partitioning.tag_partition`) or an explicit
-    shard column, which makes the result repeatable. With ``partitions``, every
-    scope gets all shares ``0 .. partitions - 1``, empty ones as ``{}``.
-    """
-    grid = None
-    if partitions is not None:
-        grid = df.select(*scope).distinct().select(
-            *scope, F.explode(F.sequence(F.lit(0), F.lit(int(partitions) - 1))).alias(partition_col)
-        )
-    return count_map(df, key, [*scope, partition_col], map_col, all_scopes=grid)
-
-
 def top_n_of_map(map_column: Column, n: int) -> Column:
     """Keep the ``min(n, size)`` entries with the largest values.
 
@@ -143,9 +107,3 @@ def top_n_rows(
         counts.withColumn(rank_col, F.row_number().over(order))
         .filter(F.col(rank_col) <= n)
     )
-
-
-def explode_map(df: DataFrame, map_col: str, key: str, value: str) -> DataFrame:
-    """Map entries as rows, the scalar form of a count map."""
-    others = [c for c in df.columns if c != map_col]
-    return df.select(*others, F.explode(map_col).alias(key, value))

@@ -119,24 +119,3 @@ def pick_in_intervals(facts: DataFrame, u: Column, intervals: DataFrame, buckets
         (F.col("_lo") < F.col("_u")) & (F.col("_u") <= F.col("_hi"))
     )
     return joined.drop("_bucket", "_lo", "_hi", "_u")
-
-
-def weighted_pick_global(
-    facts: DataFrame,
-    u: Column,
-    items: DataFrame,
-    order: str,
-    weight: str,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Pick one ``items`` row per fact, by cumulative ``weight`` in ``order``.
-
-    The item taken is the first whose normalised cumulative weight is at
-    least ``u``. Items cover intervals ``(lo, hi]`` of [0, 1]; the join is an
-    equi-join on a bucket of ``u`` followed by the interval test, so each fact
-    meets only the few items whose interval touches its bucket. The interval
-    table has about ``items + buckets`` rows and is broadcast when small.
-    The item columns other than ``weight`` are appended to the facts.
-    """
-    intervals, buckets = weight_intervals(items, order, weight, buckets)
-    return pick_in_intervals(facts, u, intervals, buckets)

@@ -129,8 +129,12 @@ def running_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def top_locations_per_batch(posts: DataFrame, n: int = 2) -> DataFrame:
-    counts = location_counts(posts).filter(F.col("location").isNotNull())
-    ranked = top_n_rows(counts, ["batch_id"], "location", "count", n)
+    return top_locations(location_counts(posts), n)
+
+
+def top_locations(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` largest rows of each batch in a table of location counts."""
+    ranked = top_n_rows(counts.filter(F.col("location").isNotNull()), ["batch_id"], "location", "count", n)
     return ranked.select("batch_id", F.col("rank").cast("int"), "location", "count")
 
 

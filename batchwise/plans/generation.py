@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.dates import format_12h
 from batchwise.functions.draws import post_key, seeded_uniform
-from batchwise.functions.text import first_hashtag, java_trim
+from batchwise.functions.text import append_hashtag, first_hashtag, java_trim
 from batchwise.operators.lookup import with_each
 from batchwise.operators.posts import distinct_posts
 from batchwise.operators.sampling import (
@@ -49,9 +49,7 @@ def compose_post_texts(sentences: DataFrame, subjects: DataFrame) -> DataFrame:
     """Every line with every subject tag: trimmed line, ' #', tag."""
     tags = subjects.select("subject_id", "tag")
     paired = with_each(sentences.select("line_no", "line"), tags)
-    return paired.select(
-        "line_no", "subject_id", F.concat(java_trim("line"), F.lit(" #"), F.col("tag")).alias("text")
-    )
+    return paired.select("line_no", "subject_id", append_hashtag(java_trim("line"), "tag").alias("text"))
 
 
 def random_weights(actors: DataFrame, subjects: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -165,11 +163,10 @@ def generate_from_keys(
     with_line = with_index.join(t.pool, "sentence_index", "left")
 
     emitted = F.timestamp_seconds(F.lit(GENERATION_START) + F.col("k"))
-    text = F.when(F.col("tag").isNotNull(), F.concat(F.col("sentence_trimmed"), F.lit(" #"), F.col("tag")))
     return with_line.select(
         F.floor(F.col("k") / F.lit(batch_size)).cast("bigint").alias("batch_id"),
         (F.col("k") + 1).cast("string").alias("id"),
-        text.alias("text"),
+        append_hashtag("sentence_trimmed", "tag").alias("text"),
         F.col("handle").alias("actor"),
         "location",
         format_12h(emitted).alias("date"),

@@ -8,7 +8,6 @@ or a restarted driver can find the data again.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,15 +62,6 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/batchwise/{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can look at a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def checkpointed(df):
     """``df.checkpoint()`` into the shared work folder: computed once, lineage cut.
 

@@ -1,9 +1,8 @@
 """The post stream: parquet files arriving in a landing folder.
 
-Each trigger takes the files that arrived since the last one (bounded by
-``max_files_per_trigger``), so a replayed source delivers the same rows in the
-same order. Results are always keyed by the rows' own ``batch_id``; the
-engine's micro-batch id only orders the work.
+Each trigger takes files that arrived since the last one, up to a bound, so a
+large backlog is worked off in several micro-batches. Results are always keyed
+by the rows' own ``batch_id``; the engine's micro-batch id only orders the work.
 """
 
 from __future__ import annotations
@@ -12,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwise.sources.tables import POSTS_SCHEMA, table_path
 
+#: Bytes of files per trigger unless a number of files is given.
+BYTES_PER_TRIGGER = 100 << 30
+
 
 def stream_path(folder: str, name: str = "posts") -> str:
     """Glob for a table inside ``folder`` that a file stream source accepts.
 
     A stream source lists a folder; a glob lets it take a table stored as a
-    single file as well as one stored as a folder of parts.
+    single file as well as one stored as a folder of parts. This one matches
+    the table's own name only.
     """
-    return table_path(folder, name) + "*"
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def posts_stream(
@@ -32,37 +36,6 @@ def posts_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(path)
-
-
-def posts_table_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The ``posts`` table of ``folder``, read as a stream."""
-    return posts_stream(spark, stream_path(folder), max_files_per_trigger)
-
-
-def batch_source(spark: SparkSession, rows_per_batch: int, partitions: int | None = None) -> DataFrame:
-    """A stream of row numbers ``seq`` with ``batch_id = seq div rows_per_batch``.
-
-    Backed by the ``rate-micro-batch`` source, which emits exactly
-    ``rows_per_batch`` rows per micro-batch whatever the timing, so a
-    replayed micro-batch holds the same rows. ``partitions`` sets how many
-    tasks read each micro-batch.
-    """
-    from pyspark.sql import functions as F
-
-    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
-    if partitions:
-        reader = reader.option("numPartitions", int(partitions))
-    seq = F.col("value")
-    return reader.load().select(
-        (seq / F.lit(int(rows_per_batch))).cast("bigint").alias("batch_id"), seq.alias("seq")
-    )
-
-
-def batched(df: DataFrame, seq: str, rows_per_batch: int) -> DataFrame:
-    """Give a stored table fixed-size batches from a dense sequence column."""
-    from pyspark.sql import functions as F
-
-    return df.withColumn("batch_id", F.floor(F.col(seq) / F.lit(int(rows_per_batch))).cast("bigint"))

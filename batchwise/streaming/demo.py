@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import upper_full
-from batchwise.operators.counts import count_map
+from batchwise.operators.counts import batch_group_count, count_map
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
-from batchwise.plans.counts import location_counts, location_map
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.streaming.jobs import actor_filter, run_batch_aggregate
@@ -48,9 +47,9 @@ def demo_topology(spark: SparkSession, source: str, root: str, handle: str = DEM
         return count_map(tag_partition(rebalance(p, 6)), "location", ["batch_id", "partition_id"], "aggregated_result")
 
     aggregates = {
-        "location_map": lambda p, ids: location_map(p),
+        "location_map": lambda p, ids: count_map(p, "location", map_col="location_counts"),
         "partition_maps": partition_maps,
-        "location_counts": lambda p, ids: location_counts(p),
+        "location_counts": lambda p, ids: batch_group_count(p, ["location"]),
     }
     for name, aggregate in aggregates.items():
         queries.append(

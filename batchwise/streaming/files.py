@@ -70,9 +70,12 @@ def ingest(
     quarantine: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Stream raw posts into a clean table and a quarantine table.
 
+    With ``available_now=False`` it goes on until the stream is stopped.
+
     Each micro-batch validates its new posts; valid ones go to ``clean`` and
     invalid ones to ``quarantine``. A post that either table holds already is
     not judged again, so rerunning the job or replaying a chunk adds nothing,
@@ -93,7 +96,8 @@ def ingest(
         finally:
             checked.unpersist()
 
-    finish(start_batches(posts_stream(spark, source, max_files_per_trigger), process, checkpoint))
+    stream = posts_stream(spark, source, max_files_per_trigger)
+    finish(start_batches(stream, process, checkpoint, available_now=available_now))
     return read_output(spark, clean, POSTS_SCHEMA)
 
 
@@ -105,9 +109,12 @@ def tap(
     checkpoint: str,
     print_rows: int = 0,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pass every row through unchanged and report delivered rows per batch.
 
+    With ``available_now=False`` it goes on until the stream is stopped.
+
     Each micro-batch's rows are written under its epoch (a rerun replaces
     them) and its per-batch row counts go to ``report`` the same way. The
     micro-batch's row count is also an observed metric (``tap.rows`` in each
@@ -129,8 +136,7 @@ def tap(
             batch_df.unpersist()
 
     stream = posts_stream(spark, source, max_files_per_trigger).observe("tap", F.count(F.lit(1)).alias("rows"))
-    query = start_batches(stream, process, checkpoint)
-    finish(query)
+    finish(start_batches(stream, process, checkpoint, available_now=available_now))
     fields = [T.StructField(c, T.LongType()) for c in ("_epoch", "batch_id", "rows")]
     counts = read_output(spark, report, T.StructType(fields))
     per_micro_batch = counts.groupBy("_epoch").agg(F.sum("rows").alias("rows"))

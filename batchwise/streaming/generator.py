@@ -49,6 +49,25 @@ def row_number_stream(spark: SparkSession, rows_per_batch: int, partitions: int
     return reader.load().select(F.col("value").alias("k"))
 
 
+def generated_posts(
+    spark: SparkSession,
+    actors: DataFrame,
+    interests: DataFrame,
+    subjects: DataFrame,
+    sentences: DataFrame,
+    rows_per_trigger: int = 5,
+    batch_size: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Generated posts as a streaming DataFrame, for any pipeline to start from.
+
+    The tables that it picks from are cached and stay so for the session.
+    """
+    tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
+    ks = row_number_stream(spark, rows_per_trigger)
+    return generate_from_keys(ks, actors, interests, subjects, sentences, batch_size, seed, tables)
+
+
 def generated_posts_stream(
     spark: SparkSession,
     actors: DataFrame,

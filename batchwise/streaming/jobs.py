@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchwise.functions.text import hashtags, upper_full
-from batchwise.operators.counts import count_map, empty_count_map
+from batchwise.operators.counts import batch_group_count, count_map, empty_count_map
 from batchwise.operators.lookup import with_home_location
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
-from batchwise.plans.counts import location_counts, location_map, running_from_counts, top_locations_per_batch
+from batchwise.plans.counts import running_from_counts, top_locations
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
@@ -191,12 +191,34 @@ def location_counts_job(
     state = state or f"{checkpoint.rstrip('/')}-state"
     run_batch_aggregate(
         spark, source, output, checkpoint, state,
-        lambda posts, ids: location_counts(posts),
+        lambda posts, ids: batch_group_count(posts, ["location"]),
         columns=["batch_id", "source_task", "id", "location"], **kw,
     )
     return read_output(spark, output, LOCATION_COUNTS_SCHEMA)
 
 
+def _map_scopes(
+    spark: SparkSession, output: str, schema: T.StructType, batch_log: DataFrame
+) -> Callable[[list[int]], DataFrame]:
+    """The batches that get a map in a micro-batch: those it touched, and logged
+    ones that the stream has now passed without a post of theirs.
+
+    The newest batch written so far is looked up once per start and then kept.
+    """
+    newest: list[int | None] = []
+
+    def scopes(touched: list[int]) -> DataFrame:
+        if not newest:
+            newest.append(read_output(spark, output, schema).agg(F.max("batch_id")).first()[0])
+        passed = batch_log.select("batch_id").filter(F.col("batch_id") <= max(touched))
+        if newest[0] is not None:
+            passed = passed.filter(F.col("batch_id") > newest[0])
+        newest[0] = max(touched) if newest[0] is None else max(newest[0], *touched)
+        return passed.unionByName(_batches_frame(spark, touched)).distinct()
+
+    return scopes
+
+
 def location_count_map_job(
     spark: SparkSession,
     source: str,
@@ -208,15 +230,10 @@ def location_count_map_job(
 ) -> DataFrame:
     """Per logged batch, one location count map; empty for a batch without posts."""
     state = state or f"{checkpoint.rstrip('/')}-state"
-    log_ids = batch_log.select("batch_id").distinct()
+    scopes = _map_scopes(spark, output, LOCATION_MAP_SCHEMA, batch_log)
 
     def aggregate(posts: DataFrame, touched: list[int]) -> DataFrame:
-        # Touched batches, and logged batches before the newest one that
-        # delivered nothing, get their row now.
-        upto = log_ids.filter(F.col("batch_id") <= max(touched))
-        done = read_output(spark, output, LOCATION_MAP_SCHEMA).select("batch_id")
-        scopes = upto.join(done, "batch_id", "left_anti").unionByName(_batches_frame(spark, touched)).distinct()
-        return location_map(posts, scopes)
+        return count_map(posts, "location", map_col="location_counts", all_scopes=scopes(touched))
 
     run_batch_aggregate(
         spark, source, output, checkpoint, state, aggregate,
@@ -238,7 +255,7 @@ def top_locations_job(
     state = state or f"{checkpoint.rstrip('/')}-state"
     run_batch_aggregate(
         spark, source, output, checkpoint, state,
-        lambda posts, ids: top_locations_per_batch(posts, n),
+        lambda posts, ids: top_locations(batch_group_count(posts, ["location"]), n),
         columns=["batch_id", "source_task", "id", "location"], **kw,
     )
     return read_output(spark, output, TOP_LOCATIONS_SCHEMA)
@@ -339,28 +356,25 @@ def partition_maps_job(
     The shares are never merged; an empty share gets an empty map.
     """
     state = state or f"{checkpoint.rstrip('/')}-state"
-    log_ids = batch_log.select("batch_id").distinct()
+    scopes = _map_scopes(spark, output, PARTITION_MAPS_SCHEMA, batch_log)
+    shares = F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias("partition_id")
 
     def aggregate(posts: DataFrame, touched: list[int]) -> DataFrame:
         tagged = tag_partition(rebalance(posts, partitions))
-        upto = log_ids.filter(F.col("batch_id") <= max(touched))
-        done = read_output(spark, output, PARTITION_MAPS_SCHEMA).select("batch_id").distinct()
-        scopes = upto.join(done, "batch_id", "left_anti").unionByName(_batches_frame(spark, touched)).distinct()
-        grid = scopes.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias("partition_id"))
+        grid = scopes(touched).select("batch_id", shares)
         return count_map(tagged, "location", ["batch_id", "partition_id"], "aggregated_result", all_scopes=grid)
 
     run_batch_aggregate(
         spark, source, output, checkpoint, state, aggregate,
         columns=["batch_id", "source_task", "id", "location"], **kw,
     )
-    written = read_output(spark, output, PARTITION_MAPS_SCHEMA).select("batch_id").distinct()
-    missing = log_ids.join(written, "batch_id", "left_anti")
-    empty = missing.select(
-        "batch_id",
-        F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias("partition_id"),
-        empty_count_map().alias("aggregated_result"),
-    )
-    overwrite_partitions(empty, output)
+    if kw.get("available_now", True):
+        # A running stream gives logged batches without posts their maps when
+        # a later batch arrives.
+        written = read_output(spark, output, PARTITION_MAPS_SCHEMA).select("batch_id")
+        missing = batch_log.select("batch_id").distinct().join(written, "batch_id", "left_anti")
+        empty = missing.select("batch_id", shares, empty_count_map().alias("aggregated_result"))
+        overwrite_partitions(empty, output)
     return read_output(spark, output, PARTITION_MAPS_SCHEMA)
 
 
@@ -425,7 +439,7 @@ def running_location_counts_job(
     counts_table = f"{state}-counts"
 
     def aggregate(posts: DataFrame, touched: list[int]) -> DataFrame:
-        overwrite_partitions(location_counts(posts), counts_table)
+        overwrite_partitions(batch_group_count(posts, ["location"]), counts_table)
         counts = read_output(spark, counts_table, LOCATION_COUNTS_SCHEMA)
         return running_from_counts(counts).filter(F.col("batch_id") >= min(touched))
 
@@ -446,9 +460,13 @@ def run_rows(
     checkpoint: str,
     schema: T.StructType,
     name: str | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
-    """Append a stateless stream to the exactly-once file sink and read it back."""
-    finish(start_files(stream, output, checkpoint, name))
+    """Append a stateless stream to the exactly-once file sink and read it back.
+
+    With ``available_now=False`` it goes on until the stream is stopped.
+    """
+    finish(start_files(stream, output, checkpoint, name, available_now))
     return read_output(spark, output, schema)
 
 
@@ -550,12 +568,11 @@ def _conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
-def parallel_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", readers: int = 5, width: int = 5) -> DataFrame:
-    """The one-actor filter with ``readers`` input splits and ``width`` filter tasks."""
+def parallel_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", readers: int = 5) -> DataFrame:
+    """The one-actor filter in ``readers`` tasks, each of which filters the split it reads."""
     out, ck, _ = _paths(spark, "parallel_actor_filter", None, None, None)
     with _with_readers(spark, readers):
-        stream = rebalance(posts_stream(spark, _folder_source(folder)), width)
-        stream = actor_filter(stream, handle).select("batch_id", "text", "actor")
+        stream = actor_filter(posts_stream(spark, _folder_source(folder)), handle).select("batch_id", "text", "actor")
         return run_rows(spark, stream, out, ck, stream.schema)
 
 

@@ -88,10 +88,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     )
 
 
-def try_read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Read an output table with its schema, or None if it was never written."""
+def try_read_output(
+    spark: SparkSession, path: str, schema: T.StructType, only: tuple[str, Sequence[int]] | None = None
+) -> DataFrame | None:
+    """Read an output table with its schema, or None if it was never written.
+
+    ``only`` names a partition column and the values wanted. The folders of
+    other values are then not listed, so the cost doesn't grow with the table.
+    """
+    reader = spark.read.schema(schema)
+    wanted = path
+    if only is not None:
+        column, values = only
+        wanted = f"{path}/{column}={{{','.join(str(v) for v in values)}}}"
+        reader = reader.option("basePath", path)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = reader.parquet(wanted)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise

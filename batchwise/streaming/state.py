@@ -3,8 +3,8 @@
 Each micro-batch adds its posts to a table keyed by ``(source_task, id)``:
 posts whose key is not yet stored for the touched batches are appended. The
 table is partitioned into folders of ``STATE_BLOCK`` consecutive batch ids,
-and every append writes new files holding only the micro-batch's batches, so
-a read of the touched batches prunes by folder and then by the files'
+and every append writes new files holding only the micro-batch's batches. A
+read of the touched batches lists their folders alone and prunes by the files'
 ``batch_id`` statistics: the cost follows the new data. A rerun micro-batch
 or a replayed chunk finds its keys present and appends nothing; a failed
 write commits no files.
@@ -54,21 +54,16 @@ def read_state(
     ``batch_id``.
     """
     schema = schema or _schema_of(columns)
-    stored = try_read_output(spark, table, T.StructType([*schema.fields, T.StructField(BLOCK_COL, T.LongType())]))
+    stored_schema = T.StructType([*schema.fields, T.StructField(BLOCK_COL, T.LongType())])
+    blocks = None if batch_ids is None else (BLOCK_COL, sorted({b // STATE_BLOCK for b in batch_ids}))
+    stored = try_read_output(spark, table, stored_schema, blocks)
     if stored is None:
         return None
     if batch_ids is not None:
-        blocks = sorted({b // STATE_BLOCK for b in batch_ids})
         touched = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
-        within = F.col(BLOCK_COL).isin(blocks) & F.col("batch_id").between(min(batch_ids), max(batch_ids))
-        stored = stored.filter(within).join(touched, "batch_id", "left_semi").select(*schema.fieldNames(), BLOCK_COL)
-    return stored.drop(BLOCK_COL)
-
-
-def read_posts(spark: SparkSession, table: str, batch_ids: list[int], columns: list[str] | None = None) -> DataFrame:
-    """The stored posts of the given batches (pruned read); empty if none."""
-    stored = read_state(spark, table, columns, batch_ids)
-    return spark.createDataFrame([], _schema_of(columns)) if stored is None else stored
+        within = F.col("batch_id").between(min(batch_ids), max(batch_ids))
+        stored = stored.filter(within).join(touched, "batch_id", "left_semi")
+    return stored.select(*schema.fieldNames())
 
 
 def append_state(df: DataFrame, table: str) -> None:

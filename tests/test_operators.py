@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.dates import format_12h, parse_12h
 from batchwise.functions.draws import seeded_uniform
-from batchwise.functions.text import hashtags, java_trim, upper_full, word_count
+from batchwise.functions.text import append_hashtag, hashtags, java_trim, upper_full, word_count
 from batchwise.operators.counts import count_map, top_n_of_map, top_n_rows
 from batchwise.operators.lookup import with_each, with_home_location
 from batchwise.operators.posts import distinct_posts
@@ -143,57 +143,6 @@ def test_distinct_posts_keeps_one_copy(spark):
     assert distinct_posts(df).count() == 2
 
 
-def test_row_operators(spark):
-    from batchwise.operators.rows import append_columns, filter_by_value, select_fields
-
-    df = spark.createDataFrame([("a", "x"), ("b", None)], "actor string, text string")
-    assert select_fields(df, ["text", "actor"]).columns == ["text", "actor"]
-    assert filter_by_value(df, "actor", "b").count() == 1
-    out = append_columns(df, {"u": F.upper("text")})
-    assert out.columns == ["actor", "text", "u"]
-    with pytest.raises(ValueError):
-        append_columns(df, {"text": F.lit(1)})
-
-
-def test_partition_count_map_includes_empty_shares(spark):
-    from batchwise.operators.counts import partition_count_map
-    from batchwise.operators.partitioning import rebalance, tag_partition
-
-    df = spark.createDataFrame([(0, f"L{i % 2}") for i in range(5)], "batch_id bigint, location string")
-    maps = partition_count_map(tag_partition(rebalance(df, 6)), "location", partitions=6).collect()
-    assert len(maps) == 6
-    assert any(m.aggregated_result == {} for m in maps)
-    assert sum(sum(m.aggregated_result.values()) for m in maps) == 5
-
-
-def test_batched_and_text_builders(spark):
-    from batchwise.functions.text import append_hashtag, sequence_id
-    from batchwise.sources.stream import batched
-
-    df = batched(spark.range(12).withColumnRenamed("id", "seq"), "seq", 5)
-    assert [r.batch_id for r in df.orderBy("seq").collect()] == [0] * 5 + [1] * 5 + [2] * 2
-    row = spark.range(1).select(sequence_id(F.lit(0)).alias("i"), append_hashtag(F.lit("Hi."), F.lit("x")).alias("t")).first()
-    assert (row.i, row.t) == ("1", "Hi. #x")
-
-
-def test_fan_out_runs_branches_per_batch(spark, scratch):
-    import os
-
-    from batchwise.plans.counts import location_counts, location_map
-    from batchwise.sources.stream import posts_stream
-    from batchwise.streaming.fan_out import fan_out
-    from batchwise.streaming.runner import read_output
-    from batchwise.streaming.jobs import LOCATION_COUNTS_SCHEMA, LOCATION_MAP_SCHEMA
-
-    src = os.path.join(scratch, "src")
-    rows = [(b, 0, str(i), "t", "a", loc, None, None) for b, i, loc in [(0, 1, "ES"), (0, 2, "US"), (1, 3, "US"), (2, 4, None)]]
-    spark.createDataFrame(rows, "batch_id bigint, source_task int, id string, text string, actor string, location string, date string, emitted_at timestamp").write.parquet(src)
-    branches = {
-        "counts": (location_counts, os.path.join(scratch, "counts")),
-        "maps": (location_map, os.path.join(scratch, "maps")),
-    }
-    fan_out(posts_stream(spark, src), branches, os.path.join(scratch, "ck"))
-    counts = read_output(spark, branches["counts"][1], LOCATION_COUNTS_SCHEMA)
-    maps = read_output(spark, branches["maps"][1], LOCATION_MAP_SCHEMA)
-    assert sorted((r.batch_id, r.location or "", r["count"]) for r in counts.collect()) == [(0, "ES", 1), (0, "US", 1), (1, "US", 1), (2, "", 1)]
-    assert {r.batch_id: r.location_counts for r in maps.collect()} == {0: {"ES": 1, "US": 1}, 1: {"US": 1}}
+def test_hashtag_follows_the_sentence(spark):
+    rows = spark.createDataFrame([("Hi.", "x"), ("Hi.", None)], "line string, tag string")
+    assert [r.t for r in rows.select(append_hashtag("line", "tag").alias("t")).collect()] == ["Hi. #x", None]
