@@ -71,15 +71,16 @@ def _with_difference(docs: DataFrame, model: QualityModel) -> DataFrame:
     return source.mapInArrow(run, source.select(*rest).schema.add("x", "double"))
 
 
-def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _logistic_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset by Newton's method, with a slight pull towards 0."""
+    weight = weight / weight.mean()
     scale = x.std() or 1.0
     design = np.stack([x / scale, np.ones_like(x)], 1)
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        hessian = (design * (p * (1 - p) + 1e-9)[:, None]).T @ design + 1e-3 * np.eye(2)
-        step = np.linalg.solve(hessian, design.T @ (y - p) - 1e-3 * w)
+        hessian = (design * (weight * p * (1 - p) + 1e-9)[:, None]).T @ design + 1e-3 * np.eye(2)
+        step = np.linalg.solve(hessian, design.T @ (weight * (y - p)) - 1e-3 * w)
         w += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
@@ -91,14 +92,18 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
 
     A sample of ``SAMPLE_DOCUMENTS`` of each class, chosen by a hash of the id,
     is enough whatever the size of the corpus; three quarters of it train the
-    dictionaries and the rest fit the curve. Labels without a document or with
-    a null are ignored. Raises ``ValueError`` if a class has no text to learn from.
+    dictionaries and the rest fit the curve. There each class weighs as much as
+    it does among all labels, so scores don't shift with the size of the corpus.
+    Labels without a document or with a null are ignored. Raises ``ValueError`` if a class has no text to learn from.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality", order.alias("h"))
     picked = [
         known.where(F.col("quality") == q).orderBy("h", "doc_id").limit(SAMPLE_DOCUMENTS).toPandas() for q in (0, 1)
     ]
+    total = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    # Labels for which each sampled one stands.
+    stands_for = {q: total.get(q, 0) / max(1, len(part)) for q, part in enumerate(picked)}
     # At most twice SAMPLE_DOCUMENTS ids, so this side is safe to broadcast.
     rows = [(int(r.doc_id), int(r.quality), r.h % 4 == 0) for part in picked for r in part.itertuples()]
     chosen = docs.sparkSession.createDataFrame(rows, "doc_id bigint, quality int, later boolean")
@@ -118,7 +123,8 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
     seen = _with_difference(texts.where("later").select("quality", "text"), model).toPandas()
     if seen.quality.nunique() < 2:
         return QualityModel(*dictionaries, slope=50.0)
-    return QualityModel(*dictionaries, *_logistic_fit(seen.x.to_numpy(), seen.quality.to_numpy(float)))
+    weight = seen.quality.map(stands_for).to_numpy(float)
+    return QualityModel(*dictionaries, *_logistic_fit(seen.x.to_numpy(), seen.quality.to_numpy(float), weight))
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

@@ -146,6 +146,16 @@ def test_quality_of_held_out_texts(spark):
         quality.fit(docs, labels.where("quality = 1"))
 
 
+def test_scores_keep_the_class_shares_when_labels_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_DOCUMENTS", 50)
+    rng = random.Random(5)
+    docs = documents(spark, [" ".join(rng.choice("river stone house people talk soft".split()) for _ in range(60)) for _ in range(1200)])
+    # The texts tell nothing about the labels, so the mean score is the share of good labels.
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    scores = quality.score(docs, quality.fit(docs, labels))
+    assert abs(scores.agg(F.avg("score")).first()[0] - 0.9) < 0.06
+
+
 # -- near copies ---------------------------------------------------------------
 
 
