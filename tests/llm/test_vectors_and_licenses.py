@@ -89,6 +89,36 @@ def test_pages_state_or_inherit_licences(spark):
     ]
 
 
+def test_licence_texts_and_variants_are_told_apart(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy<br>of this software and associated
+        documentation files (the &quot;Software&quot;), to deal<br>in the Software without restriction, including without limitation
+        the rights<br>to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    third = """Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    gpl = """it under the terms of the GNU {}General Public License as published by the Free Software Foundation,
+        either version {} of the License, or (at your option) any later version."""
+    texts = {
+        mit: "MIT",
+        apache: "Apache-2.0",
+        bsd: "BSD-2-Clause",
+        f"{bsd} <p>{third}": "BSD-3-Clause",
+        gpl.format("", 2): "GPL-2.0",
+        gpl.format("Lesser ", 3): "LGPL-3.0",
+        "(c) 2024 Example Inc. Content licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "This text is available under the Creative Commons Attribution-ShareAlike 3.0 licence": "CC-BY-SA-3.0",
+        "Licensed under CC BY 9.0": None,
+        "mit " * 20: None,
+        "You need permission to copy the software of this public library, free of charge": None,
+    }
+    pages = [(i, f"https://h{i}.example.com/x", f"<p>{t}</p><p>Other words</p>") for i, t in enumerate(texts)]
+    rows = page_licenses(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert [r.license for r in sorted(rows, key=lambda r: r.page_id)] == list(texts.values())
+
+
 @pytest.mark.parametrize("size", [1, 63, 64, 500])
 def test_cover_tree_holds_every_point_within_its_radius(size):
     x = _vectors(600, 3)[:size].astype(float)
