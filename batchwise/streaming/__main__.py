@@ -1,14 +1,17 @@
-"""Run a per-batch location job as a program.
+"""Run a per-batch location job or the post generator as a program.
 
     python -m batchwise.streaming location-counts \\
         --source /landing/posts --output /tables/location_counts --checkpoint /checkpoints/location_counts
     python -m batchwise.streaming location-count-map --batch-log /tables/batch_log.parquet \\
         --source /landing/posts --output /tables/location_maps --checkpoint /checkpoints/location_maps
+    python -m batchwise.streaming generated-counts --tables /tables --n 100000 \\
+        --posts-output /tables/generated --output /tables/generated_counts --checkpoint /checkpoints/generated
 
-The job takes what has arrived under ``--source`` and stops (``--continuous``
+A location job takes what has arrived under ``--source`` and stops (``--continuous``
 keeps it running). Stopping and starting again with the same checkpoint
 resumes at the next unfinished micro-batch; each batch's rows are replaced,
-never added twice.
+never added twice. ``generated-counts`` generates posts from the tables under
+``--tables``, stores and counts them; without ``--n`` it runs until stopped.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from batchwise.session import recommended_conf
-from batchwise.sources.tables import BATCH_LOG_SCHEMA
+from batchwise.sources.tables import BATCH_LOG_SCHEMA, read_table
+from batchwise.streaming.generator import generated_counts_job
 from batchwise.streaming.jobs import location_count_map_job, location_counts_job
 
 
@@ -37,6 +41,12 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
         if name == "location-count-map":
             job.add_argument("--batch-log", required=True, help="the batch log table, which lists every batch")
+    job = sub.add_parser("generated-counts")
+    job.add_argument("--tables", required=True, help="folder of actors, interests, subjects and sentences")
+    job.add_argument("--posts-output", required=True, help="output table of the posts")
+    job.add_argument("--output", required=True, help="output table of the counts")
+    job.add_argument("--checkpoint", required=True, help="checkpoint folder of this job")
+    job.add_argument("--n", type=int, help="posts to generate (default: until stopped)")
     return parser
 
 
@@ -46,6 +56,11 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in recommended_conf().items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.job == "generated-counts":
+        tables = [read_table(spark, args.tables, t) for t in ("actors", "interests", "subjects", "sentences")]
+        result = generated_counts_job(spark, *tables, args.posts_output, args.output, args.checkpoint, n=args.n)
+        print(f"{args.job}: {result.count()} rows in {args.output}")
+        return 0
     options = dict(
         state=args.state,
         max_files_per_trigger=args.max_files_per_trigger,

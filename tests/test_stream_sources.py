@@ -67,3 +67,13 @@ def test_a_filter_runs_on_the_generator_stream(spark, tiny, scratch):
     stream = actor_filter(generated_posts(spark, *tables, rows_per_trigger=60), handle)
     rows = run_rows(spark, stream, f"{scratch}/out", f"{scratch}/ck", stream.schema)
     assert bag(rows.collect()) == bag(actor_filter(expected, handle).collect())
+
+
+def test_the_generator_starts_as_a_program(spark, tiny, scratch):
+    from batchwise.streaming.__main__ import main
+
+    posts, counts = os.path.join(scratch, "posts"), os.path.join(scratch, "counts")
+    options = ["--posts-output", posts, "--output", counts, "--checkpoint", os.path.join(scratch, "ck"), "--n", "250"]
+    assert main(["generated-counts", "--tables", tiny, *options]) == 0
+    assert spark.read.parquet(posts).count() == 250
+    assert spark.read.parquet(counts).groupBy().sum("count").first()[0] == 250
