@@ -40,20 +40,17 @@ def work_root(spark: SparkSession) -> str:
     a fresh folder is made and registered; on a cluster the setting is
     required, since a machine-local folder would not survive a lost executor.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder before running batchwise jobs"
-            )
-        root = tempfile.mkdtemp(prefix="batchwise-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            if not _is_local(spark):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running batchwise jobs")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="batchwise-"))
+        # The setting can't change in a running session, so the context remembers the folder.
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,24 +1,26 @@
 """The post generator as a micro-batch stream source.
 
-A ``rate-micro-batch`` source numbers rows 0, 1, 2, ... with a fixed number per
-micro-batch, independent of timing and parallelism. Each micro-batch turns its
-row numbers into posts with the same expressions as the bounded generator, so
-a stream of ``m`` micro-batches equals ``generate_posts(n = m * rows_per_batch)``.
+A stream of row numbers 0, 1, 2, ... becomes posts with the same expressions as
+the bounded generator. So the stream's posts equal ``generate_posts`` for the
+same number of posts and seed, at any parallelism and after any restart.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from batchwise.operators.sampling import DEFAULT_SEED
 from batchwise.plans.generation import GENERATE_POSTS_SQL, GeneratorTables, generate_from_keys
 from batchwise.session import fresh_path
+from batchwise.sources.numbered_rows import numbered_rows
 from batchwise.sources.tables import read_table
-from batchwise.streaming.runner import finish, overwrite_partitions, read_output
+from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches, start_files
+
+#: Posts of one micro-batch.
+ROWS_PER_TRIGGER = 25_000
 
 GENERATED_SCHEMA = T.StructType(
     [
@@ -41,33 +43,40 @@ GENERATED_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def row_number_stream(spark: SparkSession, rows_per_batch: int, partitions: int | None = None) -> DataFrame:
-    """Row numbers ``k`` from 0, ``rows_per_batch`` per micro-batch."""
-    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
-    if partitions:
-        reader = reader.option("numPartitions", int(partitions))
-    return reader.load().select(F.col("value").alias("k"))
-
-
 def generated_posts(
     spark: SparkSession,
     actors: DataFrame,
     interests: DataFrame,
     subjects: DataFrame,
     sentences: DataFrame,
-    rows_per_trigger: int = 5,
+    n: int | None = None,
+    rows_per_trigger: int = ROWS_PER_TRIGGER,
     batch_size: int = 5,
     seed: int = DEFAULT_SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Generated posts as a streaming DataFrame, for any pipeline to start from.
 
+    The stream makes ``rows_per_trigger`` posts per micro-batch and falls silent
+    after ``n`` posts (``None``: never). End a limited one with ``finish_all``.
     The tables that it picks from are cached and stay so for the session.
     """
     tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
-    ks = row_number_stream(spark, rows_per_trigger)
+    ks = numbered_rows(spark, rows_per_trigger, n, partitions)
     return generate_from_keys(ks, actors, interests, subjects, sentences, batch_size, seed, tables)
 
 
+def finish_all(query: StreamingQuery, n: int | None) -> None:
+    """Wait until a stream has made all its ``n`` posts; an endless one until it is stopped."""
+    try:
+        if n is None:
+            finish(query)
+        else:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def generated_posts_stream(
     spark: SparkSession,
     actors: DataFrame,
@@ -76,39 +85,16 @@ def generated_posts_stream(
     sentences: DataFrame,
     output: str,
     checkpoint: str,
-    micro_batches: int,
-    rows_per_batch: int = 5,
-    seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    n: int | None = 100_000,
+    **options,
 ) -> DataFrame:
-    """Generate ``micro_batches`` micro-batches of posts into ``output``.
+    """Append generated posts to ``output`` until there are ``n``, exactly once each.
 
-    Each micro-batch's posts are written under their own ``batch_id``
-    partitions (batch size equals ``rows_per_batch``), so a rerun replaces
-    them. Each call adds ``micro_batches`` micro-batches; calling again with
-    the same checkpoint continues with the next row numbers.
+    ``options`` are those of ``generated_posts``. Starting again from the same
+    checkpoint with a larger ``n`` adds the posts that are missing.
     """
-
-    tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
-
-    def process(batch_df: DataFrame, epoch_id: int) -> None:
-        posts = generate_from_keys(batch_df, actors, interests, subjects, sentences, rows_per_batch, seed, tables)
-        overwrite_partitions(posts, output)
-
-    # Under availableNow this source runs one micro-batch per start; each
-    # start resumes from the checkpoint with the next row numbers.
-    try:
-        for _ in range(int(micro_batches)):
-            query = (
-                row_number_stream(spark, rows_per_batch, partitions)
-                .writeStream.foreachBatch(process)
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start()
-            )
-            finish(query)
-    finally:
-        tables.release()
+    stream = generated_posts(spark, actors, interests, subjects, sentences, n, **options)
+    finish_all(start_files(stream, output, checkpoint, available_now=False), n)
     return read_output(spark, output, GENERATED_SCHEMA)
 
 
@@ -129,23 +115,24 @@ def generated_counts_job(
     """Generate posts as a stream, store them and count each batch's posts per location.
 
     The stream ends after ``n`` posts; with ``n=None`` it runs until stopped.
-    A micro-batch holds ``batches_per_trigger`` whole batches and replaces the
-    folder of its own posts and counts (``block``), so a micro-batch that runs
-    again after a stop changes nothing. Keep ``batch_size`` and
-    ``batches_per_trigger`` when restarting from a checkpoint.
+    Posts and counts are kept in blocks of ``batches_per_trigger`` whole batches.
+    A micro-batch replaces its block, so one that runs again changes nothing. If
+    an earlier run ended inside the block, its posts are made again first. Keep
+    ``batch_size`` and ``batches_per_trigger`` when restarting from a checkpoint.
     """
     rows = batch_size * batches_per_trigger
     tables = GeneratorTables(actors, interests, subjects, sentences, persist=True)
-    complete = threading.Event()
-
-    def process(batch_df: DataFrame, epoch_id: int) -> None:
-        if n is not None:
-            if epoch_id * rows >= n:
-                complete.set()
-                return
-            batch_df = batch_df.filter(F.col("k") < n)
-        posts = generate_from_keys(batch_df, actors, interests, subjects, sentences, batch_size, seed, tables)
-        posts = posts.withColumn("block", F.lit(epoch_id).cast("bigint")).persist()
+
+    def process(ks: DataFrame, epoch_id: int) -> None:
+        first = ks.agg(F.min("k")).first()[0]
+        if first is None:
+            return
+        block = first // rows
+        earlier = ks.sparkSession.range(block * rows, first).withColumnRenamed("id", "k")
+        posts = generate_from_keys(
+            ks.unionByName(earlier), actors, interests, subjects, sentences, batch_size, seed, tables
+        )
+        posts = posts.withColumn("block", F.lit(block).cast("bigint")).persist()
         try:
             overwrite_partitions(posts, posts_output, ["block"])
             counts = posts.groupBy("block", "batch_id", "location").agg(F.count(F.lit(1)).alias("count"))
@@ -153,19 +140,9 @@ def generated_counts_job(
         finally:
             posts.unpersist()
 
-    query = (
-        row_number_stream(spark, rows)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
     try:
-        while query.isActive and not complete.wait(0.2):
-            pass
-        if not complete.is_set():
-            finish(query)
+        finish_all(start_batches(numbered_rows(spark, rows, n), process, checkpoint, available_now=False), n)
     finally:
-        query.stop()
         tables.release()
     return read_output(spark, counts_output, GENERATED_COUNTS_SCHEMA)
 
@@ -183,7 +160,7 @@ FROM ({GENERATE_POSTS_SQL}) GROUP BY 1, 2
 """
 
 
-def generated_posts_stream_query(spark: SparkSession, folder: str, micro_batches: int = 5, rows_per_batch: int = 5) -> DataFrame:
+def generated_posts_stream_query(spark: SparkSession, folder: str, n: int = 100_000) -> DataFrame:
     tables = [read_table(spark, folder, t) for t in ("actors", "interests", "subjects", "sentences")]
     base = fresh_path(spark, "generated-stream")
-    return generated_posts_stream(spark, *tables, f"{base}/output", f"{base}/checkpoint", micro_batches, rows_per_batch)
+    return generated_posts_stream(spark, *tables, f"{base}/output", f"{base}/checkpoint", n)

@@ -72,7 +72,7 @@ def test_generator_stream_equals_bounded(spark, tiny, scratch):
     from batchwise.streaming.generator import generated_posts_stream
 
     tables = [read_table(spark, tiny, t) for t in ("actors", "interests", "subjects", "sentences")]
-    streamed = generated_posts_stream(spark, *tables, f"{scratch}/out", f"{scratch}/ck", micro_batches=4, rows_per_batch=5, partitions=3)
+    streamed = generated_posts_stream(spark, *tables, f"{scratch}/out", f"{scratch}/ck", 20, rows_per_trigger=5, partitions=3)
     bounded = generate_posts(spark, *tables, n=streamed.count(), batch_size=5)
     assert streamed.count() == 20
     assert bag(streamed.collect()) == bag(bounded.collect())
