@@ -29,6 +29,19 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session beside ``spark`` with the same settings but for ``settings``.
+
+    Streams that need a setting of their own start there, so that others that run
+    at the same time keep theirs.
+    """
+    own = spark.newSession()
+    changeable = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (changeable | settings).items():
+        own.conf.set(key, value)
+    return own
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

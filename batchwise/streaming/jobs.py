@@ -21,7 +21,7 @@ from batchwise.operators.counts import batch_group_count, count_map, empty_count
 from batchwise.operators.lookup import with_home_location
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
 from batchwise.plans.counts import running_from_counts, top_locations
-from batchwise.session import fresh_path
+from batchwise.session import fresh_path, session_with
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import (
@@ -550,30 +550,17 @@ def stream_uppercase_text_query(spark: SparkSession, folder: str) -> DataFrame:
     return run_rows(spark, stream, out, ck, stream.schema)
 
 
-def _with_readers(spark: SparkSession, readers: int):
-    """Ask the file source for at least ``readers`` input splits per micro-batch."""
-    return _conf(spark, "spark.sql.files.minPartitionNum", str(int(readers)))
-
-
-@contextlib.contextmanager
-def _conf(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def _with_readers(spark: SparkSession, readers: int) -> SparkSession:
+    """A session whose file source makes at least ``readers`` input splits per micro-batch."""
+    return session_with(spark, {"spark.sql.files.minPartitionNum": str(int(readers))})
 
 
 def parallel_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", readers: int = 5) -> DataFrame:
     """The one-actor filter in ``readers`` tasks, each of which filters the split it reads."""
     out, ck, _ = _paths(spark, "parallel_actor_filter", None, None, None)
-    with _with_readers(spark, readers):
-        stream = actor_filter(posts_stream(spark, _folder_source(folder)), handle).select("batch_id", "text", "actor")
-        return run_rows(spark, stream, out, ck, stream.schema)
+    stream = posts_stream(_with_readers(spark, readers), _folder_source(folder))
+    stream = actor_filter(stream, handle).select("batch_id", "text", "actor")
+    return run_rows(spark, stream, out, ck, stream.schema)
 
 
 def hash_partitioned_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", width: int = 5) -> DataFrame:
@@ -585,18 +572,16 @@ def hash_partitioned_actor_filter_query(spark: SparkSession, folder: str, handle
 
 def rebalanced_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", width: int = 5) -> DataFrame:
     out, ck, _ = _paths(spark, "rebalanced_actor_filter", None, None, None)
-    with _with_readers(spark, 1):
-        stream = tag_partition(rebalance(posts_stream(spark, _folder_source(folder)), width))
-        stream = actor_filter(stream, handle).select("batch_id", "text", "actor", "partition_id")
-        return run_rows(spark, stream, out, ck, stream.schema)
+    stream = tag_partition(rebalance(posts_stream(_with_readers(spark, 1), _folder_source(folder)), width))
+    stream = actor_filter(stream, handle).select("batch_id", "text", "actor", "partition_id")
+    return run_rows(spark, stream, out, ck, stream.schema)
 
 
 def two_source_partitioned_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", readers: int = 2, width: int = 5) -> DataFrame:
     out, ck, _ = _paths(spark, "two_source_partitioned_filter", None, None, None)
-    with _with_readers(spark, readers):
-        stream = partition_by_key(posts_stream(spark, _folder_source(folder)), width, "actor")
-        stream = tag_partition(actor_filter(stream, handle)).select("actor", "text", "batch_id", "partition_id")
-        return run_rows(spark, stream, out, ck, stream.schema)
+    stream = partition_by_key(posts_stream(_with_readers(spark, readers), _folder_source(folder)), width, "actor")
+    stream = tag_partition(actor_filter(stream, handle)).select("actor", "text", "batch_id", "partition_id")
+    return run_rows(spark, stream, out, ck, stream.schema)
 
 
 def lookup_location_stream_query(spark: SparkSession, folder: str) -> DataFrame:
