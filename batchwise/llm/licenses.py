@@ -99,6 +99,9 @@ NOTICES: dict[str, list[str]] = {
 #: Cosine from which a passage counts as a notice.
 LEAST_COSINE = 0.7
 
+#: Texts in which the frequency of terms is looked up.
+SAMPLE_TEXTS = 250
+
 _WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 #: Spellings that mean the same, in lower case, applied in this order.
 _SPELLINGS = [
@@ -112,6 +115,9 @@ _SPELLINGS = [
     (r"(?<![a-z])v(?=[0-9])|(?<=gpl)v(?=[0-9])", " "),
     (r"(?<=[0-9])\.0\b(?!\.[0-9])|\b(?:an?|the)\b", ""),
 ]
+#: Words of which one stands in every text that the spellings above change, "licence" and numbers aside.
+_OTHER_SPELLINGS = ["under", "cc", "noncommercial", "commercial", "noderivs", "noderivatives", "derivs", "derivatives", "sharealike", "alike"]
+_BETWEEN = "[^a-z0-9]+"
 #: Words that make another licence of one with otherwise the same name.
 _VARIANTS = ["nc", "nd", "sa", "lesser", "library", "affero"]
 #: Pages that speak for their whole directory.
@@ -173,6 +179,32 @@ def telling_terms(rows: Sequence[tuple[str, int, str, float]], least: float) ->
     return sorted(chosen)
 
 
+def search_terms(
+    rows: Sequence[tuple[str, int, str, float]], telling: Sequence[str], frequency: Mapping[str, int]
+) -> set[str]:
+    """Terms of which every text that states a notice holds one, rare ones in ``frequency`` where possible.
+
+    A passage must hold a telling term of its notice and also more than half of
+    all its terms, so one of any half of them. The rarer choice is taken.
+    """
+    notices: dict[int, list[str]] = {}
+    for _, i, word, _ in rows:
+        notices.setdefault(i, []).append(word)
+    often = lambda word: math.inf if word[0].isdigit() else frequency.get(word, 0)
+    found: set[str] = set()
+    for own in notices.values():
+        half = sorted(own, key=lambda w: (often(w), -len(w), w))[: len(own) - len(own) // 2]
+        choices = [set(half), set(telling) & set(own)]
+        found |= min(choices, key=lambda c: (sum(often(w) for w in c - found), len(c - found)))
+    return found
+
+
+def term_frequency(texts: DataFrame, terms: Sequence[str]) -> dict[str, int]:
+    """In how many of ``SAMPLE_TEXTS`` texts each term stands. It only decides where to look first."""
+    some = texts.select("text").limit(SAMPLE_TEXTS).select(F.explode(F.array_distinct(page_words(F.col("text")))).alias("term"))
+    return {r.term: r["count"] for r in some.where(F.col("term").isin(list(terms))).groupBy("term").count().collect()}
+
+
 def page_text(html: Column) -> Column:
     """The visible text of a page."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
@@ -204,9 +236,11 @@ def stated(texts: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, lea
     schema = "term string, license string, offset int, n int, terms array<struct<word: string, idf: double>>, size double, marks array<string>"
     known = F.broadcast(texts.sparkSession.createDataFrame(anchors, schema))
 
-    spelled = [pattern for pattern, plain in _SPELLINGS if plain.strip()]
-    pattern = r"\b(?:" + "|".join(map(re.escape, telling)) + r")\b|" + "|".join(spelled)
-    near = texts.where(F.lower("text").rlike(pattern))
+    # A set of words is looked up much faster than a pattern of as many choices.
+    search = search_terms(rows, telling, term_frequency(texts, list(idf)))
+    search = {part for term in search for part in re.split(_BETWEEN, term)}.union(_OTHER_SPELLINGS)
+    plain = F.lower("text")
+    near = texts.where(F.contains(plain, F.lit("licence")) | F.arrays_overlap(F.split(plain, _BETWEEN), F.lit(sorted(search))))
     # Empty words in front let every passage start inside the array.
     words = near.select("id", F.concat(F.array_repeat(F.lit(""), longest), page_words(F.col("text"))).alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("term"), i.alias("at"))), lambda s: s.term.isin(telling))
@@ -239,7 +273,9 @@ def page_licenses(pages: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     """
     path = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
     placed = pages.select("page_id", path.alias("path"))
-    texts = pages.select(F.col("page_id").alias("id"), page_text(F.col("html")).alias("text"))
+    # Exploded from an array of one, a text is taken out of its page only once,
+    # although it is searched before it is used.
+    texts = pages.select(F.col("page_id").alias("id"), F.explode(F.array(page_text(F.col("html")))).alias("text"))
     own = stated(texts, notices).withColumnRenamed("id", "page_id")
     # Read three times below, so the pages' texts are looked at only once.
     known = staged(placed.join(own, "page_id", "left"), "stated-licenses")

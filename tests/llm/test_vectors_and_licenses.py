@@ -3,7 +3,7 @@ import pytest
 
 from batchwise.llm import near_vectors, top_matches
 from batchwise.llm.components import connected_components
-from batchwise.llm.licenses import page_licenses, telling_terms, weights
+from batchwise.llm.licenses import NOTICES, page_licenses, search_terms, telling_terms, weights
 
 VECTORS = "vec_id bigint, embedding array<float>"
 ODD = [None, [0.0] * 16, [float("nan")] + [1.0] * 15, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
@@ -64,6 +64,19 @@ def test_lines_without_telling_terms_stay_below_the_least_cosine():
         assert sum(v * v for _, i, w, v in rows if i == notice and w not in terms) < 0.7**2
 
 
+def test_every_passage_near_a_notice_holds_a_search_term():
+    rows, _, _ = weights(NOTICES)
+    telling = telling_terms(rows, 0.7)
+    found = search_terms(rows, telling, {"license": 50, "under": 90, "mit": 70})
+    assert "mit" not in found and not any(word[0].isdigit() for word in found)
+    notices = {}
+    for _, i, word, value in rows:
+        notices.setdefault(i, {})[word] = value
+    for own in notices.values():
+        left = [w for w in own if w not in found]
+        assert 2 * len(left) <= len(own) or sum(own[w] ** 2 for w in left) < 0.7**2
+
+
 def test_pages_state_or_inherit_licences(spark):
     pages = [
         (1, "https://h.example.com/a/", "<p>Released under the MIT License.</p>"),
