@@ -76,8 +76,7 @@ def weight_intervals(items: DataFrame, order: str, weight: str, buckets: int | N
     last item also takes anything above its end.
     """
     stats = items.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("total"),
-        F.min(order).alias("lo"), F.max(order).alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("total"), F.max(order).alias("hi")
     ).first()
     n_items, total, last_key = stats["n"], stats["total"], stats["hi"]
     if buckets is None:
@@ -86,7 +85,7 @@ def weight_intervals(items: DataFrame, order: str, weight: str, buckets: int | N
         raise ValueError("weighted pick needs at least one item with positive weight")
     ranked = running_total(
         items,
-        [value_blocks(items, order, stats=(stats["lo"], stats["hi"], n_items))],
+        [value_blocks(items, order, rows=n_items)],
         [F.col(order)],
         F.col(weight),
         col="_hi_raw",

@@ -9,11 +9,25 @@ globally.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwise.session import checkpointed
+
+def _offsets(sums: DataFrame, outer: Sequence[str], block_names: Sequence[str]) -> DataFrame:
+    """For each block, ``_off``: the sums ``_s`` of all blocks before it."""
+    before = Window.partitionBy(*outer).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+    if outer:
+        totals = sums.groupBy(*outer).agg(F.sum("_s").alias("_tot"))
+        outer_before = Window.orderBy(*outer).rowsBetween(Window.unboundedPreceding, -1)
+        outer_off = F.coalesce(F.sum("_tot").over(outer_before), F.lit(0))
+        totals = totals.withColumn("_outer_off", outer_off).select(*outer, "_outer_off")
+        offsets = offsets.join(totals, list(outer)).withColumn("_off", F.col("_off") + F.col("_outer_off"))
+    return offsets.select(*outer, *block_names, "_off")
 
 
 def running_total(
@@ -48,20 +62,7 @@ def running_total(
 
     # A block's sum is its last running value, the same additions as above.
     sums = tagged.groupBy(*keys).agg(F.max_by("_r", F.struct(*order)).alias("_s"))
-    before = Window.partitionBy(*outer).orderBy(*block_names).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-    if outer:
-        totals = sums.groupBy(*outer).agg(F.sum("_s").alias("_tot"))
-        outer_before = Window.orderBy(*outer).rowsBetween(Window.unboundedPreceding, -1)
-        totals = totals.withColumn(
-            "_outer_off", F.coalesce(F.sum("_tot").over(outer_before), F.lit(0))
-        ).select(*outer, "_outer_off")
-        offsets = offsets.join(totals, list(outer)).withColumn(
-            "_off", F.col("_off") + F.col("_outer_off")
-        )
-    offsets = offsets.select(*keys, "_off")
+    offsets = _offsets(sums, outer, block_names)
 
     # The offsets are one row per block. Adaptive execution measures them when
     # the aggregate finishes and broadcasts them if they are under its
@@ -80,24 +81,40 @@ def positions(
     order: Sequence[Column],
     outer: Sequence[str] = (),
     col: str = "position",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Append ``col``: the dense 0-based position of each row in the order."""
-    numbered = running_total(
-        df, blocks, order, F.lit(1).cast("bigint"), outer, "_upto", before_col=col
-    )
-    return numbered.drop("_upto").withColumn(col, F.col(col).cast("bigint"))
+    """Append ``col``: the dense 0-based position of each row in the order.
 
-
-def value_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, stats=None) -> Column:
-    """A block expression for a numeric ``key``: equal-width ranges of its values.
-
-    The width is chosen from the key's range and the row count (one small
-    aggregate, or ``stats = (min, max, rows)`` when the caller has them), so
-    blocks hold about ``rows_per_block`` rows when keys are spread evenly.
+    ``keys`` may hold the same rows with only the columns that ``blocks`` and
+    ``outer`` need. Blocks are then counted from it first, so the wide rows are
+    read and sorted once.
+    """
+    if keys is None:
+        numbered = running_total(df, blocks, order, F.lit(1).cast("bigint"), outer, "_upto", before_col=col)
+        return numbered.drop("_upto").withColumn(col, F.col(col).cast("bigint"))
+    named = {f"_blk{i}": expr for i, expr in enumerate(blocks)}
+    counts = keys.withColumns(named).groupBy(*outer, *named).agg(F.count(F.lit(1)).alias("_s"))
+    offsets = _offsets(checkpointed(counts), outer, list(named))
+    within = Window.partitionBy(*outer, *named).orderBy(*order)
+    numbered = df.withColumns(named).withColumn("_n", F.row_number().over(within)).join(offsets, [*outer, *named])
+    return numbered.withColumn(col, (F.col("_off") + F.col("_n") - 1).cast("bigint")).drop(*named, "_n", "_off")
+
+
+def value_blocks(df: DataFrame, key: str, rows_per_block: int = 1_000_000, rows: int | None = None) -> Column:
+    """A block expression for a numeric ``key``: ranges that hold about ``rows_per_block`` rows each.
+
+    The borders are quantiles, taken from a mergeable sketch of all keys, so keys
+    that crowd into one range are still spread over many blocks. ``rows`` is the
+    row count if the caller has it.
     """
-    lo, hi, n = stats if stats is not None else df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if lo is None:
+    blocks = -(-(df.count() if rows is None else int(rows)) // rows_per_block)
+    if blocks <= 1:
         return F.lit(0)
-    blocks = max(1, -(-int(n) // rows_per_block))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // blocks))
-    return F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+    shares = [i / blocks for i in range(1, blocks)]
+    borders = sorted(set(df.agg(F.percentile_approx(key, shares, 20 * blocks)).first()[0] or []))
+    # Two short searches instead of one through all borders.
+    size = max(1, math.isqrt(len(borders)))
+    groups = [borders[i : i + size] for i in range(0, len(borders), size)]
+    below = lambda values: F.size(F.filter(values, lambda border: border < F.col(key)))
+    group = F.greatest(below(F.lit([g[0] for g in groups])), F.lit(1))
+    return (group - 1) * F.lit(size) + below(F.element_at(F.lit(groups), group))

@@ -28,6 +28,7 @@ from batchwise.operators.sampling import (
 )
 from batchwise.operators.sequence import positions, value_blocks
 from batchwise.plans.sql import DISTINCT_POSTS_CTE
+from batchwise.session import checkpointed
 from batchwise.sources.tables import read_table
 
 # Time of the first generated post, 2026-03-02 00:00:00 UTC, in seconds since
@@ -190,7 +191,8 @@ def considered_posts(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -
 def fit_post_generator(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -> DataFrame:
     """Add-one smoothed activity and per-actor interest estimates."""
     seen = considered_posts(posts, actors, subjects)
-    pair_counts = seen.groupBy("actor_id", "subject_id").agg(F.count(F.lit(1)).alias("n_as"))
+    # One row per actor and subject, which three steps below read.
+    pair_counts = checkpointed(seen.groupBy("actor_id", "subject_id").agg(F.count(F.lit(1)).alias("n_as")))
     actor_counts = pair_counts.groupBy("actor_id").agg(F.sum("n_as").alias("n_a"))
     total = actor_counts.agg(F.sum("n_a")).first()[0] or 0
     a_count = actors.count()
@@ -230,20 +232,19 @@ def rebatch(posts: DataFrame, n: int = 100, id_block: int = 65_536) -> DataFrame
 
     Positions come from block offsets: blocks are runs of ids of one chunk,
     offsets are summed per batch and then over the batches, so no window
-    spans the whole table.
+    spans the whole table. They are counted from the posts' keys alone.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    p = distinct_posts(posts, ["batch_id", "text", "actor", "location", "date"]).withColumn(
-        "_idn", F.col("id").try_cast("bigint")
-    )
+    number = F.col("id").try_cast("bigint")
     numbered = positions(
-        p,
+        distinct_posts(posts, ["batch_id", "text", "actor", "location", "date"]).withColumn("_idn", number),
         # Ids that are no 64-bit integers come last, in a block of their own.
         [F.col("source_task"), F.coalesce(F.floor(F.col("_idn") / F.lit(id_block)), F.lit(2**62))],
         [F.col("_idn"), F.col("id")],
         outer=["batch_id"],
         col="_pos",
+        keys=distinct_posts(posts, ["batch_id"]).withColumn("_idn", number),
     )
     return numbered.select(
         F.floor(F.col("_pos") / F.lit(n)).cast("bigint").alias("new_batch_id"),

@@ -17,6 +17,9 @@ from batchwise.operators.posts import distinct_posts
 from batchwise.plans.sql import DISTINCT_POSTS_CTE, POST_TAGS_CTE
 from batchwise.sources.tables import read_table
 
+#: Counters of the summary from which frequent hashtags are read.
+COUNTERS = 50_000
+
 
 def post_tags(posts: DataFrame, columns: list[str] = ("batch_id",)) -> DataFrame:
     """One row per post and distinct hashtag, with the requested columns."""
@@ -59,19 +62,25 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     return pairs.groupBy("batch_id", "hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def heavy_hitters(posts: DataFrame, support: float = 0.01) -> DataFrame:
-    """Tags carried by at least ``support`` of all posts, with their counts.
+def heavy_hitters(posts: DataFrame, support: float = 0.01, counters: int = COUNTERS) -> DataFrame:
+    """Tags carried by at least ``support`` of all posts, with estimated counts.
 
-    Counting is exact: a hash aggregate keeps one partial count per tag and
-    task and spills beyond memory, so memory stays bounded by the number of
-    distinct tags a task meets. Every tag at or above the threshold is
-    reported and none below it.
+    One pass counts the posts and feeds a summary with a fixed number of
+    ``counters`` per task, whatever the number of tags; tasks' summaries are
+    merged. An estimate is never too low, and too high by at most 3.5 times all uses
+    of tags, divided by ``counters``. By default that is within 5 % for a support of
+    1 % while posts carry up to seven tags on average. With fewer different tags than
+    counters, counts are exact.
     """
-    threshold = float(support) * distinct_posts(posts, []).count()
-    counts = post_tags(posts, []).groupBy("hashtag").agg(
-        F.count(F.lit(1)).alias("c")
+    if not 0 < support <= 1:
+        raise ValueError("support must be above 0 and at most 1")
+    tags = distinct_posts(posts, [hashtags("text").alias("hashtags")]).select(F.posexplode_outer("hashtags").alias("at", "hashtag"))
+    summary = tags.agg(
+        F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("posts"),
+        F.expr(f"approx_top_k(hashtag, {int(counters)}, {int(counters)})").alias("top"),
     )
-    return counts.filter(F.col("c") >= F.lit(threshold)).select(
+    found = summary.select("posts", F.inline("top").alias("hashtag", "c"))
+    return found.where(F.col("hashtag").isNotNull() & (F.col("c") >= F.lit(float(support)) * F.col("posts"))).select(
         "hashtag", F.col("c").cast("double").alias("est_posts")
     )
 

@@ -17,7 +17,7 @@ from batchwise.operators.posts import POST_KEY, distinct_posts
 from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
-from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches
+from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches, try_read_output
 from batchwise.streaming.state import append_partitions, touched_batches
 
 QUARANTINE_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reason", T.StringType())])
@@ -84,9 +84,12 @@ def ingest(
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
         new = distinct_posts(batch_df)
+        touched = touched_batches(batch_df)
         for table in (clean, quarantine):
-            stored = read_output(batch_df.sparkSession, table, POSTS_SCHEMA)
-            new = new.join(stored.select("batch_id", *POST_KEY), ["batch_id", *POST_KEY], "left_anti")
+            # Only the folders of batches that have new rows are read.
+            stored = try_read_output(batch_df.sparkSession, table, POSTS_SCHEMA, ("batch_id", touched)) if touched else None
+            if stored is not None:
+                new = new.join(stored.select("batch_id", *POST_KEY), ["batch_id", *POST_KEY], "left_anti")
         checked = validate(new.select(*POSTS_SCHEMA.fieldNames()), actors).persist()
         try:
             # Both parts are computed from the tables as they were before.

@@ -12,7 +12,7 @@ from batchwise.operators.counts import count_map, top_n_of_map, top_n_rows
 from batchwise.operators.lookup import with_each, with_home_location
 from batchwise.operators.posts import distinct_posts
 from batchwise.operators.sampling import pick_from_vector
-from batchwise.operators.sequence import positions, running_total
+from batchwise.operators.sequence import positions, running_total, value_blocks
 from batchwise.plans.counts import location_counts, location_map
 from batchwise.streaming.jobs import actor_filter
 
@@ -110,6 +110,24 @@ def test_seeded_uniform_known_value(spark):
     assert df.first().u == pytest.approx(0.5586351536912844, abs=1e-15)
 
 
+def test_blocks_stay_even_where_keys_crowd(spark):
+    # Nine tenths of the keys lie in a thousandth of the range.
+    crowded = spark.range(9000).select((F.col("id") + 5_000_000).alias("id"))
+    df = crowded.unionByName(spark.range(0, 10_000_000, 10_000)).distinct()
+    block = value_blocks(df, "id", rows_per_block=500)
+    sizes = [r["count"] for r in df.groupBy(block.alias("block")).count().collect()]
+    assert len(sizes) >= 18 and max(sizes) <= 750
+    found = positions(df, [block], [F.col("id")], col="pos").orderBy("id").collect()
+    assert [r.pos for r in found] == list(range(df.count())) and found == sorted(found)
+
+
+def test_positions_from_keys_counted_first(spark):
+    df = spark.range(1000).select((F.col("id") % 7).alias("part"), "id", F.lit("wide").alias("text"))
+    wide = df.repartition(5)
+    found = positions(wide, [F.floor(F.col("id") / 100)], [F.col("id")], ["part"], "pos", keys=df.select("part", "id"))
+    assert [r.pos for r in found.orderBy("part", "id").collect()] == list(range(1000))
+
+
 def test_positions_are_dense_across_blocks(spark):
     df = spark.range(0, 1000, 3).withColumn("g", (F.col("id") % 7))
     got = positions(df, [F.floor(F.col("id") / 100)], [F.col("id")], col="pos").orderBy("id").collect()

@@ -53,6 +53,10 @@ CASES = [
     (jobs.hashtag_counts_per_batch_query, hashtags.HASHTAG_COUNTS_SQL),
     (jobs.cumulative_location_counts_query, counts.CUMULATIVE_LOCATION_COUNTS_SQL),
     (jobs.hourly_activity_query, jobs.HOURLY_ACTIVITY_SQL),
+    (jobs.stream_all_posts_query, jobs.ALL_POSTS_SQL),
+    (jobs.stream_uppercase_text_query, jobs.UPPERCASE_TEXT_SQL),
+    (jobs.lookup_location_stream_query, actors.LOOKUP_LOCATION_SQL),
+    (jobs.parallel_actor_filter_query, jobs.ACTOR_POSTS_SQL),
     (sessions.actor_sessions_query, sessions.ACTOR_SESSIONS_SQL),
     (conform.conform_posts_query, conform.CONFORM_POSTS_SQL),
     (hashtags.hashtag_co_occurrence_query, hashtags.HASHTAG_PAIRS_SQL),

@@ -4,6 +4,7 @@ filters and projections reaching the scan."""
 from pyspark.sql import functions as F
 
 from batchwise.plans.counts import actor_counts, location_counts
+from batchwise.plans.generation import rebatch
 from batchwise.plans.hashtags import hashtag_counts
 from batchwise.sources.tables import read_table
 
@@ -26,3 +27,8 @@ def test_filter_and_projection_reach_the_scan(spark, tiny):
     text = plan(df)
     assert "PushedFilters: [IsNotNull(actor), EqualTo(actor,vorlak_quen)]" in text
     assert "ReadSchema: struct<batch_id:bigint,text:string,actor:string>" in text
+
+
+def test_rebatching_reads_the_texts_once(spark, tiny):
+    text = plan(rebatch(read_table(spark, tiny, "posts")))
+    assert text.count("FileScan parquet") == 1
