@@ -234,6 +234,16 @@ def near_copy_groups_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float | Fraction = Fraction(4, 5)) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, with all their columns."""
-    first = near_copy_groups(docs, words, similarity).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows of ``docs`` that are the first of their group, with all their columns.
+
+    Of rows that repeat an id, one is kept. Rows without an id are all kept.
+    """
+    known = docs.where("doc_id is not null")
+    first = near_copy_groups(known, words, similarity).where("doc_id = component_id").select("doc_id")
+    kept = known.join(first, "doc_id", "left_semi")
+    # Only ids are compared to find repeated ones, and only their rows are shuffled.
+    repeated = staged(known.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
+    return kept.union(docs.where("doc_id is null"))

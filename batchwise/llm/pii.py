@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +24,30 @@ from batchwise.llm.shared import read, text_slices
 
 #: Documents whose text serves as the surroundings of training spans, at most.
 SAMPLE_DOCUMENTS = 1_000
-EXAMPLES = 4_000
+EXAMPLES = 8_000
 EXAMPLE_CHARS = 96
 
-_MAILBOX = re.compile(r"[^\s@]+(@| at | \(at\) )\S+( dot |\.)\S+", re.I)
+# An address as people spell it out: a name, "at", and parts of a host joined by "dot".
+_MAILBOX = re.compile(r"[\w.%+-]+ ?(?:@| at |\(at\)|\[at\]) ?[\w-]+(?:(?: dot | ?\(dot\) ?| ?\[dot\] ?|\.)[\w-]+)+", re.I)
 
+#: A number with the signs that people put into it.
+_NUMBER = re.compile(r"(?:\+|\()?[0-9](?:[ ().+-]{0,2}[0-9])+")
+#: Characters around a tagger's span in which its edges are looked for.
+NEARBY = 48
 
-def invented_span(kind: str, rng: random.Random) -> str:
-    """Made-up personal data of one kind, now and then in a form patterns miss."""
+
+def invented_span(kind: str, rng: random.Random, words: Sequence[str] = ()) -> str:
+    """Made-up personal data of one kind, now and then in a form patterns miss.
+
+    Half the names in addresses are taken from ``words``, if there are any.
+    """
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
-    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9)))
+    letters = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9)))
+    word = lambda: rng.choice(words) if words and rng.random() < 0.5 else letters()
     if kind == "email":
-        at, dot = rng.choice([("@", "."), ("@", "."), (" at ", " dot "), (" (at) ", ".")])
-        name = word() + rng.choice(["", "." + word(), "." + digits(2), "_" + word()])
+        # Patterns find the usual form, so most are spelled out.
+        at, dot = rng.choice([("@", "."), *[(" at ", " dot ")] * 4, (" (at) ", " dot "), (" (at) ", ".")])
+        name = word() + rng.choice(["", "", "", "." + word(), "." + digits(2), "_" + word()])
         return name + at + dot.join([word() for _ in range(rng.randint(1, 2))] + [rng.choice(["com", "org", "net", "de"])])
     if kind == "ip":
         return ".".join(str(rng.randint(0, 255)) for _ in range(4))
@@ -57,13 +68,14 @@ def labelled_examples(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.n
     rng = random.Random(seed)
     x, y = np.zeros((2, EXAMPLES, EXAMPLE_CHARS), np.uint8)
     near = [(t, s) for t in texts for _, s, _ in pattern_spans(t)]
+    words = sorted({w for t in texts for w in re.findall(r"\b[a-z]{2,12}\b", t)})
     for i in range(EXAMPLES):
         text, at = (rng.choice(near) if i % 4 == 1 and near else (rng.choice(texts), None)) if texts else ("", 0)
         a = max(0, (rng.randrange(len(text) + 1) if at is None else at) - rng.randrange(EXAMPLE_CHARS))
         piece, spans = text[a : a + EXAMPLE_CHARS], []
         if i % 2 == 0:
-            kind, gap = rng.choice(KINDS), piece.rfind(" ", 0, rng.randrange(EXAMPLE_CHARS)) + 1
-            new = invented_span(kind, rng)
+            kind, gap = rng.choice([*KINDS, "email"]), piece.rfind(" ", 0, rng.randrange(EXAMPLE_CHARS)) + 1
+            new = invented_span(kind, rng, words)
             piece = piece[:gap] + new + rng.choice([" ", " ", ". ", ", ", "\n", ""]) + piece[gap:]
             spans = [(kind, gap, gap + len(new))]
         # Patterns look at more text than the piece, so a span cut at its end keeps its label.
@@ -94,11 +106,19 @@ def train(docs: DataFrame, seed: int = 0) -> Tagger:
     return fit(*labelled_examples(texts, seed), seed=seed)
 
 
-def _plausible(kind: str, text: str) -> bool:
-    """The exact check that a tagger's span must pass."""
-    if kind == "email":
-        return bool(_MAILBOX.fullmatch(text))
-    return re.fullmatch(r"[0-9 ().+-]+", text) is not None and CHECKS[kind](text) and (kind != "ip" or text.count(".") == 3)
+def completed(text: str, span: Span) -> Span | None:
+    """What the tagger meant by ``span``, if it passes the exact check of its kind.
+
+    The tagger may miss an edge by a few characters or a word, so the whole
+    address or number that its span touches is looked for nearby.
+    """
+    kind, start, end = span
+    shape = _MAILBOX if kind == "email" else _NUMBER
+    for found in shape.finditer(text, max(0, start - NEARBY), min(len(text), end + NEARBY)):
+        if found.start() < end and found.end() > start:
+            exact = kind == "email" or CHECKS[kind](found[0]) and (kind != "ip" or found[0].count(".") == 3)
+            return (kind, found.start(), found.end()) if exact else None
+    return None
 
 
 def tagged_spans(text: str, tags: np.ndarray) -> list[Span]:
@@ -120,8 +140,8 @@ def all_spans(texts: list[str], reader: Reader) -> Iterator[tuple[list[Span], li
     order = {k: i for i, k in enumerate(KINDS)}
     for text, tags in zip(texts, reader.tags(texts)):
         base = pattern_spans(text)
-        free = [s for s in tagged_spans(text, tags) if all(s[2] <= a or s[1] >= b for _, a, b in base)] if tags.any() else []
-        added = [s for s in free if _plausible(s[0], text[s[1] : s[2]])]
+        found = {s for t in tagged_spans(text, tags) if (s := completed(text, t))} if tags.any() else ()
+        added = [s for s in found if all(s[2] <= a or s[1] >= b for _, a, b in base)]
         yield base, sorted(base + added, key=lambda s: (order[s[0]], s[1])) if added else base
 
 

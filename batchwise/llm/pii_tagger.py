@@ -15,8 +15,8 @@ import numpy as np
 from batchwise.llm.pii_patterns import KINDS
 
 HIDDEN, EMBEDDED, TAGS = 8, 4, len(KINDS) + 1
-#: Windows of this many characters start every ``STEP`` characters; of the
-#: characters that two windows share, each takes the nearer half.
+#: Windows of this many characters start every ``STEP`` characters. Characters
+#: that two windows share get the mean of their scores.
 WINDOW, STEP = 256, 224
 _BLOCKED = -1e4
 
@@ -26,13 +26,14 @@ def _classes() -> np.ndarray:
 
     0 stands for the space around a text, 1 to 4 for lower-case letters,
     capitals, digits and letters beyond ASCII; every other character below 128
-    has a class of its own.
+    has a class of its own. So have the letters of "at" and "dot", with which
+    addresses are spelled out.
     """
     table = np.zeros(129, np.uint8)
     others = iter(range(5, 200))
     for code in range(128):
         c = chr(code)
-        table[code] = 1 if c.islower() else 2 if c.isupper() else 3 if c.isdigit() else next(others)
+        table[code] = next(others) if c in "atdo" else 1 if c.islower() else 2 if c.isupper() else 3 if c.isdigit() else next(others)
     table[128] = 4
     return table
 
@@ -278,13 +279,8 @@ class Reader:
             now = np.where(now == 0, closed[t], np.where(opened[t, now - 1, columns], 0, now))
         return tags
 
-    def tags(self, texts: list[str], windows: int = 2048) -> list[np.ndarray]:
-        """The tag of every character of each text.
-
-        Texts are cut into overlapping windows, which are decoded one by one.
-        A character takes its tag from the window that shows it with more
-        text around, so spans continue across the seams.
-        """
+    def _score_texts(self, texts: list[str], windows: int) -> np.ndarray:
+        """Tag scores (TAGS x characters) of all texts end to end, merged from overlapping windows."""
         lengths = [len(t) for t in texts]
         counts = [max(1, -(-(n - (WINDOW - STEP)) // STEP)) if n else 0 for n in lengths]
         x = np.zeros((sum(counts), WINDOW), np.uint8)
@@ -295,17 +291,53 @@ class Reader:
                 padded[:n] = classes_of(text)
                 x[row : row + k] = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP]
                 row += k
-        found = np.empty((len(x), WINDOW), np.uint8)
-        parts = max(1, -(-len(x) // windows))
-        for rows in np.array_split(np.arange(len(x)), parts):
+        found = np.empty((TAGS, len(x), WINDOW), np.float32)
+        for rows in np.array_split(np.arange(len(x)), max(1, -(-len(x) // windows))):
             if len(rows):
-                found[rows] = self._best(self._scores(np.ascontiguousarray(x[rows].T))).T
-        out, row, half = [], 0, (WINDOW - STEP) // 2
+                found[:, rows] = self._scores(np.ascontiguousarray(x[rows].T)).transpose(1, 2, 0)
+        merged, at, row, shared = np.empty((TAGS, sum(lengths)), np.float32), 0, 0, WINDOW - STEP
         for n, k in zip(lengths, counts):
-            part = found[row : row + k]
-            row += k
-            if k > 1:
-                inner = part[1:-1, half : half + STEP].ravel()
-                part = np.concatenate([part[0, : half + STEP], inner, part[-1, half:]])
-            out.append(part.ravel()[:n])
-        return out
+            part = found[:, row : row + k]
+            part[:, 1:, :shared] = 0.5 * (part[:, 1:, :shared] + part[:, :-1, STEP:])
+            whole = np.concatenate([part[:, :, :STEP].reshape(TAGS, -1), part[:, -1:, STEP:].reshape(TAGS, -1)], 1)
+            merged[:, at : at + n] = whole[:, :n]
+            at, row = at + n, row + k
+        return merged
+
+    def tags(self, texts: list[str], windows: int = 2048) -> list[np.ndarray]:
+        """The tag of every character of each text: the best sequence for the whole text.
+
+        Where the best gains that a span could make add up to nothing, the best
+        sequence has no span across. Texts are cut there, and only stretches in
+        which a span can pay are searched, so spans never end at a window's edge.
+        Texts begin and end outside a span.
+        """
+        bounds = np.cumsum([0, *map(len, texts)])
+        scores, tags = self._score_texts(texts, windows), np.zeros(bounds[-1], np.uint8)
+        m = self._moves
+        stay, none = np.diag(m)[1:], m[0, 0]
+        edges = (m[0, 1:] + m[1:, 0] - stay - none).max()  # what entering and leaving a span adds, at best
+        gains = (scores[1:] + (stay - none)[:, None]).max(0) - scores[0]
+        stretches = []
+        for a, b in zip(bounds, bounds[1:]):
+            total = np.concatenate([[0.0], np.cumsum(gains[a:b], dtype=float)])
+            lowest = np.minimum.accumulate(total)
+            # A stretch begins at each new low of the sum and ends at the next one.
+            starts = np.flatnonzero(total[:-1] <= lowest[:-1])
+            if len(starts):
+                most = np.maximum.reduceat(total[1:], starts) - total[starts]
+                ends = np.append(starts[1:], b - a)
+                pays = most + edges > 0
+                stretches += zip((starts[pays] + a).tolist(), (ends[pays] + a).tolist())
+        stretches.sort(key=lambda s: s[1] - s[0])
+        for i in range(0, len(stretches), 256):
+            some = stretches[i : i + 256]
+            # Around each are characters that can only be outside a span.
+            block = np.full((some[-1][1] - some[-1][0] + 2, TAGS, len(some)), _BLOCKED, np.float32)
+            block[:, 0] = 0
+            for j, (a, b) in enumerate(some):
+                block[1 : b - a + 1, :, j] = scores[:, a:b].T
+            best = self._best(block)
+            for j, (a, b) in enumerate(some):
+                tags[a:b] = best[1 : b - a + 1, j]
+        return [tags[a:b] for a, b in zip(bounds, bounds[1:])]

@@ -41,6 +41,8 @@ class QualityModel:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=LEVEL)
     known = zstandard.ZstdCompressionDict(dictionary)
     known.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False)
@@ -94,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
     is enough whatever the size of the corpus; three quarters of it train the
     dictionaries and the rest fit the curve. There each class weighs as much as
     it does among all labels, so scores don't shift with the size of the corpus.
-    Labels without a document or with a null are ignored. Raises ``ValueError`` if a class has no text to learn from.
+    Labels without a document or with a null are ignored. If a class has no text
+    to learn from, the model can't tell texts apart and scores all of them 0.5.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality", order.alias("h"))
@@ -117,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
     for q in (1, 0):
         sample = pieces.where(F.col("quality") == q).orderBy("h", "doc_id", "i").limit(SAMPLE_PIECES).collect()
         if not sample:
-            raise ValueError(f"no text is labelled quality {q}")
+            return QualityModel(b"", b"", slope=0.0)
         dictionaries.append(_dictionary([r.piece.encode() for r in sample]))
     model = QualityModel(*dictionaries)
     seen = _with_difference(texts.where("later").select("quality", "text"), model).toPandas()

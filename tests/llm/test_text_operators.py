@@ -112,6 +112,38 @@ def test_tagger_finds_held_out_spans(tagger, prose):
     assert (found == y[:500])[y[:500] == 0].mean() > 0.97
 
 
+def test_tagger_finds_spelled_out_addresses_anywhere_in_a_text(tagger, prose):
+    """Made-up addresses and phone numbers that no pattern knows, many of them across windows."""
+    rng = random.Random(8)
+    words = sorted({w for t in prose[1::2] for w in re.findall(r"\b[a-z]{3,9}\b", t)})
+    texts, expected = [], []
+    for i in range(400):
+        name, host = rng.choice(words), rng.choice(words)
+        new = f"{name} at {host} dot {rng.choice(words)} dot org" if i % 2 else f"({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)}"
+        # Windows overlap around every STEP-th character.
+        before = " ".join(rng.choices(words, k=200))[: pii_tagger.STEP * rng.randint(1, 3) + rng.randint(-25, 25)]
+        before = before.rsplit(" ", 1)[0] + " "
+        texts.append(f"{before}{new} {' '.join(rng.choices(words, k=60))}")
+        expected.append((len(before), len(before) + len(new)))
+    spans = [{s[1:] for s in found} for _, found in pii.all_spans(texts, pii_tagger.Reader(tagger))]
+    for kind in (0, 1):
+        assert sum(e in s for e, s in zip(expected[kind::2], spans[kind::2])) >= 180
+
+
+def test_tags_are_the_best_sequence_for_each_whole_text(tagger, prose):
+    reader = pii_tagger.Reader(tagger)
+    m = reader._moves
+    texts = [t[:900] for t in prose[:25]] + ["", "x", "call (201) 555-0123 or ann at web dot org " * 9]
+    scores, at = reader._score_texts(texts, 2048), 0
+    for text, tags in zip(texts, reader.tags(texts)):
+        own, at = scores[:, at : at + len(text)], at + len(text)
+        value = lambda path: sum(own[t, i] for i, t in enumerate(path)) + sum(m[a, b] for a, b in zip([0, *path], [*path, 0]))
+        best = m[0].copy()
+        for i in range(len(text)):
+            best = ((best + own[:, i])[:, None] + m).max(0)
+        assert not text or value(tags) == pytest.approx(best[0], rel=1e-4, abs=1e-2)
+
+
 def test_spans_and_masks_of_odd_texts(spark, tagger):
     # A made-up address for the test, far into a long text and across windows.
     texts = [*ODD_TEXTS, LONG[:100_000] + " mail ann.lee@example.org now"]
@@ -142,8 +174,11 @@ def test_quality_of_held_out_texts(spark):
     assert scores[400] == scores[401] and 0 <= scores[400] <= 1
     kept = quality.keep_good(docs.withColumn("row", F.lit(1)).withColumn("x", F.lit(2)), model)
     assert kept.columns == [*docs.columns, "row", "x"]
-    with pytest.raises(ValueError):
-        quality.fit(docs, labels.where("quality = 1"))
+    for few in (labels.where("quality = 1"), labels.limit(0)):
+        undecided = quality.fit(docs, few)
+        assert {r.score for r in quality.score(docs.limit(5), undecided).collect()} == {0.5}
+        assert quality.keep_good(docs, undecided).count() == docs.count()
+    assert quality.score(docs.limit(0), quality.fit(docs.limit(0), labels)).count() == 0
 
 
 def test_scores_keep_the_class_shares_when_labels_are_sampled(spark, monkeypatch):
@@ -189,6 +224,14 @@ def test_near_copies_equal_brute_force(spark, words, up, down):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == dict(enumerate(_groups_by_brute_force(texts, words, up, down)))
 
 
+def test_dropping_near_copies_keeps_rows_without_an_id_and_repeated_ones_once(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = documents(spark, [text, text + " more", "another text", None])
+    odd = docs.where("doc_id < 2").selectExpr("null as doc_id", "text", "lang", "source", "n_chars")
+    kept = near_copies.drop_near_copies(docs.union(docs).union(odd))
+    assert sorted((-1 if r.doc_id is None else r.doc_id) for r in kept.collect()) == [-1, -1, 0, 2, 3]
+
+
 def test_empty_tables_give_empty_results(spark, tagger, vocabulary):
     none = documents(spark).limit(0)
     assert near_copies.near_copy_groups(none).count() == 0
