@@ -1,9 +1,8 @@
 """Joins of posts with the actor dimension: home locations, mismatches,
 activity shares, and a check of the interest table.
 
-The actor table is a dimension: it is broadcast when its measured size is
-under a bound (see :mod:`batchwise.operators.lookup`), otherwise joined by a
-shuffle in which adaptive execution splits the hot actor's partition.
+The actor table is a dimension. Spark broadcasts it if it is small enough, else
+the join shuffles and adaptive execution splits the hot actor's partition.
 """
 
 from __future__ import annotations
