@@ -22,17 +22,24 @@ from batchwise.llm.shared import read, staged
 DEFAULT_POWER = 0.7
 
 
-def poisson_steps(mean: float) -> np.ndarray:
-    """Cumulative probabilities of 0, 1, 2 ... copies, until they reach 1 within 1e-16."""
+def poisson_steps(mean: float) -> tuple[int, np.ndarray]:
+    """The least number of copies that can occur and cumulative probabilities from there.
+
+    Numbers whose probabilities add up to less than 1e-16 at either end are
+    left out, so the steps grow with the square root of the mean only.
+    """
     if mean <= 0:
-        return np.ones(0)
-    k = np.arange(1, math.ceil(mean + 12 * math.sqrt(mean) + 30))
-    logs = np.concatenate([[0.0], np.cumsum(math.log(mean) - np.log(k))]) - mean
-    return np.minimum(np.cumsum(np.exp(logs)), 1.0)
+        return 0, np.ones(0)
+    spread = 12 * math.sqrt(mean) + 30
+    least = max(0, math.floor(mean - spread))
+    k = np.arange(least + 1, math.ceil(mean + spread))
+    start = least * math.log(mean) - math.lgamma(least + 1)
+    logs = np.concatenate([[0.0], np.cumsum(math.log(mean) - np.log(k))]) + (start - mean)
+    return least, np.minimum(np.cumsum(np.exp(logs)), 1.0)
 
 
 def repetition_rates(docs: DataFrame, targets: Mapping[str | None, float] | None = None) -> DataFrame:
-    """One row per source: its UTF-8 bytes, mean repetition rate and cumulative steps.
+    """One row per source: its UTF-8 bytes, mean repetition rate, least number of copies and cumulative steps.
 
     ``targets`` maps sources to weights of any sum; sources that it leaves out
     get weight 0. Without it, weights are the sizes to ``DEFAULT_POWER``. The
@@ -55,9 +62,10 @@ def repetition_rates(docs: DataFrame, targets: Mapping[str | None, float] | None
 
     def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield rows.assign(steps=[poisson_steps(r) for r in rows.rate])
+            found = [poisson_steps(r) for r in rows.rate]
+            yield rows.assign(least=[n for n, _ in found], steps=[s for _, s in found])
 
-    return rates.mapInPandas(steps, "source string, bytes double, rate double, steps array<double>")
+    return rates.mapInPandas(steps, "source string, bytes double, rate double, least int, steps array<double>")
 
 
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -71,8 +79,8 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("source_"), draw.alias("draw"))
     # Few sources: the staged rates have a true size, by which Spark picks the join.
-    joined = rows.join(rates.select("source", "steps"), F.col("source_").eqNullSafe(F.col("source")))
-    copies = F.expr("size(filter(steps, s -> s <= draw))")
+    joined = rows.join(rates.select("source", "least", "steps"), F.col("source_").eqNullSafe(F.col("source")))
+    copies = F.expr("least + size(filter(steps, s -> s <= draw))")
     repeated = joined.withColumn("copies", copies).where("copies > 0").select(
         "row", F.explode(F.expr("sequence(1, copies)")).alias("copy")
     )

@@ -35,6 +35,8 @@ COMPARISON_COST = 20
 RARELY_SHARED = 0.1
 #: Groups with more sets than this are first linked through one partner each.
 CROWD = 8
+#: A shingle that about this many more documents hold than usual is counted apart.
+COMMON = 10_000
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -80,14 +82,15 @@ def _matches_needed(frequency: np.ndarray, first: int, most: int) -> int:
 
 def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.ndarray) -> DataFrame:
     """One row per document: ``doc_id``, ``n`` (shingles), ``key`` (of the set),
-    ``needed`` (matches) and ``prefix``, its shingles from rare to frequent."""
+    ``needed`` (matches) and ``prefix``, its shingles from rare to frequent, of
+    which the first ``rare`` are not common."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    up, down = similarity.numerator, similarity.denominator
+    up, down, limit = similarity.numerator, similarity.denominator, COMMON
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for rows, texts in text_slices(batches):
-            sizes, keys, needed, heads = [], [], [], []
+            sizes, keys, needed, rare, heads = [], [], [], [], []
             for s in shingle_sets(texts, words):
                 n = len(s)
                 sizes.append(n)
@@ -96,15 +99,17 @@ def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.nda
                 often = common[_counter(s)]
                 order = np.lexsort((s, often))[: n - least + min(MOST_MATCHES, max(least, 1))]
                 needed.append(_matches_needed(often[order], n - least + 1, min(MOST_MATCHES, least)) if n else 0)
+                rare.append(int((often[order] < limit).sum()))
                 heads.append(s[order].astype(np.int64))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, heads)]), pa.int32()), pa.array(np.concatenate(heads))
             )
-            columns = [rows.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(keys), pa.array(needed, pa.int32()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "key", "needed", "prefix"])
+            numbers = [pa.array(x, pa.int32()) for x in (sizes, needed, rare)]
+            columns = [rows.column("doc_id"), pa.array(keys), *numbers, lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "needed", "rare", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n int, key string, needed int, prefix array<bigint>"
+        run, "doc_id bigint, key string, n int, needed int, rare int, prefix array<bigint>"
     )
 
 
@@ -156,6 +161,25 @@ def _sharing(met: DataFrame) -> DataFrame:
     return counted.where("shared >= needed").drop("needed")
 
 
+def _shared_postings(heads: DataFrame) -> DataFrame:
+    """The prefix shingles that two or more sets hold, one row per set and shingle.
+
+    ``sets`` is the number of sets that hold the shingle and ``least`` the
+    fewest matches that one of them needs. Lists of common shingles may hold a
+    large share of all sets. They are counted before they are shuffled, and the
+    counts joined back, so that Spark can split such a list over many tasks.
+    """
+    postings = heads.select(
+        F.col("doc_id").alias("id"), "n", "needed", "rare", F.posexplode("prefix").alias("at", "token")
+    )
+    sets, least = F.count(F.lit(1)), F.min("needed")
+    short, long = (postings.where(c).drop("rare") for c in ("at < rare", "at >= rare"))
+    same = Window.partitionBy("token")
+    counted = short.withColumns({"sets": sets.over(same), "least": least.over(same)})
+    sizes = long.groupBy("token").agg(sets.alias("sets"), least.alias("least"))
+    return counted.unionByName(long.join(sizes, "token")).where("sets > 1")
+
+
 def _hub_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
     """For each set in crowded lists, the one hub of a list with which it shares most."""
     crowded = postings.where(F.col("sets") > CROWD)
@@ -208,12 +232,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fracti
         "equal-sets",
     )
     heads = found.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi").where("n > 0")
-    postings = heads.select(F.col("doc_id").alias("id"), "n", "needed", F.posexplode("prefix").alias("at", "token"))
-    same = Window.partitionBy("token")
-    postings = postings.withColumns(
-        {"sets": F.count(F.lit(1)).over(same), "least": F.min("needed").over(same)}
-    )
-    postings = staged(postings.where("sets > 1"), "postings")
+    postings = staged(_shared_postings(heads), "postings")
     # Only sets that share as many shingles as they or a partner need can be in a pair.
     able = postings.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(able.where("shared >= least"), "id", "left_semi")

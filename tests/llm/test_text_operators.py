@@ -208,8 +208,9 @@ def _groups_by_brute_force(texts, words, up, down):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-@pytest.mark.parametrize("words, up, down", [(3, 9, 10), (5, 4, 5)])
-def test_near_copies_equal_brute_force(spark, words, up, down):
+@pytest.mark.parametrize("words, up, down, common", [(3, 9, 10, near_copies.COMMON), (5, 4, 5, near_copies.COMMON), (5, 4, 5, 20)])
+def test_near_copies_equal_brute_force(spark, monkeypatch, words, up, down, common):
+    monkeypatch.setattr(near_copies, "COMMON", common)
     rng = random.Random(4)
     texts = list(ODD_TEXTS)
     for size in (1, 2, 60):
@@ -268,8 +269,17 @@ def test_shards_are_even_gapless_and_independent_of_partitions(spark):
 
 
 def test_poisson_steps_have_the_mean_asked_for():
-    for mean in (0.01, 0.7, 3.0, 900.0):
-        assert (1 - mixing.poisson_steps(mean)).sum() == pytest.approx(mean, rel=1e-6)
+    for mean in (0.01, 0.7, 3.0, 900.0, 1e6):
+        least, steps = mixing.poisson_steps(mean)
+        assert least + (1 - steps).sum() == pytest.approx(mean, rel=1e-6)
+        assert len(steps) < 100 + 25 * mean**0.5
+
+
+def test_a_tiny_source_can_be_repeated_very_often(spark):
+    docs = documents(spark, ["x"] * 2 + ["y" * 10_000], sources=("tiny", "tiny", "big"))
+    out = mixing.mix(docs, mixing.repetition_rates(docs, {"tiny": 1, "big": 1}))
+    counts = {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()}
+    assert counts[0] == pytest.approx(2500, rel=0.1) and counts[1] == pytest.approx(2500, rel=0.1)
 
 
 def test_sources_reach_their_target_shares(spark):
@@ -294,6 +304,23 @@ def test_totals_follow_inserts_revisions_deletes_and_repeated_commits(spark, scr
     rollup.commit(2, spark.createDataFrame([("a", "en", "v1", 9, 5), (None, "en", "v1", None, 1)], schema))
     rollup.commit(1, first)
     assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 2, 16)]
+    # A try that failed before its commit was logged doesn't count.
+    first.selectExpr("source", "lang", "tokenizer", "1L as documents", "5L as tokens").write.parquet(
+        f"{scratch}/totals/sums/batch=1/try=failed"
+    )
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 2, 16)]
+
+
+def test_token_totals_equal_counts_of_distinct_texts(spark, vocabulary, scratch):
+    docs = documents(spark, [*ODD_TEXTS, "Two words"])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    theirs, want = Tokenizer.from_file(vocabulary), {}
+    for r in docs.orderBy("doc_id").collect():
+        if r.text is None or r.text not in {t for texts in want.values() for t in texts}:
+            want.setdefault(r.source, []).append(r.text)
+    found = {r.source: (r.documents, r.tokens) for r in token_counts.token_totals_query(spark, scratch).collect()}
+    count = lambda t: len(theirs.encode(t or "", add_special_tokens=False).ids)
+    assert found == {s: (len(texts), sum(map(count, texts))) for s, texts in want.items()}
 
 
 def test_token_counts_equal_the_tokenizers_library(spark, vocabulary):
