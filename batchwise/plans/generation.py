@@ -16,7 +16,7 @@ from batchwise.functions.dates import format_12h
 from batchwise.functions.draws import post_key, seeded_uniform
 from batchwise.functions.text import append_hashtag, first_hashtag, java_trim
 from batchwise.operators.lookup import with_each
-from batchwise.operators.posts import distinct_posts
+from batchwise.operators.posts import POST_KEY, distinct_posts
 from batchwise.operators.sampling import (
     DEFAULT_SEED,
     bernoulli_sample,
@@ -177,7 +177,7 @@ def generate_from_keys(
 def considered_posts(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -> DataFrame:
     """Posts by a known handle whose first hashtag is a known subject tag.
 
-    Returns ``(actor_id, subject_id)`` per post.
+    Returns the post's key, ``actor_id`` and ``subject_id``.
     """
     p = distinct_posts(posts, ["actor", first_hashtag("text").alias("tag")])
     handles = actors.select("handle", "actor_id")
@@ -185,7 +185,7 @@ def considered_posts(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -
     joined = p.join(handles, p["actor"] == handles["handle"], "inner").join(
         tags, "tag", "inner"
     )
-    return joined.select("actor_id", "subject_id")
+    return joined.select(*POST_KEY, "actor_id", "subject_id")
 
 
 def fit_post_generator(posts: DataFrame, actors: DataFrame, subjects: DataFrame) -> DataFrame:
