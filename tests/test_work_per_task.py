@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from batchwise.operators.posts import distinct_posts
 from batchwise.plans.generation import rebatch
 from batchwise.plans.repeats import repeated_posts
+from batchwise.plans.user_code import words_of_posts
 from batchwise.sources.stream import posts_stream
 from batchwise.sources.tables import POSTS_SCHEMA
 from batchwise.streaming.demo import demo_topology
@@ -39,3 +40,8 @@ def test_posts_are_shuffled_before_copies_are_compared(spark):
     plan = _plan(distinct_posts(_posts(spark)))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
+
+
+def test_words_are_split_from_posts_that_were_shuffled_first(spark):
+    plan = _plan(words_of_posts(_posts(spark)))
+    assert plan.index("Exchange") > plan.rindex("HashAggregate")
