@@ -42,6 +42,13 @@ def test_posts_are_shuffled_before_copies_are_compared(spark):
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
 
 
+def test_repeats_are_found_without_comparing_all_copies_first(spark):
+    found = repeated_posts(_posts(spark))
+    below = _plan(found).split("Window [", 1)[1]
+    assert below.count("Exchange") == 1 and "HashAggregate" not in below
+    assert found.count() == 39  # every post but the first, copies once
+
+
 def test_words_are_split_from_posts_that_were_shuffled_first(spark):
     plan = _plan(words_of_posts(_posts(spark)))
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
