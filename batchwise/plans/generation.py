@@ -237,14 +237,17 @@ def rebatch(posts: DataFrame, n: int = 100, id_block: int = 65_536) -> DataFrame
     if n <= 0:
         raise ValueError("n must be positive")
     number = F.col("id").try_cast("bigint")
+    # Ids that are no 64-bit integers come last, in a block of their own.
+    block = F.coalesce(F.floor(number / F.lit(id_block)), F.lit(2**62)).alias("_block")
+    # Copies are dropped where their block is numbered, so long texts are shuffled once.
+    blocked = lambda *columns: distinct_posts(posts, ["batch_id", *columns, block], by=["batch_id", "source_task", "_block"])
     numbered = positions(
-        distinct_posts(posts, ["batch_id", "text", "actor", "location", "date"]).withColumn("_idn", number),
-        # Ids that are no 64-bit integers come last, in a block of their own.
-        [F.col("source_task"), F.coalesce(F.floor(F.col("_idn") / F.lit(id_block)), F.lit(2**62))],
-        [F.col("_idn"), F.col("id")],
+        blocked("text", "actor", "location", "date"),
+        [F.col("source_task"), F.col("_block")],
+        [number, F.col("id")],
         outer=["batch_id"],
         col="_pos",
-        keys=distinct_posts(posts, ["batch_id"]).withColumn("_idn", number),
+        keys=blocked(),
     )
     return numbered.select(
         F.floor(F.col("_pos") / F.lit(n)).cast("bigint").alias("new_batch_id"),

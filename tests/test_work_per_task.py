@@ -49,6 +49,13 @@ def test_repeats_are_found_without_comparing_all_copies_first(spark):
     assert found.count() == 39  # every post but the first, copies once
 
 
+def test_rebatching_shuffles_texts_once(spark):
+    numbered = rebatch(_posts(spark), 7)
+    below = _plan(numbered).split("row_number()", 1)[1].split("Scan", 1)[0]
+    assert below.count("Exchange") == 1
+    assert sorted(r["count"] for r in numbered.groupBy("new_batch_id").count().collect()) == [5, 7, 7, 7, 7, 7]
+
+
 def test_words_are_split_from_posts_that_were_shuffled_first(spark):
     plan = _plan(words_of_posts(_posts(spark)))
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
