@@ -128,15 +128,15 @@ def tap(
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
         epoch = F.lit(int(epoch_id)).cast("bigint")
-        batch_df = batch_df.persist()
-        try:
-            overwrite_partitions(batch_df.withColumn("_epoch", epoch), output, ["_epoch"])
-            per_batch = batch_df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-            overwrite_partitions(per_batch.withColumn("_epoch", epoch), report, ["_epoch"])
-            if print_rows > 0:
-                batch_df.show(print_rows, truncate=80)
-        finally:
-            batch_df.unpersist()
+        overwrite_partitions(batch_df.withColumn("_epoch", epoch), output, ["_epoch"])
+        # The stream is read once; the report counts what was delivered.
+        delivered = try_read_output(batch_df.sparkSession, output, POSTS_SCHEMA, ("_epoch", [int(epoch_id)]))
+        if delivered is None:
+            return
+        per_batch = delivered.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+        overwrite_partitions(per_batch.withColumn("_epoch", epoch), report, ["_epoch"])
+        if print_rows > 0:
+            delivered.show(print_rows, truncate=80)
 
     stream = posts_stream(spark, source, max_files_per_trigger).observe("tap", F.count(F.lit(1)).alias("rows"))
     finish(start_batches(stream, process, checkpoint, available_now=available_now))

@@ -56,6 +56,13 @@ def test_rebatching_shuffles_texts_once(spark):
     assert sorted(r["count"] for r in numbered.groupBy("new_batch_id").count().collect()) == [5, 7, 7, 7, 7, 7]
 
 
+def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
+    _posts(spark).write.parquet(f"{scratch}/src")
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", lambda *_: 1 / 0)
+    rows, per_batch, _ = tap(spark, f"{scratch}/src", f"{scratch}/rows", f"{scratch}/report", f"{scratch}/ck")
+    assert rows.count() == 45 and sum(r.rows for r in per_batch.collect()) == 45
+
+
 def test_words_are_split_from_posts_that_were_shuffled_first(spark):
     plan = _plan(words_of_posts(_posts(spark)))
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
