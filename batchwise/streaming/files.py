@@ -20,9 +20,19 @@ from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches, try_read_output
 from batchwise.streaming.state import append_partitions, touched_batches
 
+#: Tasks that may share the posts of one batch while copies are dropped.
+BATCH_SLICES = 4
+ROWS_PER_FILE = 1_000_000
+
 QUARANTINE_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
+def once_per_batch(posts: DataFrame) -> DataFrame:
+    """Each post once, those of a batch in few tasks, ready to be written by batch."""
+    sliced = posts.withColumn("_slice", F.pmod(F.hash("id"), F.lit(BATCH_SLICES)))
+    return distinct_posts(sliced, by=["batch_id", "_slice"]).drop("_slice")
+
+
 def write_batch_files(spark: SparkSession, posts: DataFrame, root: str) -> DataFrame:
     """Write each post once under ``root/batch_id=<b>/``, folders in batch order.
 
@@ -30,18 +40,18 @@ def write_batch_files(spark: SparkSession, posts: DataFrame, root: str) -> DataF
     distributed job. Each batch's folder is then written from its staged
     partition (a pruned read), in ascending order, so folder times follow
     batch order; each of these writes is itself distributed. Rewriting a
-    batch replaces its folder.
+    batch replaces its folder. Posts are shuffled once, into a few slices per
+    batch, in which copies meet and which are staged as they are.
     """
     staging = fresh_path(spark, "batch-files-staging")
-    overwrite_partitions(distinct_posts(posts), staging)
+    once_per_batch(posts).write.partitionBy("batch_id").parquet(staging)
     staged = read_output(spark, staging, POSTS_SCHEMA)
-    batch_ids = touched_batches(staged)
+    sizes = staged.groupBy("batch_id").count().orderBy("batch_id").collect()  # one row per batch
     base = root.rstrip("/")
-    for batch_id in batch_ids:
+    for batch_id, rows in sizes:
         one = staged.filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-        # Adaptive execution sizes the files: one for a small batch, several
-        # tasks for a large one.
-        one.hint("rebalance").write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        # One file for a small batch, several tasks for a large one.
+        one.coalesce(-(-rows // ROWS_PER_FILE)).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
     return read_output(spark, root, POSTS_SCHEMA)
 
 

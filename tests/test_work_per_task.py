@@ -56,6 +56,12 @@ def test_rebatching_shuffles_texts_once(spark):
     assert sorted(r["count"] for r in numbered.groupBy("new_batch_id").count().collect()) == [5, 7, 7, 7, 7, 7]
 
 
+def test_batch_files_of_a_small_batch_are_one_file(spark, scratch):
+    assert write_batch_files(spark, _posts(spark), f"{scratch}/files").count() == 40
+    folders = [os.path.join(scratch, "files", f"batch_id={b}") for b in range(4)]
+    assert [len([f for f in os.listdir(d) if f.endswith(".parquet")]) for d in folders] == [1] * 4
+
+
 def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
     _posts(spark).write.parquet(f"{scratch}/src")
     monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", lambda *_: 1 / 0)
