@@ -29,8 +29,12 @@ def posts_of_touched_batches(rows: DataFrame, posts_table: str) -> DataFrame:
 
     ``stored`` tells whether ``posts_table`` held the post before.
     """
-    new = distinct_posts(rows.select(*POSTS_SCHEMA.fieldNames()))
-    stored = read_state(rows.sparkSession, posts_table, batch_ids=touched_batches(rows))
+    return with_stored(distinct_posts(rows.select(*POSTS_SCHEMA.fieldNames())), posts_table)
+
+
+def with_stored(new: DataFrame, posts_table: str) -> DataFrame:
+    """The same for rows that hold each post once."""
+    stored = read_state(new.sparkSession, posts_table, batch_ids=touched_batches(new))
     if stored is None:
         return new.withColumn("stored", F.lit(False))
     unseen = new.join(stored.select(*POST_KEY), POST_KEY, "left_anti")
@@ -71,7 +75,8 @@ def publish_batch_tables(
         posts_stream(spark, source, max_files_per_trigger),
         batch_table_sinks(posts_table, locations_table, hashtags_table),
         checkpoint,
-        prepare=lambda rows: posts_of_touched_batches(rows, posts_table),
+        prepare=lambda posts: with_stored(posts, posts_table),
+        reduce=distinct_posts,
         available_now=available_now,
     )
     finish(query)

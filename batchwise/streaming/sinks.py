@@ -50,6 +50,7 @@ def start_sinks(
     sinks: Mapping[str, Sink],
     checkpoint: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
     name: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -57,7 +58,9 @@ def start_sinks(
 
     ``prepare`` turns a micro-batch into what all sinks take; it runs once. Each
     sink gets that and the micro-batch's number. A sink must leave the same
-    output when it repeats a micro-batch that it didn't finish.
+    output when it repeats a micro-batch that it didn't finish. ``reduce`` is
+    applied to a micro-batch as it is read: only its result is kept for
+    ``prepare``, such as each post once without columns that no sink needs.
     """
     finished = FinishedSinks(f"{checkpoint.rstrip('/')}-sinks")
 
@@ -66,7 +69,7 @@ def start_sinks(
         waiting = [sink for sink in sinks if finished.last(spark, sink) < epoch_id]
         if not waiting:
             return
-        raw = batch_df.persist()
+        raw = (batch_df if reduce is None else reduce(batch_df)).persist()
         rows = raw if prepare is None else prepare(raw).persist()
         try:
             for sink in waiting:

@@ -62,6 +62,19 @@ def test_batch_files_of_a_small_batch_are_one_file(spark, scratch):
     assert [len([f for f in os.listdir(d) if f.endswith(".parquet")]) for d in folders] == [1] * 4
 
 
+def test_sinks_keep_only_the_reduced_micro_batch(spark, scratch):
+    _posts(spark).write.parquet(f"{scratch}/src")
+    seen = []
+
+    def prepare(rows):
+        seen.append((rows.columns, rows.count()))
+        return rows
+
+    reduce = lambda rows: distinct_posts(rows, ["batch_id"])
+    finish(start_sinks(posts_stream(spark, f"{scratch}/src"), {"none": lambda *_: None}, f"{scratch}/ck", prepare, reduce))
+    assert seen == [(["source_task", "id", "batch_id"], 40)]
+
+
 def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
     _posts(spark).write.parquet(f"{scratch}/src")
     monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", lambda *_: 1 / 0)
