@@ -82,9 +82,11 @@ def trending_hashtags_job(
     """
     seen = f"{checkpoint.rstrip('/')}-seen"
 
-    def unseen(rows: DataFrame) -> DataFrame:
-        new = distinct_posts(rows, ["batch_id", "emitted_at", hashtags("text").alias("hashtags")])
-        stored = read_state(rows.sparkSession, seen, KEYS, touched_batches(rows))
+    def tagged(rows: DataFrame) -> DataFrame:
+        return distinct_posts(rows, ["batch_id", "emitted_at", hashtags("text").alias("hashtags")])
+
+    def unseen(new: DataFrame) -> DataFrame:
+        stored = read_state(new.sparkSession, seen, KEYS, touched_batches(new))
         return new if stored is None else new.join(stored, KEYS, "left_anti")
 
     def count(posts: DataFrame, epoch_id: int) -> None:
@@ -99,7 +101,8 @@ def trending_hashtags_job(
         append_state(posts.select(*KEYS), seen)
 
     stream = posts_stream(spark, source, max_files_per_trigger)
-    finish(start_sinks(stream, {"counts": count, "seen": remember}, checkpoint, prepare=unseen, available_now=available_now))
+    sinks = {"counts": count, "seen": remember}
+    finish(start_sinks(stream, sinks, checkpoint, prepare=unseen, reduce=tagged, available_now=available_now))
     return trends(read_output(spark, output, TRENDS_SCHEMA))
 
 

@@ -82,6 +82,22 @@ def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
     assert rows.count() == 45 and sum(r.rows for r in per_batch.collect()) == 45
 
 
+def test_streams_with_several_outputs_keep_each_post_once(spark, scratch, monkeypatch):
+    _posts(spark).write.parquet(f"{scratch}/src")
+    reduced = []
+
+    def spy(*args, reduce=None, **kw):
+        reduced.append(reduce(_posts(spark)).count())
+        return start_sinks(*args, reduce=reduce, **kw)
+
+    monkeypatch.setattr("batchwise.streaming.publish.start_sinks", spy)
+    monkeypatch.setattr("batchwise.streaming.trends.start_sinks", spy)
+    sizes = publish_batch_tables(spark, f"{scratch}/src", *(f"{scratch}/{t}" for t in ("posts", "places", "tags", "ck")))
+    assert sorted(tuple(r) for r in sizes.collect()) == [(b, 10, 1, 1) for b in range(4)]
+    assert trending_hashtags_job(spark, f"{scratch}/src", f"{scratch}/trends", f"{scratch}/ck2").count() == 1
+    assert reduced == [40, 40]
+
+
 def test_words_are_split_from_posts_that_were_shuffled_first(spark):
     plan = _plan(words_of_posts(_posts(spark)))
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
