@@ -13,6 +13,8 @@ from batchwise.sources.tables import POSTS_SCHEMA, table_path
 
 #: Bytes of files per trigger unless a number of files is given.
 BYTES_PER_TRIGGER = 100 << 30
+#: The same where a fixed number of tasks shares all rows of a micro-batch.
+BYTES_PER_FIXED_WIDTH = 256 << 20
 
 
 def stream_path(folder: str, name: str = "posts") -> str:
@@ -31,11 +33,12 @@ def posts_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     schema=POSTS_SCHEMA,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Open ``path`` (a folder or glob of parquet files) as a post stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(path)

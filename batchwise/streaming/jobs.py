@@ -22,7 +22,7 @@ from batchwise.operators.lookup import with_home_location
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
 from batchwise.plans.counts import running_from_counts, top_locations
 from batchwise.session import fresh_path, session_with
-from batchwise.sources.stream import posts_stream, stream_path
+from batchwise.sources.stream import BYTES_PER_FIXED_WIDTH, posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import (
     finish,
@@ -572,7 +572,8 @@ def hash_partitioned_actor_filter_query(spark: SparkSession, folder: str, handle
 
 def rebalanced_actor_filter_query(spark: SparkSession, folder: str, handle: str = "vorlak_quen", width: int = 5) -> DataFrame:
     out, ck, _ = _paths(spark, "rebalanced_actor_filter", None, None, None)
-    stream = tag_partition(rebalance(posts_stream(_with_readers(spark, 1), _folder_source(folder)), width))
+    posts = posts_stream(_with_readers(spark, 1), _folder_source(folder), max_bytes_per_trigger=BYTES_PER_FIXED_WIDTH)
+    stream = tag_partition(rebalance(posts, width))
     stream = actor_filter(stream, handle).select("batch_id", "text", "actor", "partition_id")
     return run_rows(spark, stream, out, ck, stream.schema)
 

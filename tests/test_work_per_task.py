@@ -75,6 +75,14 @@ def test_sinks_keep_only_the_reduced_micro_batch(spark, scratch):
     assert seen == [(["source_task", "id", "batch_id"], 40)]
 
 
+def test_a_backlog_is_spread_over_micro_batches_where_the_width_is_fixed(spark, scratch, monkeypatch):
+    monkeypatch.setattr("batchwise.streaming.jobs.BYTES_PER_FIXED_WIDTH", 1)
+    monkeypatch.setattr("batchwise.streaming.jobs._paths", lambda *_: (f"{scratch}/out", f"{scratch}/ck", None))
+    _posts(spark).repartition(3).write.parquet(f"{scratch}/posts.parquet")
+    assert rebalanced_actor_filter_query(spark, scratch).count() == 45
+    assert _epochs(f"{scratch}/ck") == 3
+
+
 def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
     _posts(spark).write.parquet(f"{scratch}/src")
     monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", lambda *_: 1 / 0)
