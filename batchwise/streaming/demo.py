@@ -16,7 +16,7 @@ from batchwise.functions.text import upper_full
 from batchwise.operators.counts import batch_group_count, count_map
 from batchwise.operators.partitioning import partition_by_key, rebalance, tag_partition
 from batchwise.session import fresh_path
-from batchwise.sources.stream import posts_stream, stream_path
+from batchwise.sources.stream import BYTES_PER_FIXED_WIDTH, posts_stream, stream_path
 from batchwise.streaming.jobs import actor_filter, run_batch_aggregate
 from batchwise.streaming.runner import finish, start_files
 
@@ -26,7 +26,7 @@ DEMO_HANDLE = "vorlak_quen"
 def demo_topology(spark: SparkSession, source: str, root: str, handle: str = DEMO_HANDLE) -> DataFrame:
     """Start the eight streams over ``source``, wait for all, summarise their sinks."""
     def posts():
-        return posts_stream(spark, source)
+        return posts_stream(spark, source, max_bytes_per_trigger=BYTES_PER_FIXED_WIDTH)
 
     row_streams = {
         "actor_posts": actor_filter(posts(), handle).select("batch_id", "text", "actor"),

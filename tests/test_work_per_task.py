@@ -83,6 +83,14 @@ def test_a_backlog_is_spread_over_micro_batches_where_the_width_is_fixed(spark,
     assert _epochs(f"{scratch}/ck") == 3
 
 
+def test_demonstration_streams_take_a_backlog_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr("batchwise.streaming.demo.BYTES_PER_FIXED_WIDTH", 1)
+    _posts(spark).repartition(2).write.parquet(f"{scratch}/src")
+    rows = {r.stream: r.rows for r in demo_topology(spark, f"{scratch}/src", f"{scratch}/demo").collect()}
+    assert rows["rebalanced_filter"] == rows["uppercase_text"] == 45
+    assert _epochs(f"{scratch}/demo/_checkpoints/rebalanced_filter") == 2
+
+
 def test_a_tap_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
     _posts(spark).write.parquet(f"{scratch}/src")
     monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", lambda *_: 1 / 0)
