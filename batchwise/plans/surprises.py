@@ -9,10 +9,24 @@ from batchwise.operators.alias import alias_tables, pick_from_slots, uniform_dra
 from batchwise.operators.posts import POST_KEY
 from batchwise.operators.sampling import DEFAULT_SEED
 from batchwise.plans.generation import considered_posts
-from batchwise.session import checkpointed
+from batchwise.session import checkpointed, fresh_path
 from batchwise.sources.tables import read_table
 
 
+#: Posts whose redraws one task makes.
+POSTS_PER_TASK = 50_000
+
+
+def by_actor(posts: DataFrame, rows: int) -> DataFrame:
+    """The same posts, of which there are about ``rows``, in even parts ordered by actor.
+
+    Few parts hold posts of the same actor, so counts per actor shrink before they
+    are shuffled. The posts of a very active actor are still shared by many tasks.
+    """
+    parts = -(-rows // POSTS_PER_TASK) or 1
+    return posts.repartitionByRange(parts, "actor_id", "id", "source_task").sortWithinPartitions("actor_id")
+
+
 def interest_surprises(
     posts: DataFrame,
     actors: DataFrame,
@@ -33,14 +47,19 @@ def interest_surprises(
     """
     if redraws < 1 or not 0 <= tail < 0.5:
         raise ValueError("redraws must be at least 1 and tail from 0 up to 0.5")
-    seen = considered_posts(posts, actors, subjects)
+    # Hashtags are looked for once; what is kept of a post is small.
+    considered, path = considered_posts(posts, actors, subjects), fresh_path(posts.sparkSession, "considered-posts")
+    considered.write.parquet(path)
+    seen = posts.sparkSession.read.schema(considered.schema).parquet(path)
     observed = checkpointed(seen.groupBy("actor_id", "subject_id").agg(F.count(F.lit(1)).alias("observed")))
 
     tables = alias_tables(interests, "actor_id", "subject_id", "weight")
-    drawn = seen.select(*POST_KEY, "actor_id").join(tables, "actor_id")
+    drawn = by_actor(seen.select(*POST_KEY, "actor_id").join(tables, "actor_id"), seen.count())
     drawn = drawn.withColumn("redraw", F.explode(F.sequence(F.lit(1), F.lit(int(redraws)))))
     u = uniform_draw(*(F.col(c) for c in POST_KEY), F.col("redraw"), seed=seed)
-    drawn = drawn.select("actor_id", "redraw", pick_from_slots(F.col("slots"), u).alias("subject_id"))
+    # A column of its own is computed once; a pick looks at its draw several times.
+    drawn = drawn.withColumn("u", u)
+    drawn = drawn.select("actor_id", "redraw", pick_from_slots(F.col("slots"), F.col("u")).alias("subject_id"))
     counts = drawn.groupBy("actor_id", "subject_id", "redraw").agg(F.count(F.lit(1)).alias("n"))
     # A subject has no row for the redraws in which nobody picked it.
     found = counts.groupBy("actor_id", "subject_id").agg(F.sort_array(F.collect_list("n")).alias("counts"))

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchwise.operators.alias import alias_slots, alias_tables, pick_from_slots, uniform_draw
+from batchwise.plans import surprises
 from batchwise.plans.surprises import interest_surprises, interest_surprises_query
 from batchwise.sources.tables import POSTS_SCHEMA
 
@@ -53,3 +54,16 @@ def test_ranges_hold_the_expected_count(spark, small):
     rows = interest_surprises_query(spark, small).collect()
     assert rows and all(0 <= r.low <= r.high for r in rows)
     assert {r.surprise for r in rows} <= {-1, 0, 1}
+
+
+def test_posts_of_a_very_active_actor_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(surprises, "POSTS_PER_TASK", 500)
+    actor = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 100)
+    posts = spark.range(10_000).select(F.lit(0).alias("source_task"), F.col("id").cast("string"), actor.alias("actor_id"))
+    parts = surprises.by_actor(posts, 10_000).groupBy("actor_id", F.spark_partition_id().alias("part")).count().collect()
+    sizes = {}
+    for row in parts:
+        sizes[row.part] = sizes.get(row.part, 0) + row["count"]
+    assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 1000
+    # Other actors' posts stay together, but for those at the edge of a part.
+    assert len([row for row in parts if row.actor_id != 7]) < 49 + 20
