@@ -8,6 +8,8 @@ ever gathered into a single task.
 
 from __future__ import annotations
 
+import functools
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
@@ -17,13 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def releasing(func: Callable[..., pd.Series]) -> Callable[..., pd.Series]:
+    """``func`` for batch after batch, of which only the last stays in memory.
+
+    A Series whose ``.str`` or ``.dt`` was used refers to itself, so it stays until
+    Python looks for such objects, which may be hundreds of batches later. The
+    function gets Series of its own, which are young enough for a quick search.
+    """
+
+    @functools.wraps(func)
+    def run(*columns):
+        gc.collect(1)
+        return func(*(column.copy(deep=False) for column in columns))
+
+    return run
+
+
 def filter_with(df: DataFrame, predicate: Callable[..., pd.Series], columns: Sequence[str]) -> DataFrame:
     """Keep rows for which ``predicate(*series)`` is true; null counts as false.
 
     ``predicate`` receives one pandas Series per selected column and returns a
     boolean Series.
     """
-    udf = F.pandas_udf(predicate, T.BooleanType())
+    udf = F.pandas_udf(releasing(predicate), T.BooleanType())
     return df.filter(F.coalesce(udf(*[F.col(c) for c in columns]), F.lit(False)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.functions import udtf
 
 from batchwise.operators.counts import empty_count_map
 from batchwise.operators.posts import distinct_posts
-from batchwise.operators.user_code import Fold, append_with, filter_with, fold_by, map_partitions_with
+from batchwise.operators.user_code import Fold, append_with, filter_with, fold_by, map_partitions_with, releasing
 from batchwise.sources.tables import read_table, table_path
 
 # Long posts: at least this many code points.
@@ -93,8 +93,9 @@ WORDS_SCHEMA = T.StructType(
 
 def split_word_batches(batches):
     """User code over Arrow batches: one output row per word, none for blank or null text."""
+    find_words = releasing(lambda text: text.str.findall(WORD_RE.pattern))
     for pdf in batches:
-        found = pdf["text"].str.findall(WORD_RE.pattern)
+        found = find_words(pdf["text"])
         rows = pdf[["source_task", "id"]].assign(word=found).explode("word")
         rows = rows[rows["word"].notna()]
         rows["position"] = rows.groupby(level=0).cumcount().astype("int32")

@@ -98,3 +98,30 @@ def test_table_function_equals_batch_expansion(spark, tiny):
 
     posts = read_table(spark, tiny, "posts")
     assert bag(words_of_posts_lateral(posts).collect()) == bag(words_of_posts(posts).collect())
+
+
+def test_user_functions_keep_no_finished_batches():
+    import gc
+    import weakref
+
+    import pandas as pd
+
+    from batchwise.operators.user_code import releasing
+
+    seen = []
+
+    def lengths(text: pd.Series) -> pd.Series:
+        seen.append(weakref.ref(text))
+        return text.str.len()
+
+    def kept(func):
+        seen.clear()
+        for _ in range(20):
+            assert func(pd.Series(["a", "bc"])).tolist() == [1, 2]
+        return sum(ref() is not None for ref in seen)
+
+    gc.disable()
+    try:
+        assert kept(lengths) == 20 and kept(releasing(lengths)) == 1
+    finally:
+        gc.enable()
