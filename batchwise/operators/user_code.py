@@ -53,7 +53,7 @@ def append_with(df: DataFrame, name: str, func: Callable[..., pd.Series], return
     """
     if name in df.columns:
         raise ValueError(f"column {name!r} already exists")
-    udf = F.pandas_udf(func, return_type)
+    udf = F.pandas_udf(releasing(func), return_type)
     return df.withColumn(name, udf(*[F.col(c) for c in columns]))
 
 
