@@ -18,7 +18,7 @@ from batchwise.session import fresh_path
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.sources.tables import POSTS_SCHEMA, read_table
 from batchwise.streaming.runner import finish, overwrite_partitions, read_output, start_batches, try_read_output
-from batchwise.streaming.state import append_partitions, touched_batches
+from batchwise.streaming.state import touched_batches
 
 #: Tasks that may share the posts of one batch while copies are dropped.
 BATCH_SLICES = 4
@@ -55,21 +55,29 @@ def write_batch_files(spark: SparkSession, posts: DataFrame, root: str) -> DataF
     return read_output(spark, root, POSTS_SCHEMA)
 
 
-def invalid_reason(valid_handle: Column) -> Column:
+def invalid_reason(unknown: Column) -> Column:
     """The first failed check, in the order text, actor, date, unknown actor."""
     return (
         F.when(F.col("text").isNull(), F.lit("null text"))
         .when(F.col("actor").isNull(), F.lit("null actor"))
         .when(F.col("date").isNull(), F.lit("null date"))
-        .when(valid_handle.isNull(), F.lit("unknown actor"))
+        .when(unknown.isNotNull(), F.lit("unknown actor"))
     )
 
 
 def validate(posts: DataFrame, actors: DataFrame) -> DataFrame:
-    """Posts with a ``reason`` column: null when valid."""
-    handles = actors.select(F.col("handle").alias("_handle"))
-    joined = posts.join(handles, posts["actor"] == F.col("_handle"), "left")
-    return joined.withColumn("reason", invalid_reason(F.col("_handle"))).drop("_handle")
+    """Posts with a ``reason`` column: null when valid.
+
+    Unknown authors are looked up first, by name alone. They are few as a rule, so
+    Spark can then send their names to the posts instead of shuffling the posts.
+    """
+    spark = posts.sparkSession
+    path = fresh_path(spark, "unknown-actors")
+    names = posts.select(F.col("actor").alias("_unknown")).where("_unknown is not null").distinct()
+    names.join(actors, names["_unknown"] == actors["handle"], "left_anti").write.parquet(path)
+    unknown = read_output(spark, path, names.schema)
+    joined = posts.join(unknown, posts["actor"] == unknown["_unknown"], "left")
+    return joined.withColumn("reason", invalid_reason(F.col("_unknown"))).drop("_unknown")
 
 
 def ingest(
@@ -93,21 +101,19 @@ def ingest(
     """
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        new = distinct_posts(batch_df)
-        touched = touched_batches(batch_df)
+        new, touched = batch_df, touched_batches(batch_df)
         for table in (clean, quarantine):
             # Only the folders of batches that have new rows are read.
             stored = try_read_output(batch_df.sparkSession, table, POSTS_SCHEMA, ("batch_id", touched)) if touched else None
             if stored is not None:
                 new = new.join(stored.select("batch_id", *POST_KEY), ["batch_id", *POST_KEY], "left_anti")
-        checked = validate(new.select(*POSTS_SCHEMA.fieldNames()), actors).persist()
-        try:
-            # Both parts are computed from the tables as they were before.
-            checked.count()
-            append_partitions(checked.filter(F.col("reason").isNull()).drop("reason"), clean)
-            append_partitions(checked.filter(F.col("reason").isNotNull()), quarantine)
-        finally:
-            checked.unpersist()
+        checked = validate(new.select(*POSTS_SCHEMA.fieldNames()), actors)
+        # Copies are judged alike, so they can be dropped in the shuffle that groups posts for writing.
+        for table, part in (
+            (clean, checked.filter(F.col("reason").isNull()).drop("reason")),
+            (quarantine, checked.filter(F.col("reason").isNotNull())),
+        ):
+            once_per_batch(part).write.mode("append").partitionBy("batch_id").parquet(table)
 
     stream = posts_stream(spark, source, max_files_per_trigger)
     finish(start_batches(stream, process, checkpoint, available_now=available_now))

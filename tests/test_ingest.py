@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from batchwise.sources.tables import POSTS_SCHEMA
-from batchwise.streaming.files import QUARANTINE_SCHEMA, ingest, tap
+from batchwise.streaming.files import QUARANTINE_SCHEMA, ingest, tap, validate
 from batchwise.streaming.runner import read_output
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -60,6 +60,19 @@ def test_a_quarantined_post_stays_there_when_its_actor_appears(spark, scratch):
     assert out.count() + read_output(spark, quarantine, QUARANTINE_SCHEMA).count() == len(ROWS)
 
 
+def test_posts_are_not_shuffled_to_look_up_their_authors(spark):
+    actors = spark.range(20_000).selectExpr("concat('actor', id) as handle")
+    posts = spark.createDataFrame([*ROWS, (1, 1, "4", "v", "actor7", None, "d", T0)], POSTS_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        checked = validate(posts, actors)
+        assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().toString()
+        assert [r.id for r in checked.where("reason is null").collect()] == ["4"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_tap_passes_rows_and_reports_per_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     _write(ROWS, os.path.join(src, "part-0.parquet"))
