@@ -5,6 +5,8 @@ share some of their first shingles, so only a prefix of each set is joined.
 The prefix adapts: where its shingles are frequent and would bring many
 candidates, it is made longer by up to three shingles, and as many more shared
 ones are asked for before the full sets are compared. No pair is lost by this.
+Short sketches of the sets then rule out most unlike pairs, so that only the
+texts of likely pairs are shuffled.
 
 Equal sets are joined once. In a large group of near copies, each set is first
 compared with one partner per round; sets that are thereby connected are not
@@ -33,6 +35,8 @@ MOST_MATCHES = 4
 COMPARISON_COST = 20
 #: Other documents that hold a shingle which no counter marks as frequent, on average.
 RARELY_SHARED = 0.1
+#: Bits of a set's sketch.
+SKETCH_BITS = 1024
 #: Groups with more sets than this are first linked through one partner each.
 CROWD = 8
 #: A shingle that about this many more documents hold than usual is counted apart.
@@ -43,6 +47,15 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether each bit's number of shingles is odd, as 64-bit integers.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """About how many documents hold the shingles of each counter, 0 if few do.
 
@@ -82,15 +95,15 @@ def _matches_needed(frequency: np.ndarray, first: int, most: int) -> int:
 
 def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.ndarray) -> DataFrame:
     """One row per document: ``doc_id``, ``n`` (shingles), ``key`` (of the set),
-    ``needed`` (matches) and ``prefix``, its shingles from rare to frequent, of
-    which the first ``rare`` are not common."""
+    ``sketch``, ``needed`` (matches) and ``prefix``, its shingles from rare to
+    frequent, of which the first ``rare`` are not common."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     up, down, limit = similarity.numerator, similarity.denominator, COMMON
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for rows, texts in text_slices(batches):
-            sizes, keys, needed, rare, heads = [], [], [], [], []
+            sizes, keys, needed, rare, heads, sketches = [], [], [], [], [], []
             for s in shingle_sets(texts, words):
                 n = len(s)
                 sizes.append(n)
@@ -101,20 +114,33 @@ def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.nda
                 needed.append(_matches_needed(often[order], n - least + 1, min(MOST_MATCHES, least)) if n else 0)
                 rare.append(int((often[order] < limit).sum()))
                 heads.append(s[order].astype(np.int64))
+                sketches.append(_sketch(s))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, heads)]), pa.int32()), pa.array(np.concatenate(heads))
             )
             numbers = [pa.array(x, pa.int32()) for x in (sizes, needed, rare)]
-            columns = [rows.column("doc_id"), pa.array(keys), *numbers, lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "needed", "rare", "prefix"])
+            columns = [rows.column("doc_id"), pa.array(keys), *numbers, lists, pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "needed", "rare", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, key string, n int, needed int, rare int, prefix array<bigint>"
+        run, "doc_id bigint, key string, n int, needed int, rare int, prefix array<bigint>, sketch array<bigint>"
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose sketches don't show that their sets differ too much."""
+    one, two = (sets.select(F.col("doc_id").alias(i), F.struct("n", "sketch").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+    differing = "aggregate(zip_with(x.sketch, y.sketch, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits)"
+    up, down = similarity.numerator, similarity.denominator
+    met = pairs.join(one, "a").join(two, "b")
+    return met.where(f"{up + down}L * {differing} <= {down - up}L * (x.n + y.n)").select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles are similar enough."""
+    pairs = staged(_likely(pairs, sets, similarity), "likely-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = staged(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi"), "candidate-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,19 +190,18 @@ def _sharing(met: DataFrame) -> DataFrame:
 def _shared_postings(heads: DataFrame) -> DataFrame:
     """The prefix shingles that two or more sets hold, one row per set and shingle.
 
-    ``sets`` is the number of sets that hold the shingle and ``least`` the
-    fewest matches that one of them needs. Lists of common shingles may hold a
-    large share of all sets. They are counted before they are shuffled, and the
-    counts joined back, so that Spark can split such a list over many tasks.
+    ``sets`` is the number of sets that hold the shingle. Lists of common
+    shingles may hold a large share of all sets. They are counted before they
+    are shuffled, and the counts joined back, so that Spark can split such a
+    list over many tasks.
     """
     postings = heads.select(
         F.col("doc_id").alias("id"), "n", "needed", "rare", F.posexplode("prefix").alias("at", "token")
     )
-    sets, least = F.count(F.lit(1)), F.min("needed")
+    sets = F.count(F.lit(1))
     short, long = (postings.where(c).drop("rare") for c in ("at < rare", "at >= rare"))
-    same = Window.partitionBy("token")
-    counted = short.withColumns({"sets": sets.over(same), "least": least.over(same)})
-    sizes = long.groupBy("token").agg(sets.alias("sets"), least.alias("least"))
+    counted = short.withColumn("sets", sets.over(Window.partitionBy("token")))
+    sizes = long.groupBy("token").agg(sets.alias("sets"))
     return counted.unionByName(long.join(sizes, "token")).where("sets > 1")
 
 
@@ -233,14 +258,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fracti
     )
     heads = found.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi").where("n > 0")
     postings = staged(_shared_postings(heads), "postings")
-    # Only sets that share as many shingles as they or a partner need can be in a pair.
-    able = postings.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(able.where("shared >= least"), "id", "left_semi")
-    texts = staged(texts, "candidate-texts")
-
-    links = staged(_similar(_hub_pairs(postings, similarity), texts, words, similarity), "hub-links")
+    links = staged(_similar(_hub_pairs(postings, similarity), found, docs, words, similarity), "hub-links")
     grouped = postings.join(connected_components(links), "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
-    more = _similar(_other_pairs(grouped, similarity), texts, words, similarity)
+    more = _similar(_other_pairs(grouped, similarity), found, docs, words, similarity)
     groups = connected_components(links.union(more)).withColumnRenamed("component_id", "grp")
     return member.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("grp", "id").alias("component_id")

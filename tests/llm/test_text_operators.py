@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -225,6 +226,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, words, up, down, comm
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == dict(enumerate(_groups_by_brute_force(texts, words, up, down)))
 
 
+def test_sketches_rule_out_unlike_pairs_and_keep_all_similar_ones(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    # Text 1 differs from text 0 in its last words, text 2 in every sixth word; text 3 is longer.
+    texts = [base, [*base[:-15], *"abcdefghijklmno"], [w if i % 6 else f"x{i}" for i, w in enumerate(base)], [*base, *base[:30]]]
+    docs, similarity = documents(spark, [" ".join(t) for t in texts]), Fraction(9, 10)
+    sets = near_copies.prefixes(docs, 3, similarity, near_copies.frequent_shingles(docs, 3))
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (1, 2)], "a bigint, b bigint")
+    assert {(r.a, r.b) for r in near_copies._likely(pairs, sets, similarity).collect()} == {(0, 1), (0, 3)}
+
+
 def test_dropping_near_copies_keeps_rows_without_an_id_and_repeated_ones_once(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = documents(spark, [text, text + " more", "another text", None])
