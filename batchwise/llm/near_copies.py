@@ -1,12 +1,13 @@
 """Join texts whose sets of word shingles overlap strongly (Jaccard similarity).
 
-Shingles are ordered from rare to frequent. Two sets that overlap enough must
-share some of their first shingles, so only a prefix of each set is joined.
-The prefix adapts: where its shingles are frequent and would bring many
-candidates, it is made longer by up to three shingles, and as many more shared
-ones are asked for before the full sets are compared. No pair is lost by this.
-Short sketches of the sets then rule out most unlike pairs, so that only the
-texts of likely pairs are shuffled.
+Each set is cut into parts by fixed ranges of the shingles' hashes. A shingle
+that only one of two sets holds spoils one part, so sets that differ in few
+shingles have whole parts in common if there are more parts than that. Sets
+are joined on equal parts. Unlike texts that quote the same passages seldom
+have such parts, even where they share many shingles. Parts are ordered from
+rare to frequent, and only as many are joined as may be spoilt, and one more.
+No pair is lost by this. Short sketches of the sets then rule out most unlike
+pairs, so that only the texts of likely pairs are shuffled.
 
 Equal sets are joined once. In a large group of near copies, each set is first
 compared with one partner per round; sets that are thereby connected are not
@@ -25,21 +26,19 @@ from pyspark.sql import functions as F
 
 from batchwise.llm.components import connected_components
 from batchwise.llm.shared import read, staged, text_slices
-from batchwise.llm.shingles import shingle_sets
+from batchwise.llm.shingles import mixed, shingle_sets
 
 #: Shingles share this many counters; the crowded ones mark frequent shingles.
 COUNTERS = 1 << 20
-#: Shared prefix shingles asked for, at most.
-MOST_MATCHES = 4
-#: Comparing two full sets costs about as much as looking at this many candidates.
-COMPARISON_COST = 20
-#: Other documents that hold a shingle which no counter marks as frequent, on average.
-RARELY_SHARED = 0.1
+#: Sets are cut into equally many parts up to a size, the next of which is this much larger.
+SIZE_STEP = Fraction(3, 2)
+#: Below this similarity parts would be nearly as small as single shingles, which are joined instead.
+LEAST_FOR_PARTS = Fraction(3, 4)
 #: Bits of a set's sketch.
 SKETCH_BITS = 1024
 #: Groups with more sets than this are first linked through one partner each.
 CROWD = 8
-#: A shingle that about this many more documents hold than usual is counted apart.
+#: Parts whose shingles all have about this many more documents than usual are counted apart.
 COMMON = 10_000
 
 
@@ -82,63 +81,102 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return out
 
 
-def _matches_needed(frequency: np.ndarray, first: int, most: int) -> int:
-    """How many shared shingles to ask for, given the frequencies in the longest prefix.
+def _parts(s: np.ndarray, often: np.ndarray, count: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``wanted`` of the ``count`` parts of a set, and how frequent each is.
 
-    A prefix with k more shingles meets as many candidates as documents hold
-    its shingles; at most that number divided by k + 1 share k + 1 of them and
-    are compared in full. The cheapest k is taken.
+    ``s`` has the sorted shingles and ``often`` their frequencies. A part is as
+    frequent as its rarest shingle. Of equally frequent parts the largest come
+    first, and empty ones come last of all.
     """
-    met = np.cumsum(frequency + RARELY_SHARED)[first - 1 : first - 1 + most]
-    return int(np.argmin(met + COMPARISON_COST * met / np.arange(1, len(met) + 1))) + 1
+    place = ((s >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
+    sums, places = np.add.reduceat(s, starts), place[starts]
+    sizes, lowest = np.diff(starts, append=len(s)), np.minimum.reduceat(often, starts)
+    if len(starts) < wanted:
+        empty = np.setdiff1d(np.arange(count, dtype=np.uint64), places)
+        none = np.zeros(len(empty), np.int64)
+        sums, places = np.concatenate([sums, none.astype(np.uint64)]), np.concatenate([places, empty])
+        sizes, lowest = np.concatenate([sizes, none]), np.concatenate([lowest, none + np.iinfo(np.int64).max])
+    parts = mixed(sums + mixed(places + (np.uint64(count) << np.uint64(32))))
+    first = np.lexsort((parts, -sizes, lowest))[:wanted]
+    return parts[first], lowest[first]
+
+
+def _prefix(s: np.ndarray, often: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The parts by which a set meets all similar ones, and how frequent each is.
+
+    Two sets are cut as the size of the larger one asks for. So a set is cut
+    for its own size, and again if similar sets may belong to the next sizes.
+    """
+    up, down, n = similarity.numerator, similarity.denominator, len(s)
+    if similarity < LEAST_FOR_PARTS:
+        first = np.lexsort((s, often))[: n - -(-up * n // down) + 1]
+        return s[first], often[first]
+    largest = n * down // up
+    found, size, below = [(s[:0], often[:0])], 1, 0
+    while below < largest:
+        if n <= size:
+            most = (down - up) * 2 * size // (down + up)  # differing shingles of any two similar sets
+            own = (down - up) * (n + min(size, largest)) // (down + up)
+            if own:  # otherwise only equal sets are similar
+                # Some parts are empty, so there are a few more than may be spoilt.
+                found.append(_parts(s, often, most + most // 8 + 4, own + 1))
+        below, size = size, int(size * SIZE_STEP) + 1
+    parts, lowest = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(lowest, kind="stable")
+    return parts[order], lowest[order]
 
 
 def prefixes(docs: DataFrame, words: int, similarity: Fraction, frequent: np.ndarray) -> DataFrame:
     """One row per document: ``doc_id``, ``n`` (shingles), ``key`` (of the set),
-    ``sketch``, ``needed`` (matches) and ``prefix``, its shingles from rare to
-    frequent, of which the first ``rare`` are not common."""
+    ``sketch`` and ``prefix``, the parts to join from rare to frequent, of which
+    the first ``rare`` are not common."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    up, down, limit = similarity.numerator, similarity.denominator, COMMON
+    limit = COMMON
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for rows, texts in text_slices(batches):
-            sizes, keys, needed, rare, heads, sketches = [], [], [], [], [], []
+            sizes, keys, rare, heads, sketches = [], [], [], [], []
             for s in shingle_sets(texts, words):
                 n = len(s)
                 sizes.append(n)
                 keys.append(f"{n}:{int(s.sum()):x}:{int(np.bitwise_xor.reduce(s * (s | np.uint64(1)))) if n else 0:x}")
-                least = -(-up * n // down)  # the smallest overlap that can suffice
-                often = common[_counter(s)]
-                order = np.lexsort((s, often))[: n - least + min(MOST_MATCHES, max(least, 1))]
-                needed.append(_matches_needed(often[order], n - least + 1, min(MOST_MATCHES, least)) if n else 0)
-                rare.append(int((often[order] < limit).sum()))
-                heads.append(s[order].astype(np.int64))
+                parts, often = _prefix(s, common[_counter(s)], similarity)
+                rare.append(int((often < limit).sum()))
+                heads.append(parts.astype(np.int64))
                 sketches.append(_sketch(s))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, heads)]), pa.int32()), pa.array(np.concatenate(heads))
             )
-            numbers = [pa.array(x, pa.int32()) for x in (sizes, needed, rare)]
+            numbers = [pa.array(x, pa.int32()) for x in (sizes, rare)]
             columns = [rows.column("doc_id"), pa.array(keys), *numbers, lists, pa.array(sketches, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "needed", "rare", "prefix", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "rare", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, key string, n int, needed int, rare int, prefix array<bigint>, sketch array<bigint>"
+        run, "doc_id bigint, key string, n int, rare int, prefix array<bigint>, sketch array<bigint>"
     )
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose sketches don't show that their sets differ too much."""
-    one, two = (sets.select(F.col("doc_id").alias(i), F.struct("n", "sketch").alias(s)) for i, s in (("a", "x"), ("b", "y")))
-    differing = "aggregate(zip_with(x.sketch, y.sketch, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits)"
+def _alike(similarity: Fraction) -> str:
+    """Whether the sketches of x and y don't show that their sets differ too much."""
     up, down = similarity.numerator, similarity.denominator
-    met = pairs.join(one, "a").join(two, "b")
-    return met.where(f"{up + down}L * {differing} <= {down - up}L * (x.n + y.n)").select("a", "b")
+    differing = " + ".join(f"bit_count(x_sketch[{i}] ^ y_sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    return f"{up + down}L * ({differing}) <= {down - up}L * (x_n + y_n)"
+
 
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose sketches are alike."""
+    one, two = (
+        sets.select(F.col("doc_id").alias(i), F.col("n").alias(f"{s}_n"), F.col("sketch").alias(f"{s}_sketch"))
+        for i, s in (("a", "x"), ("b", "y"))
+    )
+    return pairs.join(one, "a").join(two, "b").where(_alike(similarity)).select("a", "b")
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles are similar enough."""
-    pairs = staged(_likely(pairs, sets, similarity), "likely-pairs")
+    pairs = staged(pairs, "likely-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = staged(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi"), "candidate-texts")
 
@@ -158,84 +196,56 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, sim
 
 
 def _side(postings: DataFrame, side: str, *more: str) -> DataFrame:
-    """Shingles of one side of a join, with ``side`` before the names of their columns."""
-    return postings.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "needed", "at", *more)))
-
-
-def _may_share(similarity: Fraction) -> str:
-    """Whether a shingle that sets x and y have in common can count for them.
-
-    Similar sets overlap by t / (1 + t) of their sizes' sum. So the shared
-    shingles asked for lie among the first n - overlap + needed of each set,
-    and no shared shingle has much more before it in one set than in the other.
-    """
-    up, down = similarity.numerator, similarity.denominator
-    overlap = f"(({up}L * (x_n + y_n) + {up + down - 1}) div {up + down})"
-    needed = "least(x_needed, y_needed)"
-    return (
-        f"x_at < x_n - {overlap} + {needed} and y_at < y_n - {overlap} + {needed}"
-        f" and {down}L * x_n >= {up}L * y_n and {down}L * y_n >= {up}L * x_n"
-        f" and least(x_at, y_at) + least(x_n - x_at, y_n - y_at) >= {overlap}"
-    )
-
-
-def _sharing(met: DataFrame) -> DataFrame:
-    """The pairs that meet in as many shingles as they need: ``x_id``, ``y_id``, ``shared``."""
-    counted = met.groupBy("x_id", "y_id").agg(
-        F.count(F.lit(1)).alias("shared"), F.first(F.least("x_needed", "y_needed")).alias("needed")
-    )
-    return counted.where("shared >= needed").drop("needed")
+    """Parts of one side of a join, with ``side`` before the names of their columns."""
+    return postings.select("part", *(F.col(c).alias(f"{side}_{c}") for c in ("id", *more)))
 
 
 def _shared_postings(heads: DataFrame) -> DataFrame:
-    """The prefix shingles that two or more sets hold, one row per set and shingle.
+    """The parts of prefixes that two or more sets hold, one row per set and part.
 
-    ``sets`` is the number of sets that hold the shingle. Lists of common
-    shingles may hold a large share of all sets. They are counted before they
-    are shuffled, and the counts joined back, so that Spark can split such a
-    list over many tasks.
+    ``sets`` is the number of sets that hold the part. Lists of common parts
+    may hold a large share of all sets. They are counted before they are
+    shuffled, and the counts joined back, so that Spark can split such a list
+    over many tasks.
     """
-    postings = heads.select(
-        F.col("doc_id").alias("id"), "n", "needed", "rare", F.posexplode("prefix").alias("at", "token")
-    )
+    postings = heads.select(F.col("doc_id").alias("id"), "rare", F.posexplode("prefix").alias("at", "part"))
     sets = F.count(F.lit(1))
-    short, long = (postings.where(c).drop("rare") for c in ("at < rare", "at >= rare"))
-    counted = short.withColumn("sets", sets.over(Window.partitionBy("token")))
-    sizes = long.groupBy("token").agg(sets.alias("sets"))
-    return counted.unionByName(long.join(sizes, "token")).where("sets > 1")
+    short, long = (postings.where(c).select("id", "part") for c in ("at < rare", "at >= rare"))
+    counted = short.withColumn("sets", sets.over(Window.partitionBy("part")))
+    sizes = long.groupBy("part").agg(sets.alias("sets"))
+    return counted.unionByName(long.join(sizes, "part")).where("sets > 1")
 
 
-def _hub_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
+def _hub_pairs(postings: DataFrame) -> DataFrame:
     """For each set in crowded lists, the one hub of a list with which it shares most."""
     crowded = postings.where(F.col("sets") > CROWD)
-    # A set whose rarest shingles are all common in its lists has the fewest
+    # A set whose rarest parts are all common in its lists has the fewest
     # oddities, so it is nearest to most others there.
     usual = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("usual"))
-    row = F.struct("id", "n", "needed", "at")
-    hubs = crowded.join(usual, "id").groupBy("token").agg(F.max_by(row, F.struct("usual", -F.col("id"))).alias("hub"))
-    met = _side(crowded, "x").join(_side(hubs.select("token", "hub.*"), "y"), "token")
-    pairs = _sharing(met.where(f"x_id <> y_id and {_may_share(similarity)}"))
+    hubs = crowded.join(usual, "id").groupBy("part").agg(F.max_by("id", F.struct("usual", -F.col("id"))).alias("id"))
+    met = _side(crowded, "x").join(_side(hubs, "y"), "part").where("x_id <> y_id")
+    pairs = met.groupBy("x_id", "y_id").agg(F.count(F.lit(1)).alias("shared"))
     return pairs.groupBy(F.col("x_id").alias("a")).agg(F.max_by("y_id", F.struct("shared", -F.col("y_id"))).alias("b"))
 
 
-def _other_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of sets in different groups (``grp``) that share enough of their prefixes.
+def _other_pairs(postings: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs of sets in different groups (``grp``) that share a part and have sketches that are alike.
 
-    In each shingle's list the largest group is met by the others only, so its
-    sets are not paired with each other.
+    In each part's list the largest group is met by the others only, so its
+    sets are not paired with each other. Sketches are compared where two sets
+    meet: of many texts just below the limit, only likely pairs leave the join.
     """
-    groups = postings.groupBy("token", "grp").count()
-    main = groups.groupBy("token").agg(
+    groups = postings.groupBy("part", "grp").count()
+    main = groups.groupBy("part").agg(
         F.max_by("grp", F.struct("count", "grp")).alias("main"), F.count(F.lit(1)).alias("groups")
     )
-    mixed = postings.join(main.where("groups > 1"), "token").withColumn("in_main", F.col("grp") == F.col("main"))
-    met = _side(mixed.where("not in_main"), "x", "grp").join(_side(mixed, "y", "grp", "in_main"), "token")
+    several = postings.join(main.where("groups > 1"), "part").withColumn("in_main", F.col("grp") == F.col("main"))
+    several = several.join(sets.select(F.col("doc_id").alias("id"), "n", "sketch"), "id")
+    columns = ("grp", "n", "sketch")
+    met = _side(several.where("not in_main"), "x", *columns).join(_side(several, "y", *columns, "in_main"), "part")
     # Outside the main group two sets meet twice, of which one meeting counts.
-    met = met.where(f"x_grp <> y_grp and (y_in_main or x_id < y_id) and {_may_share(similarity)}")
-    ordered = met.select(
-        F.greatest("x_id", "y_id").alias("x_id"), F.least("x_id", "y_id").alias("y_id"), "x_needed", "y_needed"
-    )
-    return _sharing(ordered).select(F.col("x_id").alias("a"), F.col("y_id").alias("b"))
+    met = met.where(f"x_grp <> y_grp and (y_in_main or x_id < y_id) and {_alike(similarity)}")
+    return met.select(F.greatest("x_id", "y_id").alias("a"), F.least("x_id", "y_id").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fraction = Fraction(4, 5)) -> DataFrame:
@@ -258,9 +268,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float | Fracti
     )
     heads = found.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi").where("n > 0")
     postings = staged(_shared_postings(heads), "postings")
-    links = staged(_similar(_hub_pairs(postings, similarity), found, docs, words, similarity), "hub-links")
+    links = staged(_similar(_likely(_hub_pairs(postings), found, similarity), docs, words, similarity), "hub-links")
     grouped = postings.join(connected_components(links), "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
-    more = _similar(_other_pairs(grouped, similarity), found, docs, words, similarity)
+    more = _similar(_other_pairs(grouped, found, similarity), docs, words, similarity)
     groups = connected_components(links.union(more)).withColumnRenamed("component_id", "grp")
     return member.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("grp", "id").alias("component_id")

@@ -209,7 +209,7 @@ def _groups_by_brute_force(texts, words, up, down):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-@pytest.mark.parametrize("words, up, down, common", [(3, 9, 10, near_copies.COMMON), (5, 4, 5, near_copies.COMMON), (5, 4, 5, 20)])
+@pytest.mark.parametrize("words, up, down, common", [(3, 9, 10, near_copies.COMMON), (5, 4, 5, near_copies.COMMON), (5, 4, 5, 20), (3, 1, 2, near_copies.COMMON)])
 def test_near_copies_equal_brute_force(spark, monkeypatch, words, up, down, common):
     monkeypatch.setattr(near_copies, "COMMON", common)
     rng = random.Random(4)
@@ -226,6 +226,15 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, words, up, down, comm
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == dict(enumerate(_groups_by_brute_force(texts, words, up, down)))
 
 
+def test_texts_that_only_quote_one_passage_do_not_meet(spark):
+    rng = random.Random(6)
+    passage = [f"q{i}" for i in range(60)]
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(400)), *passage]) for _ in range(30)]
+    docs = documents(spark, [*texts, texts[0] + " more"])
+    sets = near_copies.prefixes(docs, 3, Fraction(9, 10), near_copies.frequent_shingles(docs, 3))
+    assert {r.id for r in near_copies._shared_postings(sets).collect()} == {0, 30}
+
+
 def test_sketches_rule_out_unlike_pairs_and_keep_all_similar_ones(spark):
     rng = random.Random(5)
     base = [f"w{rng.randrange(5000)}" for _ in range(300)]
