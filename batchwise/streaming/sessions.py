@@ -22,7 +22,13 @@ from batchwise.session import fresh_path, session_with
 from batchwise.sources.stream import posts_stream, stream_path
 from batchwise.streaming.runner import finish, read_output, start_files
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state holds the key of every recent post. Only its changes are saved after a
+# micro-batch, and writing a key doesn't look it up just to keep the number of keys.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 SESSIONS_SCHEMA = T.StructType(
     [
@@ -118,7 +124,7 @@ def closed_sessions_job(
     by a later start, when newer posts have arrived. With ``available_now=False``
     the job goes on until the stream is stopped.
     """
-    own = session_with(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB})
+    own = session_with(spark, STATE_STORE)
     stream = closed_sessions(posts_stream(own, source, max_files_per_trigger), pause_minutes, delay)
     finish(start_files(stream, output, checkpoint, available_now=available_now))
     return read_output(spark, output, SESSIONS_SCHEMA)

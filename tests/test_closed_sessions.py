@@ -1,6 +1,7 @@
 """Sessions that close in a running stream. All posts here are made up for the tests."""
 
 import datetime as dt
+import glob
 import os
 import random
 
@@ -39,6 +40,12 @@ def test_sessions_close_over_several_starts_and_equal_those_of_the_table(spark,
     assert bag(found.select(columns).collect()) == bag(expected.select(columns).collect())
 
 
+def test_only_changes_of_the_state_are_saved(spark, scratch):
+    spark.createDataFrame([_post(1, 0, "ann"), _post(2, 9000, "bob")], POSTS_SCHEMA).write.parquet(f"{scratch}/src")
+    assert closed_sessions_job(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck").count() == 1
+    assert glob.glob(f"{scratch}/ck/state/**/*.changelog", recursive=True)
+
+
 def test_closed_sessions_equal_the_statement(spark, tiny):
     rows = duck(tiny).execute(CLOSED_SESSIONS_SQL).fetchall()
     expected = [(actor, a.replace(tzinfo=None), b.replace(tzinfo=None), n) for actor, a, b, n in rows]
