@@ -231,7 +231,8 @@ def test_texts_that_only_quote_one_passage_do_not_meet(spark):
     passage = [f"q{i}" for i in range(60)]
     texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(400)), *passage]) for _ in range(30)]
     docs = documents(spark, [*texts, texts[0] + " more"])
-    sets = near_copies.prefixes(docs, 3, Fraction(9, 10), near_copies.frequent_shingles(docs, 3))
+    # In a large corpus the passage is too rare to stand out.
+    sets = near_copies.prefixes(docs, 3, Fraction(9, 10), np.zeros(near_copies.COUNTERS, np.int64))
     assert {r.id for r in near_copies._shared_postings(sets).collect()} == {0, 30}
 
 
